@@ -174,3 +174,67 @@ def id_collisions(spark: SparkSession, root: str) -> DataFrame:
             .select("id", "post_person_id", "comment_person_id",
                     F.coalesce("replies", zero).alias("replies"),
                     F.coalesce("comments_on_post", zero).alias("comments_on_post")))
+
+
+# Reference SQL (DuckDB) stating what the cleaning jobs return, written as
+# plain recursive CTEs so it shares no shortcut with the Spark plans.  The
+# recursion walks down from blacklisted ids and from top-level comments; a
+# purge walk through a cycle stops once its depth passes the comment count.
+CLEANED_TABLES_SQL = """
+WITH RECURSIVE
+dc AS (SELECT DISTINCT ON (comment_id) * FROM comments),
+bl AS (SELECT DISTINCT comment_id FROM blacklist),
+purge_walk(comment_id, depth) AS (
+    SELECT comment_id, CASE WHEN comment_id IN (SELECT comment_id FROM bl) THEN 0 ELSE 1 END
+    FROM dc
+    WHERE comment_id IN (SELECT comment_id FROM bl) OR reply_to_comment_id IN (SELECT comment_id FROM bl)
+    UNION
+    SELECT dc.comment_id, w.depth + 1
+    FROM dc JOIN purge_walk w ON dc.reply_to_comment_id = w.comment_id
+    WHERE w.depth < (SELECT count(*) FROM dc)
+),
+purged AS (SELECT comment_id, CAST(min(depth) AS INTEGER) AS depth FROM purge_walk GROUP BY comment_id),
+survivors AS (SELECT * FROM dc WHERE comment_id NOT IN (SELECT comment_id FROM purged)),
+root_walk(comment_id, post_id, depth, top_comment_id) AS (
+    SELECT comment_id, reply_to_post_id, 0, comment_id FROM survivors WHERE reply_to_post_id IS NOT NULL
+    UNION ALL
+    SELECT s.comment_id, w.post_id, w.depth + 1, w.top_comment_id
+    FROM survivors s JOIN root_walk w ON s.reply_to_comment_id = w.comment_id
+    WHERE s.reply_to_post_id IS NULL
+),
+clean_comments AS (
+    SELECT s.comment_id, s.person_id, s.creation_date AS ts, w.post_id,
+           s.reply_to_comment_id AS parent_comment_id
+    FROM survivors s JOIN root_walk w USING (comment_id)
+),
+clean_posts AS (
+    SELECT post_id, arg_min(person_id, creation_date) AS person_id, min(creation_date) AS creation_date
+    FROM posts GROUP BY post_id
+),
+judged_likes AS (
+    SELECT l.person_id, l.post_id, l.creation_date AS ts,
+           CASE WHEN p.post_id IS NULL THEN 'unknown_post'
+                WHEN l.creation_date <= p.creation_date THEN 'not_after_post' END AS reason
+    FROM (SELECT DISTINCT person_id, post_id, creation_date FROM likes) l
+    LEFT JOIN clean_posts p USING (post_id)
+),
+valid_likes AS (SELECT person_id, post_id, ts FROM judged_likes WHERE reason IS NULL),
+activity AS (
+    SELECT post_id, CASE WHEN parent_comment_id IS NULL THEN 1 ELSE 0 END AS is_comment,
+           CASE WHEN parent_comment_id IS NULL THEN 0 ELSE 1 END AS is_reply, 0 AS is_like,
+           person_id, ts
+    FROM clean_comments
+    UNION ALL
+    SELECT post_id, 0, 0, 1, person_id, ts FROM valid_likes
+)
+"""
+
+CLEAN_POSTS_SQL = CLEANED_TABLES_SQL + "SELECT * FROM clean_posts"
+PURGED_COMMENT_IDS_SQL = CLEANED_TABLES_SQL + "SELECT comment_id, depth FROM purged"
+CLEAN_COMMENTS_SQL = CLEANED_TABLES_SQL + "SELECT * FROM clean_comments"
+VALID_LIKES_SQL = CLEANED_TABLES_SQL + "SELECT * FROM valid_likes"
+REJECTED_LIKES_SQL = CLEANED_TABLES_SQL + "SELECT * FROM judged_likes WHERE reason IS NOT NULL"
+REPLY_DEPTHS_SQL = CLEANED_TABLES_SQL + (
+    "SELECT comment_id, post_id, CAST(depth AS INTEGER) AS depth, top_comment_id FROM root_walk")
+UNRESOLVED_COMMENT_IDS_SQL = CLEANED_TABLES_SQL + (
+    "SELECT comment_id FROM survivors WHERE comment_id NOT IN (SELECT comment_id FROM clean_comments)")

@@ -9,6 +9,7 @@ from socialspark.functions import reports
 from socialspark.functions.time import HALF_HOUR_MS, HOUR_MS, utc_day, window_end, window_start
 from socialspark.operators import post_stats as ps
 from socialspark.plans.cleaned import cleaned_export
+from socialspark.plans.cleaning import CLEANED_TABLES_SQL
 from socialspark.session import write_owned
 
 
@@ -226,3 +227,50 @@ def reply_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), q.alias("q"))
     return agg.select("parent_kind", "rows", *[F.col("q")[i].cast("long").alias(name) for i, name in
                                                enumerate(["p25_ms", "p50_ms", "p75_ms", "p99_ms"])])
+
+
+# Reference SQL (DuckDB): the active-post report as a direct range join of
+# every reported window end against the raw activity, without buckets,
+# running sums or carried snapshots.
+
+
+ACTIVE_POST_STATS_SQL = CLEANED_TABLES_SQL + """,
+act AS (SELECT *, epoch_ms(ts) AS t FROM activity),
+ends AS (SELECT DISTINCT (t // 1800000 + 1) * 1800000 AS e FROM act),
+active AS (
+    SELECT DISTINCT ends.e, act.post_id FROM ends JOIN act
+    ON act.t >= ends.e - 43200000 AND act.t < ends.e
+),
+stats AS (
+    SELECT a.e, a.post_id,
+           sum(x.is_comment) AS comment_count, sum(x.is_reply) AS reply_count,
+           sum(x.is_like) AS like_count, count(DISTINCT x.person_id) AS unique_users,
+           max(x.ts) AS last_activity,
+           count(DISTINCT x.person_id) FILTER (WHERE x.t < a.e - 1800000) AS users_before,
+           count(*) FILTER (WHERE x.t >= a.e - 43200000 AND x.t < a.e - 1800000) AS recent_before
+    FROM active a JOIN act x ON x.post_id = a.post_id AND x.t < a.e
+    GROUP BY a.e, a.post_id
+)
+SELECT make_timestamp((e - 1800000) * 1000) AS window_start, make_timestamp(e * 1000) AS window_end,
+       post_id, CAST(comment_count AS BIGINT) AS comment_count, CAST(reply_count AS BIGINT) AS reply_count,
+       CAST(like_count AS BIGINT) AS like_count, unique_users,
+       CASE WHEN e % 3600000 = 0 THEN unique_users WHEN recent_before > 0 THEN users_before ELSE 0 END
+           AS unique_users_hourly,
+       last_activity
+FROM stats
+"""
+
+POST_WINDOW_ACTIVITY_SQL = CLEANED_TABLES_SQL + """
+SELECT post_id, make_timestamp((epoch_ms(ts) // 1800000) * 1800000 * 1000) AS window_start,
+       make_timestamp((epoch_ms(ts) // 1800000 + 1) * 1800000 * 1000) AS window_end,
+       CAST(sum(is_comment) AS BIGINT) AS comments, CAST(sum(is_reply) AS BIGINT) AS replies,
+       CAST(sum(is_like) AS BIGINT) AS likes, count(DISTINCT person_id) AS users, max(ts) AS last_activity
+FROM activity GROUP BY ALL
+"""
+
+POST_LIFETIME_TOTALS_SQL = CLEANED_TABLES_SQL + """
+SELECT post_id, CAST(sum(is_comment) AS BIGINT) AS comment_count, CAST(sum(is_reply) AS BIGINT) AS reply_count,
+       CAST(sum(is_like) AS BIGINT) AS like_count, count(DISTINCT person_id) AS unique_users,
+       min(ts) AS first_activity, max(ts) AS last_activity
+FROM activity GROUP BY post_id
+"""

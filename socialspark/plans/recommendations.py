@@ -10,6 +10,7 @@ from socialspark.functions import reports
 from socialspark.operators import interactions as ia
 from socialspark.operators import recommend as rc
 from socialspark.plans.cleaned import cleaned_export
+from socialspark.plans.cleaning import CLEANED_TABLES_SQL
 from socialspark.session import use_utc, write_owned
 from socialspark.sources import tables
 
@@ -199,3 +200,80 @@ def friend_interaction_share(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("owners"), F.count("known").alias("friend_owners"))
     return agg.select("person_id", "owners", "friend_owners",
                       (F.col("friend_owners") / F.col("owners")).cast("double").alias("share"))
+
+
+# Reference SQL (DuckDB).  Interactions, four-hour counts and the online set
+# are direct range joins over the edges; whom_to_follow scores the full
+# product of windows, targets and candidates and ranks it, so it checks the
+# candidate pruning of the Spark plan.
+INTERACTIONS_SQL_BODY = """,
+edges AS (
+    SELECT p.person_id AS owner_id, c.person_id AS actor_id, c.ts, 'comment' AS kind
+    FROM clean_comments c JOIN clean_posts p ON c.post_id = p.post_id WHERE c.parent_comment_id IS NULL
+    UNION ALL
+    SELECT pc.person_id, c.person_id, c.ts, 'reply'
+    FROM clean_comments c JOIN clean_comments pc ON c.parent_comment_id = pc.comment_id
+    UNION ALL
+    SELECT p.person_id, l.person_id, l.ts, 'like' FROM valid_likes l JOIN clean_posts p USING (post_id)
+),
+numbered AS (SELECT *, epoch_ms(ts) AS t, row_number() OVER () AS rid FROM edges),
+ends AS (SELECT DISTINCT (t // 3600000 + k) * 3600000 AS e FROM numbered, range(1, 5) r(k)),
+sym AS (SELECT owner_id AS a, actor_id AS b, t FROM numbered
+        UNION ALL SELECT actor_id, owner_id, t FROM numbered),
+pairs AS (
+    SELECT ends.e, sym.a AS person_id, sym.b AS other_id, count(*) AS n
+    FROM ends JOIN sym ON sym.t >= ends.e - 14400000 AND sym.t < ends.e GROUP BY ALL
+),
+takes_part AS (SELECT rid, t, owner_id AS person_id FROM numbered
+               UNION SELECT rid, t, actor_id FROM numbered),
+online AS (
+    SELECT ends.e, p.person_id, count(*) AS interactions
+    FROM ends JOIN takes_part p ON p.t >= ends.e - 14400000 AND p.t < ends.e GROUP BY ALL
+)
+"""
+
+INTERACTIONS_SQL = (CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY
+                    + "SELECT owner_id, actor_id, ts, kind FROM edges")
+INTERACTION_PAIR_COUNTS_SQL = (CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY
+                               + "SELECT make_timestamp(e * 1000) AS window_end, person_id, other_id, n FROM pairs")
+ONLINE_PERSONS_SQL = (CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY
+                      + "SELECT make_timestamp(e * 1000) AS window_end, person_id, interactions FROM online")
+
+WHOM_TO_FOLLOW_SQL = CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY + """,
+tgt AS (SELECT DISTINCT person_id FROM targets WHERE person_id IN (SELECT person_id FROM persons)),
+cand AS (SELECT person_id FROM persons WHERE person_id NOT IN (SELECT person_id FROM targets)),
+place AS (SELECT person_id, max(place_id) AS place_id FROM person_places GROUP BY person_id),
+org AS (SELECT person_id, max(org_id) AS org_id FROM person_orgs GROUP BY person_id),
+tags AS (SELECT DISTINCT person_id, tag_id FROM person_interests),
+windows AS (SELECT DISTINCT (t // 3600000 + 1) * 3600000 AS e FROM numbered),
+grid AS (SELECT w.e, t.person_id, c.person_id AS candidate_id FROM windows w, tgt t, cand c),
+scored AS (
+    SELECT g.e, g.person_id, g.candidate_id,
+        CASE WHEN o.person_id IS NULL THEN 0 ELSE 30 END AS is_online,
+        coalesce(pr.n, 0) AS interactions,
+        CASE WHEN pt.place_id = pc.place_id THEN 1 ELSE 0 END AS same_location,
+        CASE WHEN ot.org_id = oc.org_id THEN 1 ELSE 0 END AS same_organisation,
+        (SELECT count(*) FROM tags a JOIN tags b ON a.tag_id = b.tag_id
+         WHERE a.person_id = g.person_id AND b.person_id = g.candidate_id) AS common_tags,
+        CASE WHEN EXISTS (SELECT 1 FROM knows k WHERE k.person_id = g.person_id
+                          AND k.friend_id = g.candidate_id) THEN -10000 ELSE 0 END AS is_friend
+    FROM grid g
+    LEFT JOIN online o ON o.e = g.e AND o.person_id = g.candidate_id
+    LEFT JOIN pairs pr ON pr.e = g.e AND pr.person_id = g.person_id AND pr.other_id = g.candidate_id
+    LEFT JOIN place pt ON pt.person_id = g.person_id LEFT JOIN place pc ON pc.person_id = g.candidate_id
+    LEFT JOIN org ot ON ot.person_id = g.person_id LEFT JOIN org oc ON oc.person_id = g.candidate_id
+),
+ranked AS (
+    SELECT *, is_online + 30 * interactions + 20 * same_location + 10 * same_organisation
+              + 20 * common_tags + is_friend AS score
+    FROM scored
+)
+SELECT make_timestamp((e - 3600000) * 1000) AS window_start, make_timestamp(e * 1000) AS window_end,
+       person_id, CAST(rank AS INTEGER) AS rank, candidate_id, CAST(is_online AS INTEGER) AS is_online,
+       CAST(interactions AS BIGINT) AS interactions, CAST(same_location AS INTEGER) AS same_location,
+       CAST(same_organisation AS INTEGER) AS same_organisation, CAST(common_tags AS INTEGER) AS common_tags,
+       CAST(is_friend AS INTEGER) AS is_friend, CAST(score AS BIGINT) AS score
+FROM (SELECT *, row_number() OVER (PARTITION BY e, person_id ORDER BY score DESC, candidate_id) AS rank
+      FROM ranked)
+WHERE rank <= 5
+"""
