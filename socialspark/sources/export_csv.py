@@ -101,7 +101,11 @@ def read_like_export(spark: SparkSession, path: str) -> DataFrame:
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     """Raise unless both DataFrames hold the same multiset of rows."""
     cols = expected.columns
-    missing = expected.select(*cols).exceptAll(actual.select(*cols)).limit(1).count()
-    extra = actual.select(*cols).exceptAll(expected.select(*cols)).limit(1).count()
-    if missing or extra:
+
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        key = F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row")
+        return df.select(key).groupBy("row").agg(F.count(F.lit(1)).alias(name))
+
+    both = counted(actual, "a").join(counted(expected, "e"), "row", "full")
+    if both.where(~F.col("a").eqNullSafe(F.col("e"))).limit(1).count():
         raise AssertionError("export does not read back to its source rows")
