@@ -39,7 +39,7 @@ def write_decoded_feed(spark: SparkSession, root: str, out: str) -> None:
 
 
 def with_watermark_before(events: DataFrame, arrival: str = "published_at",
-                          bucket_ms: int = MINUTE_MS) -> DataFrame:
+                          bucket_ms: int = MINUTE_MS, carried_max=None) -> DataFrame:
     """Add ``seen_max``: the greatest event time among events that arrived
     strictly earlier (by arrival time, then topic, then offset).
 
@@ -47,7 +47,9 @@ def with_watermark_before(events: DataFrame, arrival: str = "published_at",
     Instead events are grouped into arrival buckets: a small table of
     per-bucket maxima (one row per bucket of the period) gives the maximum of
     all earlier buckets, and a window within each bucket adds the earlier
-    events of the same bucket.
+    events of the same bucket.  ``carried_max`` (epoch milliseconds) is the
+    greatest event time of events that arrived before all of ``events`` (a
+    streaming job's state).
     """
     bucketed = events.withColumn("bucket", floor_ms(arrival, bucket_ms))
     per_bucket = bucketed.groupBy("bucket").agg(F.max("ts").alias("bucket_max"))
@@ -58,7 +60,9 @@ def with_watermark_before(events: DataFrame, arrival: str = "published_at",
         Window.unboundedPreceding, -1)
     return (bucketed.withColumn("inside_max", F.max("ts").over(inside))
             .join(before, "bucket")
-            .withColumn("seen_max", F.greatest("earlier_max", "inside_max"))
+            .withColumn("seen_max", F.greatest(
+                "earlier_max", "inside_max",
+                F.timestamp_millis(F.lit(carried_max).cast("long"))))
             .drop("bucket", "inside_max", "earlier_max"))
 
 
