@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialspark.functions.time import HOUR_MS, window_end
+from socialspark.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -183,9 +184,10 @@ def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, spa
     online_static = online_c.join(sparse.select("person_id", "candidate_id"), "candidate_id").select(
         "window_end", "person_id", "candidate_id")
     explicit = interacting.unionByName(online_static).distinct()
-    x = grid.join(explicit.groupBy("window_end", "person_id").agg(F.count(F.lit(1)).alias("x")),
-                  ["window_end", "person_id"], "left").select(
-        "window_end", "person_id", F.coalesce("x", F.lit(0)).alias("x"))
+    explicit = cut_lineage(explicit)
+    x = cut_lineage(grid.join(explicit.groupBy("window_end", "person_id").agg(F.count(F.lit(1)).alias("x")),
+                              ["window_end", "person_id"], "left").select(
+        "window_end", "person_id", F.coalesce("x", F.lit(0)).alias("x")))
 
     # Other online people: lowest ids first, 5 + x of them per (window, target).
     x_by_window = x.groupBy("window_end").agg(F.max("x").alias("xmax"))
@@ -219,8 +221,8 @@ def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, spa
             .select("window_end", "person_id"))
     zero_pad = need.crossJoin(F.broadcast(lowest))
 
-    considered = (explicit.unionByName(online_pad).unionByName(static_pad).unionByName(zero_pad)
-                  .distinct())
+    considered = cut_lineage(explicit.unionByName(online_pad).unionByName(static_pad)
+                             .unionByName(zero_pad).distinct())
     scored = (considered
               .join(online.select("window_end", F.col("person_id").alias("candidate_id"),
                                   F.lit(w.online).alias("is_online")),

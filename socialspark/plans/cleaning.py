@@ -176,6 +176,20 @@ def id_collisions(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("comments_on_post", zero).alias("comments_on_post")))
 
 
+def unified_events(spark: SparkSession, root: str) -> DataFrame:
+    """Clean posts, comments and likes as one event table tagged by kind, the
+    shape the analytics jobs consume (post and comment ids stay apart by kind)."""
+    export = cleaned_export(spark, root)
+    no_id = F.lit(None).cast("long")
+    posts = export.posts.select(F.lit("p").alias("kind"), F.col("post_id").alias("id"), "person_id",
+                                F.col("creation_date").alias("ts"), "post_id",
+                                no_id.alias("parent_comment_id"))
+    comments = export.comments.select(F.lit("c").alias("kind"), F.col("comment_id").alias("id"), "person_id",
+                                      "ts", "post_id", "parent_comment_id")
+    likes = export.likes.select(F.lit("l").alias("kind"), no_id.alias("id"), "person_id", "ts", "post_id",
+                                no_id.alias("parent_comment_id"))
+    return posts.unionByName(comments).unionByName(likes)
+
 # Reference SQL (DuckDB) stating what the cleaning jobs return, written as
 # plain recursive CTEs so it shares no shortcut with the Spark plans.  The
 # recursion walks down from blacklisted ids and from top-level comments; a
@@ -234,6 +248,14 @@ PURGED_COMMENT_IDS_SQL = CLEANED_TABLES_SQL + "SELECT comment_id, depth FROM pur
 CLEAN_COMMENTS_SQL = CLEANED_TABLES_SQL + "SELECT * FROM clean_comments"
 VALID_LIKES_SQL = CLEANED_TABLES_SQL + "SELECT * FROM valid_likes"
 REJECTED_LIKES_SQL = CLEANED_TABLES_SQL + "SELECT * FROM judged_likes WHERE reason IS NOT NULL"
+UNIFIED_EVENTS_SQL = CLEANED_TABLES_SQL + """
+SELECT 'p' AS kind, post_id AS id, person_id, creation_date AS ts, post_id, CAST(NULL AS BIGINT) AS parent_comment_id
+FROM clean_posts
+UNION ALL
+SELECT 'c', comment_id, person_id, ts, post_id, parent_comment_id FROM clean_comments
+UNION ALL
+SELECT 'l', CAST(NULL AS BIGINT), person_id, ts, post_id, CAST(NULL AS BIGINT) FROM valid_likes
+"""
 REPLY_DEPTHS_SQL = CLEANED_TABLES_SQL + (
     "SELECT comment_id, post_id, CAST(depth AS INTEGER) AS depth, top_comment_id FROM root_walk")
 UNRESOLVED_COMMENT_IDS_SQL = CLEANED_TABLES_SQL + (

@@ -11,7 +11,7 @@ from socialspark.operators import interactions as ia
 from socialspark.operators import recommend as rc
 from socialspark.plans.cleaned import cleaned_export
 from socialspark.plans.cleaning import CLEANED_TABLES_SQL
-from socialspark.session import use_utc, write_owned
+from socialspark.session import cut_lineage, use_utc, write_owned
 from socialspark.sources import tables
 
 
@@ -42,10 +42,19 @@ class Profiles:
 
 
 def recommend_from_edges(edges: DataFrame, prof: Profiles, k: int = 5) -> DataFrame:
-    """Hourly top-``k`` recommendations from interaction edges and profiles."""
-    tgts = prof.targets
-    return rc.whom_to_follow(edges, tgts, prof.candidates, prof.sparse_static(tgts), prof.knows,
-                             ia.pair_counts(edges), ia.online_persons(edges), k=k)
+    """Hourly top-``k`` recommendations from interaction edges and profiles.
+
+    The edges, their four-hour pair counts and online sets and the static
+    features each feed several branches of the plan, so each is written once
+    to the checkpoint folder instead of being recomputed per branch.
+    """
+    tgts = cut_lineage(prof.targets)
+    cand = cut_lineage(prof.candidates)
+    sparse = cut_lineage(rc.sparse_static_features(tgts, cand, prof.places, prof.orgs,
+                                                   prof.interests, prof.knows))
+    edges = cut_lineage(edges)
+    return rc.whom_to_follow(edges, tgts, cand, sparse, prof.knows,
+                             cut_lineage(ia.pair_counts(edges)), cut_lineage(ia.online_persons(edges)), k=k)
 
 
 def _edges(spark: SparkSession, root: str) -> DataFrame:

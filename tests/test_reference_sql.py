@@ -15,6 +15,7 @@ CASES = [
     (cleaning.valid_likes, cleaning.VALID_LIKES_SQL),
     (cleaning.rejected_likes, cleaning.REJECTED_LIKES_SQL),
     (cleaning.reply_depths, cleaning.REPLY_DEPTHS_SQL),
+    (cleaning.unified_events, cleaning.UNIFIED_EVENTS_SQL),
     (post_stats.active_post_stats, post_stats.ACTIVE_POST_STATS_SQL),
     (post_stats.post_window_activity, post_stats.POST_WINDOW_ACTIVITY_SQL),
     (post_stats.post_lifetime_totals, post_stats.POST_LIFETIME_TOTALS_SQL),
