@@ -78,8 +78,9 @@ def judge_likes(likes_distinct: DataFrame, posts_clean: DataFrame) -> DataFrame:
     """
     post_times = posts_clean.select("post_id", F.col("creation_date").alias("post_ts"))
     joined = likes_distinct.join(post_times, "post_id", "left")
+    after = F.coalesce(F.col("creation_date") > F.col("post_ts"), F.lit(False))
     reason = (F.when(F.col("post_ts").isNull(), F.lit("unknown_post"))
-              .when(F.col("creation_date") <= F.col("post_ts"), F.lit("not_after_post")))
+              .when(~after, F.lit("not_after_post")))
     return joined.select("person_id", "post_id", F.col("creation_date").alias("ts"),
                          reason.alias("reason"))
 

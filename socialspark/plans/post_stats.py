@@ -229,14 +229,19 @@ def reply_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
                                                enumerate(["p25_ms", "p50_ms", "p75_ms", "p99_ms"])])
 
 
-# Reference SQL (DuckDB): the active-post report as a direct range join of
+# Reference SQL (DuckDB).  The active-post report is a direct range join of
 # every reported window end against the raw activity, without buckets,
-# running sums or carried snapshots.
-
+# running sums or carried snapshots.  The bodies below follow any prefix
+# that defines an ``activity`` table.
+ACTIVE_ENDS_WITH_ACTIVITY = """,
+act AS (SELECT *, epoch_ms(ts) AS t FROM activity),
+ends AS (SELECT DISTINCT (t // 1800000 + 1) * 1800000 AS e FROM act)"""
 
-ACTIVE_POST_STATS_SQL = CLEANED_TABLES_SQL + """,
+ACTIVE_ENDS_ALL = """,
 act AS (SELECT *, epoch_ms(ts) AS t FROM activity),
-ends AS (SELECT DISTINCT (t // 1800000 + 1) * 1800000 AS e FROM act),
+ends AS (SELECT DISTINCT (t // 1800000 + 1 + k) * 1800000 AS e FROM act, range(0, 24) r(k))"""
+
+ACTIVE_STATS_BODY = """,
 active AS (
     SELECT DISTINCT ends.e, act.post_id FROM ends JOIN act
     ON act.t >= ends.e - 43200000 AND act.t < ends.e
@@ -250,16 +255,43 @@ stats AS (
            count(*) FILTER (WHERE x.t >= a.e - 43200000 AND x.t < a.e - 1800000) AS recent_before
     FROM active a JOIN act x ON x.post_id = a.post_id AND x.t < a.e
     GROUP BY a.e, a.post_id
+),
+report AS (
+    SELECT make_timestamp((e - 1800000) * 1000) AS window_start, make_timestamp(e * 1000) AS window_end,
+           post_id, CAST(comment_count AS BIGINT) AS comment_count, CAST(reply_count AS BIGINT) AS reply_count,
+           CAST(like_count AS BIGINT) AS like_count, unique_users,
+           CASE WHEN e % 3600000 = 0 THEN unique_users WHEN recent_before > 0 THEN users_before ELSE 0 END
+               AS unique_users_hourly,
+           last_activity
+    FROM stats
 )
-SELECT make_timestamp((e - 1800000) * 1000) AS window_start, make_timestamp(e * 1000) AS window_end,
-       post_id, CAST(comment_count AS BIGINT) AS comment_count, CAST(reply_count AS BIGINT) AS reply_count,
-       CAST(like_count AS BIGINT) AS like_count, unique_users,
-       CASE WHEN e % 3600000 = 0 THEN unique_users WHEN recent_before > 0 THEN users_before ELSE 0 END
-           AS unique_users_hourly,
-       last_activity
-FROM stats
 """
 
+ACTIVE_POST_STATS_SQL = CLEANED_TABLES_SQL + ACTIVE_ENDS_WITH_ACTIVITY + ACTIVE_STATS_BODY + "SELECT * FROM report"
+ACTIVE_POST_STATS_ALL_WINDOWS_SQL = CLEANED_TABLES_SQL + ACTIVE_ENDS_ALL + ACTIVE_STATS_BODY + "SELECT * FROM report"
+
+ACTIVE_POSTS_PER_WINDOW_SQL = CLEANED_TABLES_SQL + ACTIVE_ENDS_WITH_ACTIVITY + ACTIVE_STATS_BODY + """
+SELECT r.window_end, count(*) AS active_posts,
+       (SELECT count(*) FROM act WHERE act.t >= epoch_ms(r.window_end) - 1800000
+                                   AND act.t < epoch_ms(r.window_end)) AS new_activity
+FROM report r GROUP BY r.window_end
+"""
+
+TOP_ACTIVE_POSTS_SQL = CLEANED_TABLES_SQL + ACTIVE_ENDS_WITH_ACTIVITY + ACTIVE_STATS_BODY + """
+SELECT window_end, CAST(rank AS INTEGER) AS rank, post_id, unique_users, like_count, last_activity
+FROM (SELECT *, row_number() OVER (PARTITION BY window_end
+                                   ORDER BY unique_users DESC, like_count DESC, post_id) AS rank
+      FROM report)
+WHERE rank <= 10
+"""
+
+STALE_UNIQUE_COUNTS_SQL = CLEANED_TABLES_SQL + ACTIVE_ENDS_WITH_ACTIVITY + ACTIVE_STATS_BODY + """
+SELECT window_end, post_id, unique_users, unique_users_hourly, unique_users - unique_users_hourly AS gap
+FROM report WHERE unique_users <> unique_users_hourly
+"""
+
+POST_ACTIVITY_SQL = CLEANED_TABLES_SQL + "SELECT * FROM activity"
+
 POST_WINDOW_ACTIVITY_SQL = CLEANED_TABLES_SQL + """
 SELECT post_id, make_timestamp((epoch_ms(ts) // 1800000) * 1800000 * 1000) AS window_start,
        make_timestamp((epoch_ms(ts) // 1800000 + 1) * 1800000 * 1000) AS window_end,
@@ -274,3 +306,103 @@ SELECT post_id, CAST(sum(is_comment) AS BIGINT) AS comment_count, CAST(sum(is_re
        min(ts) AS first_activity, max(ts) AS last_activity
 FROM activity GROUP BY post_id
 """
+
+POST_RUNNING_TOTALS_SQL = CLEANED_TABLES_SQL + """,
+act AS (SELECT *, epoch_ms(ts) AS t FROM activity),
+slots AS (SELECT post_id, (t // 1800000 + 1) * 1800000 AS e, count(*) AS new_activity FROM act GROUP BY ALL)
+SELECT s.post_id, make_timestamp(s.e * 1000) AS window_end, s.new_activity,
+       CAST(sum(a.is_comment) AS BIGINT) AS comment_count, CAST(sum(a.is_reply) AS BIGINT) AS reply_count,
+       CAST(sum(a.is_like) AS BIGINT) AS like_count, count(DISTINCT a.person_id) AS unique_users,
+       max(a.ts) AS last_activity
+FROM slots s JOIN act a ON a.post_id = s.post_id AND a.t < s.e
+GROUP BY s.post_id, s.e, s.new_activity
+"""
+
+POST_ENGAGEMENT_DAILY_SQL = CLEANED_TABLES_SQL + """,
+act AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM activity),
+days AS (
+    SELECT post_id, day, CAST(sum(is_comment) AS BIGINT) AS comments, CAST(sum(is_reply) AS BIGINT) AS replies,
+           CAST(sum(is_like) AS BIGINT) AS likes, count(DISTINCT person_id) AS users
+    FROM act GROUP BY post_id, day
+)
+SELECT d.*, (SELECT count(DISTINCT a.person_id) FROM act a WHERE a.post_id = d.post_id AND a.day <= d.day)
+            AS cumulative_users
+FROM days d
+"""
+
+AUTHOR_ENGAGEMENT_SQL = CLEANED_TABLES_SQL + """
+SELECT p.person_id, CAST(sum(a.is_comment) AS BIGINT) AS comments, CAST(sum(a.is_reply) AS BIGINT) AS replies,
+       CAST(sum(a.is_like) AS BIGINT) AS likes, count(DISTINCT a.person_id) AS engaged_users,
+       count(DISTINCT a.post_id) AS posts_engaged
+FROM activity a JOIN clean_posts p ON a.post_id = p.post_id
+WHERE a.person_id <> p.person_id
+GROUP BY p.person_id
+"""
+
+POST_ACTIVE_SPANS_SQL = CLEANED_TABLES_SQL + """,
+act AS (SELECT *, epoch_ms(ts) AS t FROM activity),
+active AS (SELECT DISTINCT post_id, (t // 1800000 + 1 + k) * 1800000 AS e FROM act, range(0, 24) r(k)),
+runs AS (SELECT post_id, e, e - 1800000 * row_number() OVER (PARTITION BY post_id ORDER BY e) AS grp FROM active),
+spans AS (SELECT post_id, min(e) AS first_e, max(e) AS last_e, count(*) AS windows FROM runs GROUP BY post_id, grp)
+SELECT s.post_id, make_timestamp(s.first_e * 1000) AS first_end, make_timestamp(s.last_e * 1000) AS last_end,
+       s.windows,
+       (SELECT count(*) FROM act a WHERE a.post_id = s.post_id AND a.t >= s.first_e - 1800000
+                                     AND a.t < s.last_e) AS activity
+FROM spans s
+"""
+
+POST_LIKE_VELOCITY_SQL = CLEANED_TABLES_SQL + """
+SELECT p.post_id,
+       count(*) FILTER (WHERE l.ts <= p.creation_date + INTERVAL 1 HOUR) AS likes_1h,
+       count(*) FILTER (WHERE l.ts <= p.creation_date + INTERVAL 24 HOUR) AS likes_24h,
+       count(*) AS likes_total, min(l.ts) AS first_like_ts
+FROM clean_posts p JOIN valid_likes l ON l.post_id = p.post_id
+GROUP BY p.post_id
+"""
+
+POST_FIRST_RESPONSE_SQL = CLEANED_TABLES_SQL + """
+SELECT p.post_id,
+       (SELECT min(ts) FROM activity a WHERE a.post_id = p.post_id AND a.is_comment = 1) AS first_comment_ts,
+       (SELECT min(ts) FROM activity a WHERE a.post_id = p.post_id AND a.is_like = 1) AS first_like_ts,
+       (SELECT person_id FROM activity a WHERE a.post_id = p.post_id ORDER BY ts, person_id LIMIT 1)
+           AS first_responder_id,
+       (SELECT count(*) FROM activity a WHERE a.post_id = p.post_id) AS responses
+FROM clean_posts p
+"""
+
+PERSON_DAILY_ACTIVITY_SQL = CLEANED_TABLES_SQL + """,
+events AS (
+    SELECT person_id, creation_date AS ts, 1 AS is_post, 0 AS is_comment, 0 AS is_reply, 0 AS is_like,
+           CAST(NULL AS BIGINT) AS post_id
+    FROM clean_posts
+    UNION ALL
+    SELECT person_id, ts, 0, is_comment, is_reply, is_like, post_id FROM activity
+)
+SELECT person_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(sum(is_post) AS BIGINT) AS posts,
+       CAST(sum(is_comment) AS BIGINT) AS comments, CAST(sum(is_reply) AS BIGINT) AS replies,
+       CAST(sum(is_like) AS BIGINT) AS likes, count(DISTINCT post_id) AS posts_touched
+FROM events GROUP BY ALL
+"""
+
+HOURLY_EVENT_VOLUME_SQL = CLEANED_TABLES_SQL + """,
+events AS (
+    SELECT person_id, creation_date AS ts, 1 AS is_post, 0 AS is_comment, 0 AS is_reply, 0 AS is_like
+    FROM clean_posts
+    UNION ALL
+    SELECT person_id, ts, 0, is_comment, is_reply, is_like FROM activity
+)
+SELECT make_timestamp((epoch_ms(ts) // 3600000) * 3600000 * 1000) AS hour_start,
+       CAST(sum(is_post) AS BIGINT) AS posts, CAST(sum(is_comment) AS BIGINT) AS comments,
+       CAST(sum(is_reply) AS BIGINT) AS replies, CAST(sum(is_like) AS BIGINT) AS likes,
+       count(DISTINCT person_id) AS active_persons
+FROM events GROUP BY ALL
+"""
+
+REPLY_LATENCY_SQL = CLEANED_TABLES_SQL + """
+SELECT c.comment_id, 'post' AS parent_kind, c.post_id AS parent_id,
+       epoch_ms(c.ts) - epoch_ms(p.creation_date) AS latency_ms
+FROM clean_comments c JOIN clean_posts p ON p.post_id = c.post_id WHERE c.parent_comment_id IS NULL
+UNION ALL
+SELECT c.comment_id, 'comment', c.parent_comment_id, epoch_ms(c.ts) - epoch_ms(pc.ts)
+FROM clean_comments c JOIN clean_comments pc ON pc.comment_id = c.parent_comment_id
+"""
