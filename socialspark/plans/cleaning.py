@@ -260,3 +260,53 @@ REPLY_DEPTHS_SQL = CLEANED_TABLES_SQL + (
     "SELECT comment_id, post_id, CAST(depth AS INTEGER) AS depth, top_comment_id FROM root_walk")
 UNRESOLVED_COMMENT_IDS_SQL = CLEANED_TABLES_SQL + (
     "SELECT comment_id FROM survivors WHERE comment_id NOT IN (SELECT comment_id FROM clean_comments)")
+
+PURGE_BLACKLISTED_COMMENTS_SQL = CLEANED_TABLES_SQL + "SELECT * FROM survivors"
+
+PURGED_BY_AUTHOR_SQL = CLEANED_TABLES_SQL + """
+SELECT person_id,
+       count(*) FILTER (WHERE comment_id IN (SELECT comment_id FROM bl)) AS blacklisted,
+       count(*) FILTER (WHERE comment_id IN (SELECT comment_id FROM purged)
+                        AND comment_id NOT IN (SELECT comment_id FROM bl)) AS in_thread,
+       count(*) FILTER (WHERE comment_id IN (SELECT comment_id FROM purged)) AS total,
+       count(*) FILTER (WHERE comment_id NOT IN (SELECT comment_id FROM purged)) AS kept
+FROM dc GROUP BY person_id
+HAVING count(*) FILTER (WHERE comment_id IN (SELECT comment_id FROM purged)) > 0
+"""
+
+THREAD_SUMMARY_SQL = CLEANED_TABLES_SQL + """
+SELECT c.post_id, count(*) FILTER (WHERE c.parent_comment_id IS NULL) AS comments,
+       count(*) FILTER (WHERE c.parent_comment_id IS NOT NULL) AS replies,
+       CAST(max(w.depth) AS INTEGER) AS max_depth, count(DISTINCT c.person_id) AS participants,
+       min(c.ts) AS first_ts, max(c.ts) AS last_ts,
+       count(*) FILTER (WHERE c.person_id = p.person_id) AS author_replies
+FROM clean_comments c JOIN root_walk w USING (comment_id) LEFT JOIN clean_posts p ON p.post_id = c.post_id
+GROUP BY c.post_id
+"""
+
+DUPLICATE_LIKES_SQL = """
+SELECT person_id, post_id, count(*) AS rows, count(DISTINCT creation_date) AS distinct_times,
+       min(creation_date) AS first_ts, max(creation_date) AS last_ts
+FROM likes GROUP BY person_id, post_id HAVING count(*) > 1
+"""
+
+ID_COLLISIONS_SQL = CLEANED_TABLES_SQL + """
+SELECT p.post_id AS id, p.person_id AS post_person_id, c.person_id AS comment_person_id,
+       (SELECT count(*) FROM dc x WHERE x.reply_to_comment_id = p.post_id) AS replies,
+       (SELECT count(*) FROM dc x WHERE x.reply_to_post_id = p.post_id) AS comments_on_post
+FROM clean_posts p JOIN dc c ON c.comment_id = p.post_id
+"""
+
+SUBTREE_SIZES_SQL = CLEANED_TABLES_SQL + """,
+anc(id, a, d) AS (
+    SELECT comment_id, parent_comment_id, 1 FROM clean_comments WHERE parent_comment_id IS NOT NULL
+    UNION ALL
+    SELECT anc.id, c.parent_comment_id, anc.d + 1
+    FROM anc JOIN clean_comments c ON c.comment_id = anc.a WHERE c.parent_comment_id IS NOT NULL
+)
+SELECT c.comment_id,
+       (SELECT count(*) FROM anc WHERE anc.a = c.comment_id AND anc.d = 1) AS direct_replies,
+       (SELECT count(*) FROM anc WHERE anc.a = c.comment_id) AS descendants,
+       CAST(coalesce((SELECT max(d) FROM anc WHERE anc.a = c.comment_id), 0) AS INTEGER) AS height
+FROM clean_comments c
+"""

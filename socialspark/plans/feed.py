@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from socialspark.functions.time import MINUTE_MS, floor_ms
 from socialspark.operators import interactions as ia
 from socialspark.operators import post_stats as ps
+from socialspark.plans import post_stats, recommendations
 from socialspark.plans.cleaned import cleaned_export
 from socialspark.plans.recommendations import Profiles, recommend_from_edges
 from socialspark.session import use_utc, write_owned
@@ -165,3 +166,124 @@ def feed_interactions(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     return ia.pair_counts(feed_interactions(spark, root))
+
+
+# Reference SQL (DuckDB) for the feed jobs: JSON fields read as text and
+# checked with patterns, redeliveries found by a window over (topic, value),
+# lateness by a running maximum over the whole arrival order.
+DECODED_FEED_SQL = """
+WITH RECURSIVE
+parsed AS (
+    SELECT *, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS v FROM event_messages
+),
+fields AS (
+    SELECT *, coalesce(json_type(v) = 'OBJECT', false) AS is_object,
+           json_extract_string(v, '$.eventType') AS event_type,
+           json_extract_string(v, '$.personId') AS person_text,
+           json_extract_string(v, '$.postId') AS post_text,
+           json_extract_string(v, '$.commentId') AS comment_text,
+           json_extract_string(v, '$.replyToCommentId') AS reply_text,
+           json_extract_string(v, '$.timestamp') AS ts_text,
+           json_extract_string(v, '$.creationDate') AS date_text
+    FROM parsed
+),
+typed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(trim(person_text), '-?[0-9]+(\\.0*)?')
+             THEN TRY_CAST(split_part(trim(person_text), '.', 1) AS BIGINT) END AS person_id,
+        CASE WHEN regexp_full_match(trim(post_text), '-?[0-9]+(\\.0*)?')
+             THEN TRY_CAST(split_part(trim(post_text), '.', 1) AS BIGINT) END AS post_id,
+        CASE WHEN regexp_full_match(trim(comment_text), '-?[0-9]+(\\.0*)?')
+             THEN TRY_CAST(split_part(trim(comment_text), '.', 1) AS BIGINT) END AS comment_id,
+        CASE WHEN regexp_full_match(trim(reply_text), '-?[0-9]+(\\.0*)?')
+             THEN TRY_CAST(split_part(trim(reply_text), '.', 1) AS BIGINT) END AS reply_to,
+        CASE WHEN ts_text IS NOT NULL THEN
+                  CASE WHEN regexp_full_match(trim(ts_text), '-?[0-9]+(\\.0*)?')
+                       THEN make_timestamp(TRY_CAST(split_part(trim(ts_text), '.', 1) AS BIGINT) * 1000) END
+             ELSE TRY_CAST(TRY_STRPTIME(date_text, ['%Y-%m-%dT%H:%M:%S.%gZ', '%Y-%m-%dT%H:%M:%SZ']) AS TIMESTAMP)
+        END AS ts
+    FROM fields
+),
+checked AS (
+    SELECT *,
+        CASE WHEN NOT coalesce(is_object, false) THEN 'malformed'
+             WHEN event_type IS NULL OR event_type NOT IN ('p', 'c', 'l')
+                  OR event_type <> CASE topic WHEN 'post_events' THEN 'p' WHEN 'comment_events' THEN 'c'
+                                              WHEN 'like_events' THEN 'l' END THEN 'unknown_type'
+             WHEN person_id IS NULL OR post_id IS NULL OR ts IS NULL
+                  OR (event_type = 'c' AND (comment_id IS NULL OR reply_to IS NULL)) THEN 'bad_field'
+        END AS first_reason
+    FROM typed
+),
+classified AS (
+    SELECT *, CASE WHEN first_reason IS NULL
+                    AND row_number() OVER (PARTITION BY topic, value, first_reason IS NULL
+                                           ORDER BY "offset", partition) > 1
+                   THEN 'duplicate' ELSE first_reason END AS reason
+    FROM checked
+),
+decoded AS (
+    SELECT topic, partition, "offset", event_type AS kind,
+           CASE event_type WHEN 'p' THEN post_id WHEN 'c' THEN comment_id END AS id,
+           person_id, post_id,
+           CASE WHEN event_type = 'c' AND reply_to <> -1 THEN reply_to END AS parent_comment_id,
+           ts, published_at
+    FROM classified WHERE reason IS NULL
+),
+late AS (
+    SELECT * FROM (
+        SELECT *, max(ts) OVER (ORDER BY published_at, topic, "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 60 SECOND AS watermark
+        FROM decoded)
+    WHERE ts < watermark
+)
+"""
+
+DECODE_EVENT_MESSAGES_SQL = DECODED_FEED_SQL + (
+    "SELECT topic, partition, \"offset\", kind, id, person_id, post_id, parent_comment_id, ts FROM decoded")
+MESSAGE_REJECTS_SQL = DECODED_FEED_SQL + (
+    "SELECT topic, partition, \"offset\", value, reason FROM classified WHERE reason IS NOT NULL")
+LATE_MESSAGES_SQL = DECODED_FEED_SQL + """
+SELECT topic, partition, "offset", kind, ts, watermark, epoch_ms(watermark) - epoch_ms(ts) AS behind_ms FROM late
+"""
+FEED_ARRIVAL_LAG_SQL = DECODED_FEED_SQL + """,
+lags AS (SELECT topic, CAST(floor((epoch_us(published_at) - epoch_us(ts)) / 1000) AS BIGINT) AS lag_ms
+         FROM decoded),
+ranked AS (SELECT topic, lag_ms, row_number() OVER (PARTITION BY topic ORDER BY lag_ms) AS i,
+                  count(*) OVER (PARTITION BY topic) AS n FROM lags)
+SELECT topic, max(n) AS messages,
+       min(lag_ms) FILTER (WHERE i >= 0.5 * n) AS p50_ms, min(lag_ms) FILTER (WHERE i >= 0.99 * n) AS p99_ms,
+       max(lag_ms) AS max_ms, count(*) FILTER (WHERE lag_ms > 60000) AS over_60s
+FROM ranked GROUP BY topic
+"""
+
+FEED_ACTIVITY_SQL = """,
+activity AS (
+    SELECT post_id, CASE WHEN kind = 'c' AND parent_comment_id IS NULL THEN 1 ELSE 0 END AS is_comment,
+           CASE WHEN kind = 'c' AND parent_comment_id IS NOT NULL THEN 1 ELSE 0 END AS is_reply,
+           CASE WHEN kind = 'l' THEN 1 ELSE 0 END AS is_like, person_id, ts
+    FROM decoded WHERE kind IN ('c', 'l')
+)"""
+
+FEED_POST_STATS_BACKFILL_SQL = (DECODED_FEED_SQL + FEED_ACTIVITY_SQL + post_stats.ACTIVE_ENDS_WITH_ACTIVITY
+                                + post_stats.ACTIVE_STATS_BODY + "SELECT * FROM report")
+
+# Feed edges: parents are the first post or comment event of each (kind, id).
+FEED_EDGES_SQL = """,
+feed_parents AS (
+    SELECT kind AS parent_kind, id AS parent_id, arg_min(person_id, "offset") AS owner_id
+    FROM decoded WHERE kind IN ('p', 'c') GROUP BY kind, id
+),
+edges AS (
+    SELECT p.owner_id, d.person_id AS actor_id, d.ts,
+           CASE WHEN d.kind = 'l' THEN 'like' WHEN d.parent_comment_id IS NOT NULL THEN 'reply'
+                ELSE 'comment' END AS kind
+    FROM decoded d JOIN feed_parents p
+      ON p.parent_kind = CASE WHEN d.kind = 'c' AND d.parent_comment_id IS NOT NULL THEN 'c' ELSE 'p' END
+     AND p.parent_id = CASE WHEN d.kind = 'c' AND d.parent_comment_id IS NOT NULL THEN d.parent_comment_id
+                            ELSE d.post_id END
+    WHERE d.kind IN ('c', 'l')
+)"""
+
+FEED_WHOM_TO_FOLLOW_BACKFILL_SQL = (DECODED_FEED_SQL + FEED_EDGES_SQL + recommendations.WINDOWED_EDGES_SQL
+                                    + recommendations.RANKING_SQL)

@@ -292,13 +292,14 @@ FROM report WHERE unique_users <> unique_users_hourly
 
 POST_ACTIVITY_SQL = CLEANED_TABLES_SQL + "SELECT * FROM activity"
 
-POST_WINDOW_ACTIVITY_SQL = CLEANED_TABLES_SQL + """
+WINDOW_ACTIVITY_SELECT = """
 SELECT post_id, make_timestamp((epoch_ms(ts) // 1800000) * 1800000 * 1000) AS window_start,
        make_timestamp((epoch_ms(ts) // 1800000 + 1) * 1800000 * 1000) AS window_end,
        CAST(sum(is_comment) AS BIGINT) AS comments, CAST(sum(is_reply) AS BIGINT) AS replies,
        CAST(sum(is_like) AS BIGINT) AS likes, count(DISTINCT person_id) AS users, max(ts) AS last_activity
 FROM activity GROUP BY ALL
 """
+POST_WINDOW_ACTIVITY_SQL = CLEANED_TABLES_SQL + WINDOW_ACTIVITY_SELECT
 
 POST_LIFETIME_TOTALS_SQL = CLEANED_TABLES_SQL + """
 SELECT post_id, CAST(sum(is_comment) AS BIGINT) AS comment_count, CAST(sum(is_reply) AS BIGINT) AS reply_count,

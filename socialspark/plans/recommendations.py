@@ -215,7 +215,7 @@ def friend_interaction_share(spark: SparkSession, root: str) -> DataFrame:
 # are direct range joins over the edges; whom_to_follow scores the full
 # product of windows, targets and candidates and ranks it, so it checks the
 # candidate pruning of the Spark plan.
-INTERACTIONS_SQL_BODY = """,
+CLEAN_EDGES_SQL = """,
 edges AS (
     SELECT p.person_id AS owner_id, c.person_id AS actor_id, c.ts, 'comment' AS kind
     FROM clean_comments c JOIN clean_posts p ON c.post_id = p.post_id WHERE c.parent_comment_id IS NULL
@@ -224,7 +224,10 @@ edges AS (
     FROM clean_comments c JOIN clean_comments pc ON c.parent_comment_id = pc.comment_id
     UNION ALL
     SELECT p.person_id, l.person_id, l.ts, 'like' FROM valid_likes l JOIN clean_posts p USING (post_id)
-),
+)
+"""
+
+WINDOWED_EDGES_SQL = """,
 numbered AS (SELECT *, epoch_ms(ts) AS t, row_number() OVER () AS rid FROM edges),
 ends AS (SELECT DISTINCT (t // 3600000 + k) * 3600000 AS e FROM numbered, range(1, 5) r(k)),
 sym AS (SELECT owner_id AS a, actor_id AS b, t FROM numbered
@@ -241,6 +244,7 @@ online AS (
 )
 """
 
+INTERACTIONS_SQL_BODY = CLEAN_EDGES_SQL + WINDOWED_EDGES_SQL
 INTERACTIONS_SQL = (CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY
                     + "SELECT owner_id, actor_id, ts, kind FROM edges")
 INTERACTION_PAIR_COUNTS_SQL = (CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY
@@ -248,7 +252,7 @@ INTERACTION_PAIR_COUNTS_SQL = (CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY
 ONLINE_PERSONS_SQL = (CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY
                       + "SELECT make_timestamp(e * 1000) AS window_end, person_id, interactions FROM online")
 
-WHOM_TO_FOLLOW_SQL = CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY + """,
+RANKING_SQL = """,
 tgt AS (SELECT DISTINCT person_id FROM targets WHERE person_id IN (SELECT person_id FROM persons)),
 cand AS (SELECT person_id FROM persons WHERE person_id NOT IN (SELECT person_id FROM targets)),
 place AS (SELECT person_id, max(place_id) AS place_id FROM person_places GROUP BY person_id),
@@ -286,3 +290,135 @@ FROM (SELECT *, row_number() OVER (PARTITION BY e, person_id ORDER BY score DESC
       FROM ranked)
 WHERE rank <= 5
 """
+
+WHOM_TO_FOLLOW_SQL = CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY + RANKING_SQL
+
+HOURLY_PAIR_INTERACTIONS_SQL = CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY + """
+SELECT make_timestamp((t // 3600000) * 3600000 * 1000) AS window_start, owner_id, actor_id,
+       count(*) AS n, max(ts) AS last_ts
+FROM numbered GROUP BY ALL
+"""
+
+CANDIDATE_POOL_SQL = "SELECT person_id FROM persons WHERE person_id NOT IN (SELECT person_id FROM targets)"
+
+PERSON_PROFILE_SQL = """
+SELECT p.person_id,
+       (SELECT max(place_id) FROM person_places x WHERE x.person_id = p.person_id) AS place_id,
+       (SELECT max(org_id) FROM person_orgs x WHERE x.person_id = p.person_id) AS org_id,
+       coalesce((SELECT list_sort(list(DISTINCT tag_id)) FROM person_interests x
+                 WHERE x.person_id = p.person_id), []) AS tags,
+       coalesce((SELECT list_sort(list(DISTINCT friend_id)) FROM knows x
+                 WHERE x.person_id = p.person_id), []) AS friends
+FROM persons p
+"""
+
+PERSON_PROFILE_LATEST_VALUE_SQL = """
+WITH ids AS (SELECT person_id FROM person_places UNION SELECT person_id FROM person_orgs)
+SELECT i.person_id,
+       (SELECT max(place_id) FROM person_places x WHERE x.person_id = i.person_id) AS place_id,
+       (SELECT count(*) FROM person_places x WHERE x.person_id = i.person_id) AS place_rows,
+       (SELECT max(org_id) FROM person_orgs x WHERE x.person_id = i.person_id) AS org_id
+FROM ids i
+"""
+
+STATIC_FEATURES_SQL_BODY = """
+tgt AS (SELECT DISTINCT person_id FROM targets WHERE person_id IN (SELECT person_id FROM persons)),
+cand AS (SELECT person_id FROM persons WHERE person_id NOT IN (SELECT person_id FROM targets)),
+place AS (SELECT person_id, max(place_id) AS place_id FROM person_places GROUP BY person_id),
+org AS (SELECT person_id, max(org_id) AS org_id FROM person_orgs GROUP BY person_id),
+tags AS (SELECT DISTINCT person_id, tag_id FROM person_interests),
+static AS (
+    SELECT t.person_id, c.person_id AS candidate_id,
+        CAST(CASE WHEN pt.place_id = pc.place_id THEN 1 ELSE 0 END AS INTEGER) AS same_location,
+        CAST(CASE WHEN ot.org_id = oc.org_id THEN 1 ELSE 0 END AS INTEGER) AS same_organisation,
+        CAST((SELECT count(*) FROM tags a JOIN tags b ON a.tag_id = b.tag_id
+              WHERE a.person_id = t.person_id AND b.person_id = c.person_id) AS INTEGER) AS common_tags,
+        CAST(CASE WHEN EXISTS (SELECT 1 FROM knows k WHERE k.person_id = t.person_id
+                               AND k.friend_id = c.person_id) THEN -10000 ELSE 0 END AS INTEGER) AS is_friend
+    FROM tgt t CROSS JOIN cand c
+    LEFT JOIN place pt ON pt.person_id = t.person_id LEFT JOIN place pc ON pc.person_id = c.person_id
+    LEFT JOIN org ot ON ot.person_id = t.person_id LEFT JOIN org oc ON oc.person_id = c.person_id
+)
+"""
+
+STATIC_PAIR_FEATURES_SQL = "WITH " + STATIC_FEATURES_SQL_BODY + """
+SELECT *, CAST(20 * same_location + 10 * same_organisation + 20 * common_tags + is_friend AS BIGINT)
+          AS static_score
+FROM static
+"""
+
+COMMON_INTERESTS_SQL = """
+WITH tgt AS (SELECT DISTINCT person_id FROM targets WHERE person_id IN (SELECT person_id FROM persons)),
+cand AS (SELECT person_id FROM persons WHERE person_id NOT IN (SELECT person_id FROM targets)),
+tags AS (SELECT DISTINCT person_id, tag_id FROM person_interests)
+SELECT a.person_id, b.person_id AS candidate_id, CAST(count(*) AS INTEGER) AS common_tags,
+       list_sort(list(a.tag_id)) AS tags
+FROM tags a JOIN tags b ON a.tag_id = b.tag_id
+WHERE a.person_id IN (SELECT person_id FROM tgt) AND b.person_id IN (SELECT person_id FROM cand)
+GROUP BY a.person_id, b.person_id
+"""
+
+MUTUAL_INTERACTION_PAIRS_SQL = CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY + """
+SELECT least(owner_id, actor_id) AS person_a, greatest(owner_id, actor_id) AS person_b,
+       count(*) FILTER (WHERE actor_id < owner_id) AS a_to_b,
+       count(*) FILTER (WHERE actor_id > owner_id) AS b_to_a,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM edges WHERE owner_id <> actor_id
+GROUP BY ALL
+HAVING count(*) FILTER (WHERE actor_id < owner_id) > 0 AND count(*) FILTER (WHERE actor_id > owner_id) > 0
+"""
+
+DAILY_INTERACTION_DEGREES_SQL = CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY + """,
+dated AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM edges WHERE owner_id <> actor_id),
+people AS (SELECT actor_id AS person_id, day FROM dated UNION SELECT owner_id, day FROM dated)
+SELECT p.person_id, p.day,
+       (SELECT count(DISTINCT owner_id) FROM dated d WHERE d.actor_id = p.person_id AND d.day = p.day)
+           AS out_degree,
+       (SELECT count(DISTINCT actor_id) FROM dated d WHERE d.owner_id = p.person_id AND d.day = p.day)
+           AS in_degree,
+       (SELECT count(*) FROM dated d WHERE (d.owner_id = p.person_id OR d.actor_id = p.person_id)
+                                       AND d.day = p.day) AS interactions
+FROM people p
+"""
+
+FRIENDSHIP_RECIPROCITY_SQL = """
+WITH k AS (SELECT DISTINCT person_id, friend_id FROM knows)
+SELECT p.person_id,
+       (SELECT count(*) FROM k WHERE k.person_id = p.person_id AND k.friend_id <> p.person_id) AS friends,
+       (SELECT count(*) FROM k WHERE k.person_id = p.person_id AND k.friend_id <> p.person_id
+            AND EXISTS (SELECT 1 FROM k b WHERE b.person_id = k.friend_id AND b.friend_id = p.person_id))
+           AS mutual,
+       (SELECT count(*) FROM k WHERE k.friend_id = p.person_id AND k.person_id <> p.person_id) AS followers,
+       EXISTS (SELECT 1 FROM k WHERE k.person_id = p.person_id AND k.friend_id = p.person_id) AS self_link
+FROM persons p
+"""
+
+TOP_INTERACTING_PAIRS_SQL = CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, person_a, person_b) AS INTEGER) AS rank, person_a, person_b, n
+FROM (SELECT least(owner_id, actor_id) AS person_a, greatest(owner_id, actor_id) AS person_b, count(*) AS n
+      FROM edges WHERE owner_id <> actor_id GROUP BY ALL)
+QUALIFY rank <= 100
+"""
+
+FRIEND_INTERACTION_SHARE_SQL = CLEANED_TABLES_SQL + INTERACTIONS_SQL_BODY + """,
+responded AS (SELECT DISTINCT actor_id AS person_id, owner_id FROM edges WHERE owner_id <> actor_id)
+SELECT r.person_id, count(*) AS owners,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM knows k WHERE k.person_id = r.person_id
+                                      AND k.friend_id = r.owner_id)) AS friend_owners,
+       CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM knows k WHERE k.person_id = r.person_id
+                                           AND k.friend_id = r.owner_id)) AS DOUBLE) / count(*) AS share
+FROM responded r GROUP BY r.person_id
+"""
+
+RECOMMENDATION_CHANGES_SQL = WHOM_TO_FOLLOW_SQL.replace(
+    "SELECT make_timestamp((e - 3600000) * 1000) AS window_start", ", recs AS (\nSELECT make_timestamp((e - 3600000) * 1000) AS window_start", 1) + """
+), sets AS (
+    SELECT person_id, window_end, list_sort(list(candidate_id)) AS cur FROM recs GROUP BY ALL
+), paired AS (
+    SELECT *, lag(cur) OVER (PARTITION BY person_id ORDER BY window_end) AS prev FROM sets
+)
+SELECT person_id, window_end,
+       list_sort(list_filter(cur, lambda x: NOT list_contains(coalesce(prev, []), x))) AS added,
+       list_sort(list_filter(coalesce(prev, []), lambda x: NOT list_contains(cur, x))) AS removed
+FROM paired WHERE prev IS NULL OR prev <> cur
+"""

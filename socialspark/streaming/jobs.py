@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialspark.operators.post_stats import STATS_COLUMNS
+from socialspark.plans import feed, post_stats, recommendations
 from socialspark.session import scratch_path, use_utc
 from socialspark.streaming.feed_stream import FeedStreamJob, feed_source_path
 
@@ -66,3 +67,25 @@ def result_topic_sink(spark: SparkSession, root: str) -> DataFrame:
     """Text reports as result-topic messages, in the order windows closed."""
     return completed_feed_stream(spark, root).output("results").select(
         "topic", "emitted_batch", "window_end", "value").orderBy("emitted_batch", "topic", "window_end")
+
+
+# Reference SQL (DuckDB): the final output of each streaming job is its batch
+# definition over the decoded feed minus the late events.
+ON_TIME_SQL = """,
+on_time AS (
+    SELECT d.* FROM decoded d
+    WHERE NOT EXISTS (SELECT 1 FROM late l WHERE l.topic = d.topic AND l.partition = d.partition
+                                             AND l."offset" = d."offset")
+)"""
+_ON_TIME_ACTIVITY = ON_TIME_SQL + feed.FEED_ACTIVITY_SQL.replace("FROM decoded", "FROM on_time")
+_ON_TIME_EDGES = ON_TIME_SQL + feed.FEED_EDGES_SQL.replace("FROM decoded", "FROM on_time")
+
+ACTIVE_POST_STATS_STREAM_SQL = (feed.DECODED_FEED_SQL + _ON_TIME_ACTIVITY + post_stats.ACTIVE_ENDS_WITH_ACTIVITY
+                                + post_stats.ACTIVE_STATS_BODY + "SELECT * FROM report")
+POST_WINDOW_ACTIVITY_STREAM_SQL = feed.DECODED_FEED_SQL + _ON_TIME_ACTIVITY + post_stats.WINDOW_ACTIVITY_SELECT
+INTERACTIONS_STREAM_SQL = feed.DECODED_FEED_SQL + _ON_TIME_EDGES + " SELECT owner_id, actor_id, ts, kind FROM edges"
+INTERACTION_PAIR_COUNTS_STREAM_SQL = (
+    feed.DECODED_FEED_SQL + _ON_TIME_EDGES + recommendations.WINDOWED_EDGES_SQL
+    + "SELECT make_timestamp(e * 1000) AS window_end, person_id, other_id, n FROM pairs")
+WHOM_TO_FOLLOW_STREAM_SQL = (feed.DECODED_FEED_SQL + _ON_TIME_EDGES + recommendations.WINDOWED_EDGES_SQL
+                             + recommendations.RANKING_SQL)

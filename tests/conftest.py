@@ -50,7 +50,8 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_integer_dtype(s) or pd.api.types.is_bool_dtype(s):
             df[c] = s.astype("Int64") if pd.api.types.is_integer_dtype(s) else s
         elif s.dtype == object:
-            df[c] = s.map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else v)
+            df[c] = s.map(lambda v: tuple(x.item() if hasattr(x, "item") else x for x in v)
+                         if hasattr(v, "__len__") and not isinstance(v, str) else v)
     return df.astype(str).sort_values(list(df.columns)).reset_index(drop=True)
 
 
