@@ -125,11 +125,6 @@ def active_snapshots(totals: DataFrame, size_ms: int = HALF_HOUR_MS,
         "like_count", "unique_users", hourly.alias("unique_users_hourly"), "last_activity")
 
 
-def windows_with_activity(act: DataFrame, size_ms: int = HALF_HOUR_MS) -> DataFrame:
-    """Distinct window ends holding at least one activity; one row per window."""
-    return act.select(window_end("ts", size_ms).alias("window_end")).distinct()
-
-
 def active_post_stats(act: DataFrame, emit_empty_windows: bool = False,
                       size_ms: int = HALF_HOUR_MS, active_ms: int = 12 * HOUR_MS,
                       refresh_ms: int = HOUR_MS) -> DataFrame:
@@ -142,10 +137,14 @@ def active_post_stats(act: DataFrame, emit_empty_windows: bool = False,
     of the period, whatever the row count), which adaptive execution
     broadcasts once it has measured it.
     """
-    snaps = active_snapshots(running_totals(act, size_ms), size_ms, active_ms, refresh_ms)
+    totals = running_totals(act, size_ms)
+    snaps = active_snapshots(totals, size_ms, active_ms, refresh_ms)
     if emit_empty_windows:
         return snaps
-    return snaps.join(windows_with_activity(act, size_ms), "window_end", "left_semi").select(*STATS_COLUMNS)
+    # Windows holding activity are the buckets of the totals themselves, so
+    # the activity is aggregated once for both sides of the semi join.
+    busy = totals.select("window_end").distinct()
+    return snaps.join(busy, "window_end", "left_semi").select(*STATS_COLUMNS)
 
 
 def lifetime_totals(act: DataFrame) -> DataFrame:

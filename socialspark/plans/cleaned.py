@@ -1,8 +1,10 @@
 """The cleaned view of one raw export, shared by every job that reads it.
 
 Cleaning is the expensive, iterative step (root resolution), so it runs once
-per session and export root; its checkpointed result feeds every analytics
-job, as a production deployment would materialise the clean tables once.
+per session and export root: the reply-chain resolution and the clean posts,
+comments and judged likes are written to the checkpoint folder once and feed
+every analytics job, as a production deployment materialises the clean
+tables once.
 """
 
 from __future__ import annotations
@@ -43,10 +45,10 @@ class CleanedExport:
         return tables.read_blacklist(self.spark, self.root)
 
     # cleaned tables -------------------------------------------------------
-    @property
+    @cached_property
     def posts(self) -> DataFrame:
         """``post_id, person_id, creation_date``: one row per post, earliest export."""
-        return cleaning.clean_posts(self.raw_posts)
+        return cut_lineage(cleaning.clean_posts(self.raw_posts))
 
     @property
     def comments_distinct(self) -> DataFrame:
@@ -59,10 +61,10 @@ class CleanedExport:
             self.comments_distinct.select("comment_id", "reply_to_post_id", "reply_to_comment_id"),
             self.blacklist))
 
-    @property
+    @cached_property
     def comments(self) -> DataFrame:
         """``comment_id, person_id, ts, post_id, parent_comment_id`` of resolved comments."""
-        return cleaning.resolved_comments(self.comments_distinct, self.chains)
+        return cut_lineage(cleaning.resolved_comments(self.comments_distinct, self.chains))
 
     @property
     def unresolved(self) -> DataFrame:
@@ -72,9 +74,10 @@ class CleanedExport:
     def purged(self) -> DataFrame:
         return cleaning.purged_ids(self.chains)
 
-    @property
+    @cached_property
     def judged_likes(self) -> DataFrame:
-        return cleaning.judge_likes(cleaning.distinct_likes(self.raw_likes), self.posts)
+        """Every distinct like with the reason it is dropped (null when valid)."""
+        return cut_lineage(cleaning.judge_likes(cleaning.distinct_likes(self.raw_likes), self.posts))
 
     @property
     def likes(self) -> DataFrame:

@@ -87,6 +87,9 @@ def write_owned(df: DataFrame, path: str, fmt: str = "parquet",
     """Overwrite ``path`` with ``df`` if the folder is absent or ours, then mark it."""
     spark = df.sparkSession
     claim_output(spark, path)
+    if partition_by:
+        # One file per output partition rather than one per task and partition.
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite").format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

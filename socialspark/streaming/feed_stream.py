@@ -12,11 +12,11 @@ micro-batch to ``foreachBatch``, where ordinary DataFrame jobs do the work:
    state this per-event rule; late events are dropped and counted here;
 3. append the on-time events to a table keyed by batch id;
 4. close every window whose end the watermark (latest time minus ``delay``)
-   has passed, and write each closed window's rows into its own partition.
+   has passed, and write the closed windows' rows under the batch's id.
 
-Every write replaces a partition named by the batch id or the window, so a
-batch replayed after a failure rewrites identical files: the job restarts
-from its checkpoint with the same final output.  Nothing is collected to
+Every write replaces the partition of its batch id, so a batch replayed
+after a failure rewrites identical files: the job restarts from its
+checkpoint with the same final output.  Nothing is collected to
 the driver except a few scalars per batch (the carried maximum and counts).
 
 Interaction edges are the symmetric join of children and parents: a
@@ -24,7 +24,8 @@ batch's children are joined with every parent seen so far, and earlier
 children with the batch's new parents, so children that arrive before
 their parent are held in the events table until it comes.  An edge found
 that late can fall into an hourly window that is already closed; that
-window is rewritten so the final output stays exact.
+window is written again by the later batch, and readers take each window
+as last written, so the final output stays exact.
 """
 
 from __future__ import annotations
@@ -91,7 +92,9 @@ class FeedStreamJob:
         """Replace only the partitions present in ``df`` (idempotent on replay)."""
         path = self.path(name)
         claim_output(self.spark, path)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Cluster rows by the partition key first: one file per window or batch
+        # instead of one per task and partition.
+        (df.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(key).parquet(path))
         mark_output(self.spark, path)
 
@@ -209,8 +212,7 @@ class FeedStreamJob:
         if hi is not None:
             window_slice = window_slice.where(act_ms < hi)
         counts = ps.window_counts(window_slice).where(self._end_between("window_end", lo, hi))
-        self._write_parts(counts.withColumn("window_key", F.unix_millis("window_end")),
-                          "window_activity", "window_key")
+        self._write_parts(counts.withColumn("batch_id", F.lit(batch_id)), "window_activity", "batch_id")
 
         # Active-post statistics: posts active in some closing window, with
         # their whole history (lifetime counts).
@@ -223,7 +225,7 @@ class FeedStreamJob:
         history = act.join(posts, "post_id", "left_semi")
         stats = ps.active_post_stats(history).where(self._end_between("window_end", lo, hi))
         stats = cut_lineage(stats)
-        self._write_parts(stats.withColumn("window_key", F.unix_millis("window_end")), "post_stats", "window_key")
+        self._write_parts(stats.withColumn("batch_id", F.lit(batch_id)), "post_stats", "batch_id")
         report = reports.post_stats_report(stats)
         self._emit(batch_id, "post_stats", report)
 
@@ -292,20 +294,23 @@ class FeedStreamJob:
                                 & (F.unix_millis("ts") < bounds["b"])).drop("batch_id")
         keep = targets.select(F.timestamp_millis("e").alias("window_end"))
         pairs = ia.pair_counts(edges).join(keep, "window_end", "left_semi")
-        self._write_parts(pairs.withColumn("window_key", F.unix_millis("window_end")), "pair_counts", "window_key")
+        self._write_parts(pairs.withColumn("batch_id", F.lit(batch_id)), "pair_counts", "batch_id")
         tgts, cand, sparse = self.static_features()
         recs = rc.whom_to_follow(edges, tgts, cand, sparse, self.profiles.knows, ia.pair_counts(edges),
                                  ia.online_persons(edges), k=self.k).join(keep, "window_end", "left_semi")
         recs = cut_lineage(recs)
-        self._write_parts(recs.withColumn("window_key", F.unix_millis("window_end")), "recommendations",
-                          "window_key")
+        self._write_parts(recs.withColumn("batch_id", F.lit(batch_id)), "recommendations", "batch_id")
         self._emit(batch_id, "follow", reports.follow_report(recs))
 
     # results ---------------------------------------------------------------
     def output(self, name: str) -> DataFrame:
+        """An output table; for windowed outputs, each window as last written."""
         df = self.read(name)
         if df is None:
             raise RuntimeError(f"no {name} written yet under {self.work}")
+        if name in ("post_stats", "window_activity", "pair_counts", "recommendations"):
+            latest = df.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
+            df = df.join(latest, ["window_end", "batch_id"], "left_semi")
         return df
 
     def late_event_count(self) -> int:
