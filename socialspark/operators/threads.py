@@ -5,8 +5,10 @@ hundreds of replies deep, so following parents one level per join would take
 hundreds of shuffles.  These operators use pointer doubling instead: every
 round each unresolved comment jumps to its pointer's pointer, so a chain of
 depth ``d`` resolves in about ``log2(d)`` rounds.  Each round is one equi-join
-of the shrinking unresolved set against the state, checkpointed so the plan
-stays short and survives lost executors.
+of the shrinking unresolved set against the state; only the rows a round
+touches are written (checkpointed), so the plan stays short, a lost executor
+recomputes from the last round, and the work per round shrinks with the
+unresolved set.
 """
 
 from __future__ import annotations
@@ -75,32 +77,43 @@ def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None
             F.lit(None).cast("long").alias("post_id"), F.lit(0).alias("depth"),
             F.lit(False).alias("real")))
 
+    # Resolved rows never change again, so each round writes only the rows it
+    # touched: the pending set shrinks and resolved rows accumulate as chunks.
     state = cut_lineage(state)
-    pending_count = state.where(F.col("status").isNull()).count()
+    resolved = [state.where(F.col("status").isNotNull())]
+    pending = state.where(F.col("status").isNull())
+    pending_count = pending.count()
     while pending_count:
-        pending = state.where(F.col("status").isNull())
-        lookup = state.select(
+        known = resolved[0]
+        for chunk in resolved[1:]:
+            known = known.unionByName(chunk)
+        lookup = known.unionByName(pending).select(
             F.col("id").alias("l_id"), F.col("status").alias("l_status"),
             F.col("ptr").alias("l_ptr"), F.col("anchor_id").alias("l_anchor"),
             F.col("post_id").alias("l_post"), F.col("depth").alias("l_depth"))
         found = F.col("l_id").isNotNull()
-        stepped = pending.join(lookup, pending.ptr == lookup.l_id, "left").select(
+        stepped = cut_lineage(pending.join(lookup, pending.ptr == lookup.l_id, "left").select(
             "id",
             F.when(~found, F.lit(MISSING_PARENT)).otherwise(F.col("l_status")).alias("status"),
             F.when(found & F.col("l_status").isNull(), F.col("l_ptr")).alias("ptr"),
             F.when(~found, F.col("ptr")).otherwise(F.col("l_anchor")).alias("anchor_id"),
             F.col("l_post").alias("post_id"),
             (F.col("depth") + F.coalesce(F.col("l_depth"), F.lit(0))).alias("depth"),
-            "real")
-        state = cut_lineage(state.where(F.col("status").isNotNull()).unionByName(stepped))
-        remaining = state.where(F.col("status").isNull()).count()
+            "real"))
+        pending = stepped.where(F.col("status").isNull())
+        remaining = pending.count()
+        resolved.append(stepped.where(F.col("status").isNotNull()))
         # Tree depths are contiguous, so a round that resolves nothing means
         # every chain left is caught in a cycle.
         if remaining == pending_count:
             break
         pending_count = remaining
 
-    return state.where("real").select(
+    final = resolved[0]
+    for chunk in resolved[1:]:
+        final = final.unionByName(chunk)
+    final = final.unionByName(pending)
+    return final.where("real").select(
         F.col("id").alias("comment_id"),
         F.coalesce(F.col("status"), F.lit(CYCLE)).alias("status"),
         "anchor_id", "post_id", F.col("depth").cast("int").alias("depth"))
