@@ -9,7 +9,6 @@ windows once the whole feed is read, and returns one of its outputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from socialspark.operators.post_stats import STATS_COLUMNS
 from socialspark.plans import feed, post_stats, recommendations

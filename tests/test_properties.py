@@ -2,7 +2,6 @@
 randomly generated reply forests."""
 
 import pandas as pd
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
