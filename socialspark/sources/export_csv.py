@@ -109,3 +109,46 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     both = counted(actual, "a").join(counted(expected, "e"), "row", "full")
     if both.where(~F.col("a").eqNullSafe(F.col("e"))).limit(1).count():
         raise AssertionError("export does not read back to its source rows")
+
+
+# Raw export files name their columns in the header; the loader's clean
+# layouts above bind by position instead.  Raw header names per table, in the
+# order they appear, mapped to the column names used here.
+RAW_COLUMNS = {
+    "posts": {"id": "post_id", "personId": "person_id", "creationDate": "creation_date",
+              "locationIP": "location_ip", "content": "content", "tags": "tags", "forumId": "forum_id",
+              "placeId": "place_id"},
+    "comments": {"id": "comment_id", "personId": "person_id", "creationDate": "creation_date",
+                 "locationIP": "location_ip", "content": "content", "reply_to_postId": "reply_to_post_id",
+                 "reply_to_commentId": "reply_to_comment_id", "placeId": "place_id"},
+}
+RAW_LIKE_POSITIONS = ["person_id", "post_id", "creation_date"]
+_ID_COLUMNS = {"post_id", "person_id", "comment_id", "reply_to_post_id", "reply_to_comment_id",
+               "forum_id", "place_id"}
+
+
+def read_raw_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a raw pipe-separated export of ``posts``, ``comments`` or ``likes``.
+
+    Posts and comments bind by header name (only the known columns are kept),
+    likes by position.  Ids go through ``parse_id`` (``"11.0"`` is 11), times
+    through ``parse_time``; text that does not parse becomes null instead of
+    failing the job, so the cleaning step can reject the row.
+    """
+    if table == "likes":
+        raw = read_layout(spark, path, RAW_LIKE_POSITIONS)
+        return raw.select(parse_id("person_id").alias("person_id"), parse_id("post_id").alias("post_id"),
+                          parse_time("creation_date").alias("creation_date"))
+    names = RAW_COLUMNS[table]
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    cols = []
+    for source, target in names.items():
+        if source not in raw.columns:
+            continue
+        col = F.col(f"`{source}`")
+        if target in _ID_COLUMNS:
+            col = parse_id(col)
+        elif target == "creation_date":
+            col = parse_time(col)
+        cols.append(col.alias(target))
+    return raw.select(*cols)

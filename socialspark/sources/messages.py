@@ -117,3 +117,27 @@ def kafka_source_options(bootstrap: str, topics: list[str]) -> dict[str, str]:
 def kafka_sink_options(bootstrap: str, topic: str, checkpoint: str) -> dict[str, str]:
     """Options for ``writeStream.format('kafka')`` publishing ``key``/``value`` rows."""
     return {"kafka.bootstrap.servers": bootstrap, "topic": topic, "checkpointLocation": checkpoint}
+
+
+def read_kafka_feed(spark, bootstrap: str, topics: list[str] | None = None):
+    """The live feed from Kafka as a streaming DataFrame in the feed's shape
+    (``topic, partition, offset, published_at, value``), ready for the feed
+    stream job.  Needs the Spark Kafka connector on the classpath."""
+    opts = kafka_source_options(bootstrap, topics or list(TOPICS.values()))
+    return (spark.readStream.format("kafka").options(**opts).load()
+            .select("topic", "partition", "offset", F.col("timestamp").alias("published_at"),
+                    F.col("value").cast("string").alias("value")))
+
+
+def publish_to_kafka(messages_df: DataFrame, bootstrap: str) -> None:
+    """Publish encoded events (``topic, value``) to their topics in one batch write."""
+    (messages_df.select("topic", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap).save())
+
+
+def stream_results_to_kafka(results, bootstrap: str, checkpoint: str):
+    """Stream result messages (``topic, window_end, value``) to their result
+    topics, keyed by window end, as a streaming query."""
+    return (results.select("topic", F.col("window_end").cast("string").alias("key"), "value")
+            .writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+            .option("checkpointLocation", checkpoint).start())

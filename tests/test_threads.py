@@ -139,3 +139,18 @@ def test_comment_export_round_trip(spark, forest, tmp_path):
     text = "".join(p.read_text() for p in (tmp_path / "comments_export").glob("part-*"))
     assert text.splitlines()[0] == "comment_id|person_id|creation_date|post_id|reply_to_comment_id"
     assert "|-1" in text and ".0|" not in text
+
+
+def test_raw_export_reader_binds_by_name_and_parses_ids(spark, tmp_path):
+    from socialspark.sources import export_csv
+    # A made-up raw comment export: header names, an id written "11.0", a
+    # quoted pipe and a line break inside the content.
+    text = ('id|personId|creationDate|locationIP|content|reply_to_postId|reply_to_commentId|placeId\n'
+            '11|2|2012-02-02T08:05:00Z|1.2.3.4|"a | b\nc"|100||7\n'
+            '12.0|3|2012-02-02T08:10:00.250Z|1.2.3.4|plain||11.0|\n')
+    (tmp_path / "comments.csv").write_text(text)
+    rows = {r.comment_id: r for r in
+            export_csv.read_raw_export(spark, str(tmp_path / "comments.csv"), "comments").collect()}
+    assert rows[11].content == "a | b\nc" and rows[11].reply_to_post_id == 100
+    assert rows[12].reply_to_comment_id == 11 and rows[12].reply_to_post_id is None
+    assert rows[12].creation_date.microsecond == 250000
