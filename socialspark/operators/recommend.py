@@ -190,9 +190,13 @@ def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, spa
         "window_end", "person_id", F.coalesce("x", F.lit(0)).alias("x")))
 
     # Other online people: lowest ids first, 5 + x of them per (window, target).
+    # The literal bound lets Spark keep a partial top-k per task before the
+    # shuffle, so a window with very many online people stays spread out.
+    bound = int(x.agg(F.max("x")).first()[0] or 0) + k
     x_by_window = x.groupBy("window_end").agg(F.max("x").alias("xmax"))
     ranked_online = (online_c.withColumn(
         "r", F.row_number().over(Window.partitionBy("window_end").orderBy("candidate_id")))
+        .where(F.col("r") <= bound)
         .join(x_by_window, "window_end").where(F.col("r") <= F.col("xmax") + k))
     online_pad = ranked_online.join(x, "window_end").where(F.col("r") <= F.col("x") + k).select(
         "window_end", "person_id", "candidate_id")
@@ -201,6 +205,7 @@ def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, spa
     x_by_target = x.groupBy("person_id").agg(F.max("x").alias("xmax"))
     ranked_static = (sparse.withColumn("q", F.row_number().over(
         Window.partitionBy("person_id").orderBy(F.desc("static_score"), "candidate_id")))
+        .where(F.col("q") <= bound)
         .join(x_by_target, "person_id").where(F.col("q") <= F.col("xmax") + k))
     static_pad = ranked_static.join(x, "person_id").where(F.col("q") <= F.col("x") + k).select(
         "window_end", "person_id", "candidate_id")

@@ -6,13 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from socialspark.functions.time import MINUTE_MS, floor_ms
 from socialspark.operators import interactions as ia
 from socialspark.operators import post_stats as ps
 from socialspark.plans import post_stats, recommendations
 from socialspark.plans.cleaned import cleaned_export
 from socialspark.plans.recommendations import Profiles, recommend_from_edges
-from socialspark.session import use_utc, write_owned
+from socialspark.session import cut_lineage, use_utc, write_owned
 from socialspark.sources import messages, tables
 
 
@@ -40,31 +39,36 @@ def write_decoded_feed(spark: SparkSession, root: str, out: str) -> None:
 
 
 def with_watermark_before(events: DataFrame, arrival: str = "published_at",
-                          bucket_ms: int = MINUTE_MS, carried_max=None) -> DataFrame:
+                          carried_max: int | None = None, slices: int | None = None) -> DataFrame:
     """Add ``seen_max``: the greatest event time among events that arrived
     strictly earlier (by arrival time, then topic, then offset).
 
-    A running maximum over one global order would run in a single task.
-    Instead events are grouped into arrival buckets: a small table of
-    per-bucket maxima (one row per bucket of the period) gives the maximum of
-    all earlier buckets, and a window within each bucket adds the earlier
-    events of the same bucket.  ``carried_max`` (epoch milliseconds) is the
-    greatest event time of events that arrived before all of ``events`` (a
-    streaming job's state).
+    A running maximum over one global order would run in a single task, and
+    grouping by arrival minute would put a burst of arrivals in one task.
+    Instead the events are range-partitioned on the full arrival order into
+    ``slices`` balanced slices (boundaries from a sample), the slice numbers
+    are fixed by a checkpoint, a small table of per-slice maxima gives the
+    maximum of all earlier slices, and a window within each slice adds the
+    earlier events of the same slice.  ``carried_max`` (epoch milliseconds)
+    is the greatest event time of events that arrived before all of
+    ``events`` (a streaming job's state).
     """
-    bucketed = events.withColumn("bucket", floor_ms(arrival, bucket_ms))
-    per_bucket = bucketed.groupBy("bucket").agg(F.max("ts").alias("bucket_max"))
-    before = per_bucket.select(
-        "bucket", F.max("bucket_max").over(
-            Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_max"))
-    inside = Window.partitionBy("bucket").orderBy(arrival, "topic", "offset").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return (bucketed.withColumn("inside_max", F.max("ts").over(inside))
-            .join(before, "bucket")
+    spark = events.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [arrival, "topic", "offset"]
+    sliced = cut_lineage(events.repartitionByRange(n, *order).withColumn("slice", F.spark_partition_id()))
+    per_slice = sliced.groupBy("slice").agg(F.max("ts").alias("slice_max"))
+    before = per_slice.select(
+        "slice", F.max("slice_max").over(
+            Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_max"))
+    inside = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # ``before`` has one row per slice, so broadcasting it is bounded.
+    return (sliced.withColumn("inside_max", F.max("ts").over(inside))
+            .join(F.broadcast(before), "slice")
             .withColumn("seen_max", F.greatest(
                 "earlier_max", "inside_max",
                 F.timestamp_millis(F.lit(carried_max).cast("long"))))
-            .drop("bucket", "inside_max", "earlier_max"))
+            .drop("slice", "inside_max", "earlier_max"))
 
 
 def _decoded_with_arrival(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ every field is read from the variant without a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialspark.functions.time import iso_seconds
@@ -64,12 +64,17 @@ def classify(messages: DataFrame) -> DataFrame:
                     .when(~ids_ok | F.col("ts").isNull(), F.lit("bad_field")))
     checked = parsed.withColumn("ts", ts).withColumn("reason", first_reason)
     # Redelivered copies: among valid messages with the same topic and value,
-    # only the lowest offset is kept.  Groups are per value, so they stay small.
-    order = Window.partitionBy("topic", "value").orderBy("offset", "partition")
+    # only the lowest offset is kept.  The first copy per value comes from a
+    # partial aggregate, so a message redelivered very often never gathers
+    # its copies in one task.
     valid = F.col("reason").isNull()
-    numbered = checked.withColumn("copy", F.when(valid, F.row_number().over(order)))
-    return numbered.withColumn(
-        "reason", F.when(valid & (F.col("copy") > 1), F.lit("duplicate")).otherwise(F.col("reason")))
+    first = (checked.where(valid).groupBy("topic", "value")
+             .agg(F.min(F.struct("offset", "partition")).alias("first")))
+    joined = checked.join(first, ["topic", "value"], "left")
+    is_copy = valid & ((F.col("offset") != F.col("first.offset"))
+                       | (F.col("partition") != F.col("first.partition")))
+    return joined.withColumn(
+        "reason", F.when(is_copy, F.lit("duplicate")).otherwise(F.col("reason"))).drop("first")
 
 
 def decoded_events(classified: DataFrame) -> DataFrame:
