@@ -64,15 +64,15 @@ def classify(messages: DataFrame) -> DataFrame:
                     .when(~ids_ok | F.col("ts").isNull(), F.lit("bad_field")))
     checked = parsed.withColumn("ts", ts).withColumn("reason", first_reason)
     # Redelivered copies: among valid messages with the same topic and value,
-    # only the lowest offset is kept.  The first copy per value comes from a
-    # partial aggregate, so a message redelivered very often never gathers
-    # its copies in one task.
-    valid = F.col("reason").isNull()
-    first = (checked.where(valid).groupBy("topic", "value")
+    # only the lowest offset is kept.  Validity depends on topic and value
+    # alone, so the first copy per value is found on the raw rows, before any
+    # parsing, by a partial aggregate: a message redelivered very often never
+    # gathers its copies in one task.
+    first = (messages.groupBy("topic", "value")
              .agg(F.min(F.struct("offset", "partition")).alias("first")))
     joined = checked.join(first, ["topic", "value"], "left")
-    is_copy = valid & ((F.col("offset") != F.col("first.offset"))
-                       | (F.col("partition") != F.col("first.partition")))
+    is_copy = F.col("reason").isNull() & ((F.col("offset") != F.col("first.offset"))
+                                          | (F.col("partition") != F.col("first.partition")))
     return joined.withColumn(
         "reason", F.when(is_copy, F.lit("duplicate")).otherwise(F.col("reason"))).drop("first")
 
