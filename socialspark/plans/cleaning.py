@@ -79,8 +79,17 @@ def run_clean_export(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def comment_export_layout(spark: SparkSession, root: str) -> DataFrame:
-    """Clean comments in the loader's five-column layout (``-1`` for no parent)."""
-    return export_csv.comment_layout(cleaned_export(spark, root).comments)
+    """Write clean comments in the loader's five-column layout (``-1`` for no
+    parent) to a new folder under the checkpoint folder, check that reading it
+    back gives the clean comments exactly, and return the rows as written:
+    ids as integers and the time as its millisecond UTC text."""
+    out = scratch_path(spark, "comment_export")
+    write_comment_export(spark, root, out)
+    written = export_csv.read_layout(spark, out, export_csv.COMMENT_LAYOUT)
+    return written.select(
+        *[export_csv.parse_id(c).alias(c) for c in ("comment_id", "person_id")],
+        "creation_date",
+        *[export_csv.parse_id(c).alias(c) for c in ("post_id", "reply_to_comment_id")])
 
 
 def write_comment_export(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -310,3 +319,73 @@ SELECT c.comment_id,
        CAST(coalesce((SELECT max(d) FROM anc WHERE anc.a = c.comment_id), 0) AS INTEGER) AS height
 FROM clean_comments c
 """
+
+# Unresolved survivors: walk up from each one through surviving comments
+# (set semantics, so a cycle ends the walk) and name the terminal it reaches.
+UNRESOLVED_COMMENTS_SQL = CLEANED_TABLES_SQL + """,
+lost AS (SELECT * FROM survivors WHERE comment_id NOT IN (SELECT comment_id FROM clean_comments)),
+up(start_id, cur) AS (
+    SELECT comment_id, comment_id FROM lost
+    UNION
+    SELECT u.start_id, p.comment_id
+    FROM up u JOIN survivors c ON c.comment_id = u.cur JOIN survivors p ON p.comment_id = c.reply_to_comment_id
+    WHERE c.reply_to_post_id IS NULL
+),
+terminal AS (
+    SELECT u.start_id,
+           bool_or(c.reply_to_post_id IS NULL AND c.reply_to_comment_id IS NULL) AS no_parent,
+           bool_or(c.reply_to_post_id IS NULL AND c.reply_to_comment_id IS NOT NULL
+                   AND c.reply_to_comment_id NOT IN (SELECT comment_id FROM survivors)) AS missing_parent
+    FROM up u JOIN survivors c ON c.comment_id = u.cur GROUP BY u.start_id
+)
+SELECT l.comment_id, l.person_id, l.reply_to_comment_id,
+       CASE WHEN t.no_parent THEN 'no_parent' WHEN t.missing_parent THEN 'missing_parent' ELSE 'cycle' END AS reason
+FROM lost l JOIN terminal t ON t.start_id = l.comment_id
+"""
+
+# Every (blacklisted id, comment below it) pair by walking down the replies,
+# with the shortest number of steps; the id itself counts when present.
+BLACKLIST_THREAD_SIZES_SQL = CLEANED_TABLES_SQL + """,
+down(banned_id, member, d) AS (
+    SELECT b.comment_id, c.comment_id, 1 FROM bl b JOIN dc c ON c.reply_to_comment_id = b.comment_id
+    UNION
+    SELECT w.banned_id, c.comment_id, w.d + 1
+    FROM down w JOIN dc c ON c.reply_to_comment_id = w.member
+    WHERE w.d < (SELECT count(*) FROM dc)
+),
+hits AS (
+    SELECT banned_id, member, min(d) AS d FROM (
+        SELECT * FROM down
+        UNION ALL
+        SELECT comment_id, comment_id, 0 FROM bl WHERE comment_id IN (SELECT comment_id FROM dc)
+    ) GROUP BY banned_id, member
+)
+SELECT b.comment_id, b.comment_id IN (SELECT comment_id FROM dc) AS present,
+       (SELECT count(*) FROM hits h WHERE h.banned_id = b.comment_id) AS removed,
+       CAST((SELECT max(d) FROM hits h WHERE h.banned_id = b.comment_id) AS INTEGER) AS max_depth
+FROM bl b
+"""
+
+# Reply cycles: the ids reachable upward from each comment (set semantics);
+# a comment is on a cycle when it reaches itself, and then the ids it reaches
+# are exactly its cycle.
+REPLY_CYCLES_SQL = """
+WITH RECURSIVE
+dc AS (SELECT DISTINCT ON (comment_id) * FROM comments),
+up(start_id, cur) AS (
+    SELECT comment_id, reply_to_comment_id FROM dc WHERE reply_to_comment_id IS NOT NULL
+    UNION
+    SELECT u.start_id, c.reply_to_comment_id
+    FROM up u JOIN dc c ON c.comment_id = u.cur WHERE c.reply_to_comment_id IS NOT NULL
+)
+SELECT start_id AS comment_id, min(cur) AS cycle_id, CAST(count(DISTINCT cur) AS INTEGER) AS cycle_length
+FROM up
+WHERE start_id IN (SELECT start_id FROM up WHERE cur = start_id)
+GROUP BY start_id
+"""
+
+COMMENT_EXPORT_LAYOUT_SQL = CLEANED_TABLES_SQL + """
+SELECT comment_id, person_id, strftime(ts, '%Y-%m-%dT%H:%M:%S.%gZ') AS creation_date, post_id,
+       coalesce(parent_comment_id, -1) AS reply_to_comment_id
+FROM clean_comments
+"""

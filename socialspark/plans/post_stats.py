@@ -407,3 +407,12 @@ UNION ALL
 SELECT c.comment_id, 'comment', c.parent_comment_id, epoch_ms(c.ts) - epoch_ms(pc.ts)
 FROM clean_comments c JOIN clean_comments pc ON pc.comment_id = c.parent_comment_id
 """
+
+# The report text assembled from the reference statistics with string_agg.
+POST_STATS_REPORT_SQL = "SELECT window_end, 'WindowStart: ' || strftime(window_start, '%Y-%m-%dT%H:%M:%SZ') || " + """
+       ' WindowEnd: ' || strftime(window_end, '%Y-%m-%dT%H:%M:%SZ') || ' #results: ' || count(*) || chr(10) ||
+       string_agg('PostID: ' || post_id || ' | (' || comment_count || ',' || reply_count || ',' ||
+                  unique_users_hourly || ',' || epoch_ms(last_activity) || ',' ||
+                  strftime(last_activity, '%Y-%m-%dT%H:%M:%SZ') || ')' || chr(10), '' ORDER BY post_id) AS message
+FROM (""" + ACTIVE_POST_STATS_SQL + """) GROUP BY window_start, window_end
+"""

@@ -422,3 +422,18 @@ SELECT person_id, window_end,
        list_sort(list_filter(coalesce(prev, []), lambda x: NOT list_contains(cur, x))) AS removed
 FROM paired WHERE prev IS NULL OR prev <> cur
 """
+
+# The report text assembled from the reference ranking with string_agg.
+FOLLOW_REPORT_SQL = """
+WITH blocks AS (
+    SELECT window_start, window_end, person_id,
+           string_agg(person_id || ' <---> ' || candidate_id || ' ( ' || is_online || ' , ' || interactions
+                      || ' , ' || same_location || ' , ' || same_organisation || ' , ' || common_tags
+                      || ' , ' || is_friend || ' | Total: ' || score || ' ) ' || chr(10), '' ORDER BY rank)
+               || chr(10) AS block
+    FROM (""" + WHOM_TO_FOLLOW_SQL + """) GROUP BY window_start, window_end, person_id
+)
+SELECT window_end, chr(10) || 'WindowStart: ' || strftime(window_start, '%Y-%m-%dT%H:%M:%SZ') || ' WindowEnd: '
+       || strftime(window_end, '%Y-%m-%dT%H:%M:%SZ') || chr(10) || string_agg(block, '' ORDER BY person_id) AS message
+FROM blocks GROUP BY window_start, window_end
+"""

@@ -1,4 +1,5 @@
-"""Each job against its DuckDB reference SQL over the sf0.01 tables."""
+"""Each job against its DuckDB reference SQL over the sf0.01 tables and over
+the small odd tables (nulls, repeated rows, repeated keys)."""
 
 import os
 
@@ -22,6 +23,12 @@ CASES = [
     (cleaning.duplicate_likes, cleaning.DUPLICATE_LIKES_SQL),
     (cleaning.id_collisions, cleaning.ID_COLLISIONS_SQL),
     (cleaning.subtree_sizes, cleaning.SUBTREE_SIZES_SQL),
+    (cleaning.unresolved_comments, cleaning.UNRESOLVED_COMMENTS_SQL),
+    (cleaning.blacklist_thread_sizes, cleaning.BLACKLIST_THREAD_SIZES_SQL),
+    (cleaning.reply_cycles, cleaning.REPLY_CYCLES_SQL),
+    (cleaning.comment_export_layout, cleaning.COMMENT_EXPORT_LAYOUT_SQL),
+    (post_stats.post_stats_report, post_stats.POST_STATS_REPORT_SQL),
+    (recommendations.follow_report, recommendations.FOLLOW_REPORT_SQL),
     (post_stats.post_activity, post_stats.POST_ACTIVITY_SQL),
     (post_stats.active_post_stats, post_stats.ACTIVE_POST_STATS_SQL),
     (post_stats.active_post_stats_all_windows, post_stats.ACTIVE_POST_STATS_ALL_WINDOWS_SQL),
@@ -64,19 +71,24 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in os.listdir(sf001):
+    for name in os.listdir(folder):
         if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{sf001}/{name}'")
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{folder}/{name}'")
     return con
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, sf001, duck, job, sql):
-    actual = job(spark, sf001).toPandas()
+def test_job_matches_reference_sql(spark, folder, duck, job, sql):
+    actual = job(spark, folder).toPandas()
     expected = duck.execute(sql).df()
     assert sorted(actual.columns) == sorted(expected.columns)
     assert_frames_match(actual, expected)
