@@ -228,12 +228,15 @@ def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, spa
 
     considered = cut_lineage(explicit.unionByName(online_pad).unionByName(static_pad)
                              .unionByName(zero_pad).distinct())
+    # Only the targets' rows of the pair counts can score; the broadcast
+    # semi-join on the checked target set drops the rest before the shuffle.
+    target_pairs = pairs.join(F.broadcast(tgts.select("person_id")), "person_id", "left_semi")
     scored = (considered
               .join(online.select("window_end", F.col("person_id").alias("candidate_id"),
                                   F.lit(w.online).alias("is_online")),
                     ["window_end", "candidate_id"], "left")
-              .join(pairs.select("window_end", "person_id", F.col("other_id").alias("candidate_id"),
-                                 F.col("n").alias("interactions")),
+              .join(target_pairs.select("window_end", "person_id", F.col("other_id").alias("candidate_id"),
+                                        F.col("n").alias("interactions")),
                     ["window_end", "person_id", "candidate_id"], "left")
               .join(sparse, ["person_id", "candidate_id"], "left"))
     zero = F.lit(0)
