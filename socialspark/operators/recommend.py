@@ -257,3 +257,34 @@ def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, spa
             .select("window_start", "window_end", "person_id", F.col("rank").cast("int"), "candidate_id",
                     "is_online", "interactions", "same_location", "same_organisation", "common_tags",
                     "is_friend", F.col("score").cast("long")))
+
+
+def follow_up(recs: DataFrame, edges: DataFrame, tgts: DataFrame, horizon_hours: int = 24) -> DataFrame:
+    """Whether each recommended pair interacted, in either direction, within
+    ``horizon_hours`` after the recommendation's window end.
+
+    ``recs`` has ``window_end, person_id, rank, candidate_id``; window ends are
+    on the hour.  Only edges touching a target can match, so the edges are cut
+    to those by a broadcast semi-join on the checked target set, counted per
+    pair and hour, and each hourly row is replicated to the ``horizon_hours``
+    window ends whose horizon holds it, which makes the match an equi-join.
+    """
+    both = edges.select(F.col("owner_id").alias("person_id"), F.col("actor_id").alias("candidate_id"), "ts") \
+        .unionByName(edges.where(F.col("owner_id") != F.col("actor_id")).select(
+            F.col("actor_id").alias("person_id"), F.col("owner_id").alias("candidate_id"), "ts"))
+    touching = both.join(F.broadcast(tgts.select("person_id")), "person_id", "left_semi")
+    hour_ms = F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(HOUR_MS))
+    hourly = touching.groupBy(hour_ms.alias("hour_ms"), "person_id", "candidate_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"))
+    back = F.array(*[F.lit(h * HOUR_MS) for h in range(horizon_hours)])
+    spread = (hourly.withColumn("back", F.explode(back))
+              .select(F.timestamp_millis(F.col("hour_ms") - F.col("back")).alias("window_end"),
+                      "person_id", "candidate_id", "n", "first_ts")
+              .groupBy("window_end", "person_id", "candidate_id")
+              .agg(F.sum("n").alias("n"), F.min("first_ts").alias("first_ts")))
+    return recs.select("window_end", "person_id", "rank", "candidate_id").join(
+        spread, ["window_end", "person_id", "candidate_id"], "left").select(
+        "window_end", "person_id", "rank", "candidate_id",
+        F.col("n").isNotNull().alias("followed_up"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("interactions_after"),
+        F.col("first_ts").alias("first_interaction_ts"))

@@ -159,6 +159,42 @@ def thread_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("person_id") == F.col("author_id")).alias("author_replies"))
 
 
+def thread_participation(spark: SparkSession, root: str) -> DataFrame:
+    """Per root post: how many people took part, commented on the post, replied
+    to a comment and replied to a reply, and how many pairs of different
+    people replied to each other there.  Threads where people answer each
+    other are conversations; threads of top-level comments only are broadcasts."""
+    export = cleaned_export(spark, root)
+    depth = cleaning.reply_depths(export.chains).select("comment_id", "depth")
+    comments = export.comments.join(depth, "comment_id")
+    # One row per (post, person) first, then plain counts: both aggregates
+    # combine map-side, so a post holding most comments stays spread out.
+    per_person = comments.groupBy("post_id", "person_id").agg(
+        F.min("depth").alias("lo"), F.max("depth").alias("hi"))
+    people = per_person.groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("participants"),
+        F.count_if(F.col("lo") == 0).alias("commenters"),
+        F.count_if(F.col("hi") >= 1).alias("repliers"),
+        F.count_if(F.col("hi") >= 2).alias("deep_repliers"))
+    parents = export.comments.select(F.col("comment_id").alias("parent_comment_id"),
+                                     F.col("person_id").alias("parent_person_id"))
+    replies = (comments.where(F.col("parent_comment_id").isNotNull())
+               .join(parents, "parent_comment_id")
+               .where(F.col("person_id") != F.col("parent_person_id")))
+    # A pair of people is mutual when each replied to the other in the thread.
+    oriented = replies.select(
+        "post_id", F.least("person_id", "parent_person_id").alias("a"),
+        F.greatest("person_id", "parent_person_id").alias("b"),
+        (F.col("person_id") < F.col("parent_person_id")).alias("a_replies"))
+    mutual = (oriented.groupBy("post_id", "a", "b")
+              .agg(F.count_if("a_replies").alias("a_to_b"), F.count_if(~F.col("a_replies")).alias("b_to_a"))
+              .where((F.col("a_to_b") > 0) & (F.col("b_to_a") > 0))
+              .groupBy("post_id").agg(F.count(F.lit(1)).alias("mutual_pairs")))
+    return people.join(mutual, "post_id", "left").select(
+        "post_id", "participants", "commenters", "repliers", "deep_repliers",
+        F.coalesce("mutual_pairs", F.lit(0)).cast("long").alias("mutual_pairs"))
+
+
 def duplicate_likes(spark: SparkSession, root: str) -> DataFrame:
     """(person, post) pairs liked more than once, as copies or at different times."""
     likes = cleaned_export(spark, root).raw_likes
@@ -389,3 +425,28 @@ SELECT comment_id, person_id, strftime(ts, '%Y-%m-%dT%H:%M:%S.%gZ') AS creation_
        coalesce(parent_comment_id, -1) AS reply_to_comment_id
 FROM clean_comments
 """
+
+THREAD_PARTICIPATION_SQL = CLEANED_TABLES_SQL + """,
+deep AS (SELECT c.*, w.depth FROM clean_comments c JOIN root_walk w USING (comment_id)),
+people AS (
+    SELECT post_id, count(DISTINCT person_id) AS participants,
+           count(DISTINCT person_id) FILTER (WHERE depth = 0) AS commenters,
+           count(DISTINCT person_id) FILTER (WHERE depth >= 1) AS repliers,
+           count(DISTINCT person_id) FILTER (WHERE depth >= 2) AS deep_repliers
+    FROM deep GROUP BY post_id
+),
+answered AS (
+    SELECT DISTINCT r.post_id, r.person_id AS replier, p.person_id AS answered
+    FROM clean_comments r JOIN clean_comments p ON p.comment_id = r.parent_comment_id
+    WHERE r.person_id <> p.person_id
+),
+mutual AS (
+    SELECT x.post_id, count(*) AS mutual_pairs
+    FROM answered x JOIN answered y
+      ON y.post_id = x.post_id AND y.replier = x.answered AND y.answered = x.replier
+    WHERE x.replier < x.answered GROUP BY x.post_id
+)
+SELECT p.post_id, p.participants, p.commenters, p.repliers, p.deep_repliers,
+       coalesce(m.mutual_pairs, 0) AS mutual_pairs
+FROM people p LEFT JOIN mutual m USING (post_id)
+"""

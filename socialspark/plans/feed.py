@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from socialspark.functions.time import HOUR_MS, window_start
 from socialspark.operators import interactions as ia
 from socialspark.operators import post_stats as ps
 from socialspark.plans import post_stats, recommendations
@@ -31,6 +32,15 @@ def message_rejects(spark: SparkSession, root: str) -> DataFrame:
     return messages.rejects(_classified(spark, root))
 
 
+def feed_rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic, arrival hour and reason, how many feed messages were
+    quarantined, to watch producer health.  One partial aggregate; a burst
+    of bad messages in one hour combines map-side."""
+    rejected = _classified(spark, root).where(F.col("reason").isNotNull())
+    return rejected.groupBy("topic", window_start("published_at", HOUR_MS).alias("hour_start"), "reason").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("partition").alias("partitions"))
+
+
 def write_decoded_feed(spark: SparkSession, root: str, out: str) -> None:
     """Write decoded events and the quarantined rejects under ``out``."""
     classified = _classified(spark, root)
@@ -291,3 +301,9 @@ edges AS (
 
 FEED_WHOM_TO_FOLLOW_BACKFILL_SQL = (DECODED_FEED_SQL + FEED_EDGES_SQL + recommendations.WINDOWED_EDGES_SQL
                                     + recommendations.RANKING_SQL)
+
+FEED_REJECTS_BY_REASON_SQL = DECODED_FEED_SQL + """
+SELECT topic, make_timestamp((epoch_ms(published_at) // 3600000) * 3600000 * 1000) AS hour_start, reason,
+       count(*) AS messages, count(DISTINCT partition) AS partitions
+FROM classified WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -133,6 +133,16 @@ def follow_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.follow_report(whom_to_follow(spark, root))
 
 
+def follow_acceptance(spark: SparkSession, root: str) -> DataFrame:
+    """For each recommendation, whether target and candidate interacted (either
+    direction) within a day after the window, how often, and when first, to
+    measure how well the recommendations anticipate real contact."""
+    edges = cut_lineage(_edges(spark, root))
+    prof = Profiles(spark, root)
+    recs = recommend_from_edges(edges, prof)
+    return rc.follow_up(recs, edges, prof.targets)
+
+
 def recommendation_changes(spark: SparkSession, root: str) -> DataFrame:
     """Windows where a target's recommended set differs from its previous window."""
     recs = whom_to_follow(spark, root)
@@ -440,3 +450,16 @@ SELECT window_end, chr(10) || 'WindowStart: ' || strftime(window_start, '%Y-%m-%
        || strftime(window_end, '%Y-%m-%dT%H:%M:%SZ') || chr(10) || string_agg(block, '' ORDER BY person_id) AS message
 FROM blocks GROUP BY window_start, window_end
 """
+
+FOLLOW_ACCEPTANCE_SQL = WHOM_TO_FOLLOW_SQL.replace(
+    "SELECT make_timestamp((e - 3600000) * 1000) AS window_start",
+    ", recs AS (\nSELECT make_timestamp((e - 3600000) * 1000) AS window_start", 1) + """
+)
+SELECT r.window_end, r.person_id, r.rank, r.candidate_id, count(x.ts) > 0 AS followed_up,
+       count(x.ts) AS interactions_after, min(x.ts) AS first_interaction_ts
+FROM recs r LEFT JOIN edges x
+  ON ((x.owner_id = r.person_id AND x.actor_id = r.candidate_id)
+      OR (x.actor_id = r.person_id AND x.owner_id = r.candidate_id))
+ AND x.ts >= r.window_end AND x.ts < r.window_end + INTERVAL 24 HOUR
+GROUP BY r.window_end, r.person_id, r.rank, r.candidate_id
+"""

@@ -29,6 +29,9 @@ CASES = [
     (cleaning.comment_export_layout, cleaning.COMMENT_EXPORT_LAYOUT_SQL),
     (post_stats.post_stats_report, post_stats.POST_STATS_REPORT_SQL),
     (recommendations.follow_report, recommendations.FOLLOW_REPORT_SQL),
+    (recommendations.follow_acceptance, recommendations.FOLLOW_ACCEPTANCE_SQL),
+    (cleaning.thread_participation, cleaning.THREAD_PARTICIPATION_SQL),
+    (feed.feed_rejects_by_reason, feed.FEED_REJECTS_BY_REASON_SQL),
     (post_stats.post_activity, post_stats.POST_ACTIVITY_SQL),
     (post_stats.active_post_stats, post_stats.ACTIVE_POST_STATS_SQL),
     (post_stats.active_post_stats_all_windows, post_stats.ACTIVE_POST_STATS_ALL_WINDOWS_SQL),
