@@ -50,6 +50,9 @@ class Weights:
 
 DEFAULT_WEIGHTS = Weights()
 
+# Largest row count of a side that is broadcast on a proven bound.
+BROADCAST_ROWS = 1_000_000
+
 
 def require_rows_at_most(df: DataFrame, limit: int, what: str) -> DataFrame:
     """Check that a side meant to be broadcast or crossed really is small."""
@@ -224,7 +227,9 @@ def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, spa
     need = (grid.join(online_count, "window_end", "left").join(friend_count, "person_id", "left")
             .where(F.coalesce("n_online", F.lit(0)) - F.coalesce("friends", F.lit(0)) < k)
             .select("window_end", "person_id"))
-    zero_pad = need.crossJoin(F.broadcast(lowest))
+    # ``lowest`` holds ``low_count`` rows at most; it is broadcast only while
+    # that bound is small (a target with a huge friend list raises it).
+    zero_pad = need.crossJoin(F.broadcast(lowest) if low_count <= BROADCAST_ROWS else lowest)
 
     considered = cut_lineage(explicit.unionByName(online_pad).unionByName(static_pad)
                              .unionByName(zero_pad).distinct())

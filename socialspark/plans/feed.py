@@ -12,7 +12,7 @@ from socialspark.operators import post_stats as ps
 from socialspark.plans import post_stats, recommendations
 from socialspark.plans.cleaned import cleaned_export
 from socialspark.plans.recommendations import Profiles, recommend_from_edges
-from socialspark.session import cut_lineage, use_utc, write_owned
+from socialspark.session import cut_lineage, scratch_path, use_utc, write_owned
 from socialspark.sources import messages, tables
 
 
@@ -162,15 +162,23 @@ def feed_whom_to_follow_backfill(spark: SparkSession, root: str) -> DataFrame:
     return recommend_from_edges(edges, Profiles(spark, root))
 
 
-def publish_event_messages(spark: SparkSession, root: str) -> DataFrame:
+def event_messages_of(spark: SparkSession, root: str) -> DataFrame:
     """JSON messages of the clean posts, comments and likes on their three topics."""
     export = cleaned_export(spark, root)
     return messages.encode_events(export.posts, export.comments, export.likes)
 
 
+def publish_event_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the clean tables as JSON messages, one folder per topic, to a new
+    folder under the checkpoint folder, and return the messages as written."""
+    out = scratch_path(spark, "event_messages")
+    write_event_messages(spark, root, out)
+    return spark.read.parquet(out).select("topic", "ts", "value")
+
+
 def write_event_messages(spark: SparkSession, root: str, out: str) -> None:
-    """Write the encoded messages with one folder per topic."""
-    write_owned(publish_event_messages(spark, root), out, fmt="json", partition_by=["topic"])
+    """Write the encoded messages with one folder per topic (``topic=...``)."""
+    write_owned(event_messages_of(spark, root), out, partition_by=["topic"])
 
 
 def feed_interactions(spark: SparkSession, root: str) -> DataFrame:

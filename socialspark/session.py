@@ -88,8 +88,10 @@ def write_owned(df: DataFrame, path: str, fmt: str = "parquet",
     spark = df.sparkSession
     claim_output(spark, path)
     if partition_by:
-        # One file per output partition rather than one per task and partition.
-        df = df.repartition(*partition_by)
+        # Cluster rows by the partition key so each task writes few files, but
+        # let adaptive execution split a key holding a large share of the rows
+        # (a topic, a batch) over many tasks instead of funnelling it into one.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -92,9 +92,9 @@ class FeedStreamJob:
         """Replace only the partitions present in ``df`` (idempotent on replay)."""
         path = self.path(name)
         claim_output(self.spark, path)
-        # Cluster rows by the partition key first: one file per window or batch
-        # instead of one per task and partition.
-        (df.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Cluster rows by the partition key first (few files per batch), with
+        # adaptive execution splitting a large batch over many tasks.
+        (df.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(key).parquet(path))
         mark_output(self.spark, path)
 
