@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from socialspark.functions.time import HOUR_MS, window_start
 from socialspark.operators import interactions as ia
 from socialspark.operators import post_stats as ps
+from socialspark.operators.quantiles import exact_quantiles
 from socialspark.plans import post_stats, recommendations
 from socialspark.plans.cleaned import cleaned_export
 from socialspark.plans.recommendations import Profiles, recommend_from_edges
@@ -104,26 +105,24 @@ def on_time_events(spark: SparkSession, root: str, delay_seconds: int = 60) -> D
     return decode_event_messages(spark, root).join(late, ["topic", "partition", "offset"], "left_anti")
 
 
-def feed_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+def feed_arrival_lag(spark: SparkSession, root: str, bucket_ms: int = 1 << 20) -> DataFrame:
     """Per topic: messages, median, 99th percentile and maximum arrival lag, and
     how many arrive over a minute late.
 
-    Quantiles are exact: a histogram of distinct lag values per topic (its
-    size bounded by the lag range in milliseconds, not by the row count) and
-    a running count over it.
+    Quantiles are exact, found from a histogram of lag values in two steps
+    (coarse buckets of ``bucket_ms``, then the values inside one bucket), so
+    no task sorts a whole topic.
     """
     lag = _decoded_with_arrival(spark, root).select(
         "topic", (F.unix_millis("published_at") - F.unix_millis("ts")).alias("lag_ms"))
-    hist = lag.groupBy("topic", "lag_ms").agg(F.count(F.lit(1)).alias("n"))
-    upto = Window.partitionBy("topic").orderBy("lag_ms").rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.select("topic", "lag_ms", "n", F.sum("n").over(upto).alias("cum"),
-                      F.sum("n").over(Window.partitionBy("topic")).alias("total"))
-    return cum.groupBy("topic").agg(
-        F.first("total").alias("messages"),
-        F.min(F.when(F.col("cum") >= F.col("total") * 0.5, F.col("lag_ms"))).alias("p50_ms"),
-        F.min(F.when(F.col("cum") >= F.col("total") * 0.99, F.col("lag_ms"))).alias("p99_ms"),
-        F.max("lag_ms").alias("max_ms"),
+    hist = cut_lineage(lag.groupBy("topic", "lag_ms").agg(F.count(F.lit(1)).alias("n")))
+    totals = hist.groupBy("topic").agg(
+        F.sum("n").alias("messages"), F.max("lag_ms").alias("max_ms"),
         F.sum(F.when(F.col("lag_ms") > 60_000, F.col("n")).otherwise(0)).cast("long").alias("over_60s"))
+    quantiles = exact_quantiles(hist, ["topic"], "lag_ms", "n", {"p50_ms": 0.5, "p99_ms": 0.99},
+                                width=bucket_ms)
+    return totals.join(quantiles, "topic").select(
+        "topic", F.col("messages").cast("long"), "p50_ms", "p99_ms", "max_ms", "over_60s")
 
 
 def feed_activity(events: DataFrame) -> DataFrame:
