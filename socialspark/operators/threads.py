@@ -87,7 +87,12 @@ def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None
         known = resolved[0]
         for chunk in resolved[1:]:
             known = known.unionByName(chunk)
-        lookup = known.unionByName(pending).select(
+        # Only the rows the pending ones point at are looked up.  Once the
+        # pending set is small (deep chains only) the pointer set is small
+        # too and adaptive execution broadcasts it, so the state is scanned
+        # and filtered instead of shuffled again in every round.
+        pointed = pending.select(F.col("ptr").alias("id")).distinct()
+        lookup = known.unionByName(pending).join(pointed, "id", "left_semi").select(
             F.col("id").alias("l_id"), F.col("status").alias("l_status"),
             F.col("ptr").alias("l_ptr"), F.col("anchor_id").alias("l_anchor"),
             F.col("post_id").alias("l_post"), F.col("depth").alias("l_depth"))
