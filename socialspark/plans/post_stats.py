@@ -408,7 +408,7 @@ SELECT c.comment_id, 'comment', c.parent_comment_id, epoch_ms(c.ts) - epoch_ms(p
 FROM clean_comments c JOIN clean_comments pc ON pc.comment_id = c.parent_comment_id
 """
 
-# The report text assembled from the reference statistics with string_agg.
+# The report text, assembled with string_agg from the statistics SQL above.
 POST_STATS_REPORT_SQL = "SELECT window_end, 'WindowStart: ' || strftime(window_start, '%Y-%m-%dT%H:%M:%SZ') || " + """
        ' WindowEnd: ' || strftime(window_end, '%Y-%m-%dT%H:%M:%SZ') || ' #results: ' || count(*) || chr(10) ||
        string_agg('PostID: ' || post_id || ' | (' || comment_count || ',' || reply_count || ',' ||

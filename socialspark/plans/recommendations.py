@@ -436,7 +436,7 @@ SELECT person_id, window_end,
 FROM paired WHERE prev IS NULL OR prev <> cur
 """
 
-# The report text assembled from the reference ranking with string_agg.
+# The report text, assembled with string_agg from the ranking SQL above.
 FOLLOW_REPORT_SQL = """
 WITH blocks AS (
     SELECT window_start, window_end, person_id,
