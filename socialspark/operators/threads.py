@@ -25,7 +25,8 @@ MISSING_PARENT = "missing_parent"
 CYCLE = "cycle"
 
 
-def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None) -> DataFrame:
+def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None,
+                         filter_above_rows: int = 1_000_000) -> DataFrame:
     """Follow every comment's parents to the first terminal on its chain.
 
     ``comments`` has one row per ``comment_id`` with ``reply_to_post_id`` and
@@ -44,6 +45,10 @@ def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None
     that terminal's id, the root post for ``root`` chains, and the number of
     parent steps to the terminal (the distance to the nearest blacklisted
     ancestor for ``purged``, the reply depth for ``root``).
+
+    A state of more than ``filter_above_rows`` rows is filtered to the
+    pointed-at ids before each lookup once few rows are pending; a smaller
+    state is joined whole (adaptive execution broadcasts it).
     """
     nodes = comments.select("comment_id", "reply_to_post_id", "reply_to_comment_id")
     if blacklist is not None:
@@ -80,6 +85,7 @@ def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None
     # Resolved rows never change again, so each round writes only the rows it
     # touched: the pending set shrinks and resolved rows accumulate as chunks.
     state = cut_lineage(state)
+    state_count = state.count()
     resolved = [state.where(F.col("status").isNotNull())]
     pending = state.where(F.col("status").isNull())
     pending_count = pending.count()
@@ -87,12 +93,15 @@ def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None
         known = resolved[0]
         for chunk in resolved[1:]:
             known = known.unionByName(chunk)
-        # Only the rows the pending ones point at are looked up.  Once the
-        # pending set is small (deep chains only) the pointer set is small
-        # too and adaptive execution broadcasts it, so the state is scanned
-        # and filtered instead of shuffled again in every round.
-        pointed = pending.select(F.col("ptr").alias("id")).distinct()
-        lookup = known.unionByName(pending).join(pointed, "id", "left_semi").select(
+        lookup = known.unionByName(pending)
+        if state_count > filter_above_rows and pending_count * 4 < state_count:
+            # Only the rows the pending ones point at are looked up.  Once
+            # the pending set is small (deep chains only) the pointer set is
+            # small too and adaptive execution broadcasts it, so a large
+            # state is scanned and filtered instead of shuffled again.
+            pointed = pending.select(F.col("ptr").alias("id")).distinct()
+            lookup = lookup.join(pointed, "id", "left_semi")
+        lookup = lookup.select(
             F.col("id").alias("l_id"), F.col("status").alias("l_status"),
             F.col("ptr").alias("l_ptr"), F.col("anchor_id").alias("l_anchor"),
             F.col("post_id").alias("l_post"), F.col("depth").alias("l_depth"))
