@@ -1,5 +1,6 @@
 """The feed stream, stopped and restarted over arrival-ordered files, ends with
-the batch definitions over the on-time events."""
+the batch definitions over the on-time events, on a small sample and on the
+odd tables (bad and redelivered messages, repeated keys)."""
 
 import os
 import tempfile
@@ -15,9 +16,9 @@ from socialspark.streaming.feed_stream import FeedStreamJob
 from tests.conftest import assert_frames_match
 
 
-@pytest.fixture(scope="module")
-def sample(data_dir):
-    return os.path.join(data_dir, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def sample(request, data_dir):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
