@@ -197,3 +197,42 @@ def active_spans(act: DataFrame, size_ms: int = HALF_HOUR_MS, active_ms: int = 1
         "post_id", "first_end", "last_end",
         ((F.unix_millis("last_end") - F.unix_millis("first_end")) / F.lit(size_ms) + 1).cast("long").alias("windows"),
         F.col("activity").cast("long").alias("activity"))
+
+
+def active_set_churn(spans: DataFrame, size_ms: int = HALF_HOUR_MS) -> DataFrame:
+    """Per window end: posts active, posts that became active and posts that
+    stopped being active since the previous end, from ``active_spans``.
+
+    Each span adds one entry at its first end and one expiry one window
+    after its last end; the change counts are aggregated per end (partial
+    aggregates), so the running sum that gives the active count runs over
+    one row per distinct end of the period, not over posts.  Ends between
+    two changes are filled from the last change (bounded by the period).
+    """
+    step = _minutes(size_ms)
+    changes = spans.select(F.col("first_end").alias("window_end"), F.lit(1).alias("entered"),
+                           F.lit(0).alias("expired")).unionByName(
+        spans.select((F.col("last_end") + step).alias("window_end"), F.lit(0).alias("entered"),
+                     F.lit(1).alias("expired")))
+    per_end = changes.groupBy("window_end").agg(
+        F.sum("entered").cast("long").alias("entered"), F.sum("expired").cast("long").alias("expired"))
+    timeline = Window.orderBy("window_end")
+    running = per_end.select(
+        "window_end", "entered", "expired",
+        F.sum(F.col("entered") - F.col("expired")).over(
+            timeline.rowsBetween(Window.unboundedPreceding, 0)).alias("active_posts"),
+        F.lead("window_end").over(timeline).alias("next_change"))
+    # Ends after a change and before the next one keep its active count and
+    # see no entries or expiries; a gap with no active post yields no rows.
+    filled = running.where(F.col("active_posts") > 0).select(
+        F.explode(F.sequence("window_end", F.coalesce(F.col("next_change") - step, F.col("window_end")),
+                             step)).alias("end"),
+        "window_end", "entered", "expired", "active_posts")
+    changed = F.col("end") == F.col("window_end")
+    quiet_rows = filled.select(
+        F.col("end").alias("window_end"), F.col("active_posts").cast("long").alias("active_posts"),
+        F.when(changed, F.col("entered")).otherwise(F.lit(0)).cast("long").alias("entered"),
+        F.when(changed, F.col("expired")).otherwise(F.lit(0)).cast("long").alias("expired"))
+    emptied = running.where(F.col("active_posts") == 0).select(
+        "window_end", F.lit(0).cast("long").alias("active_posts"), "entered", "expired")
+    return quiet_rows.unionByName(emptied)

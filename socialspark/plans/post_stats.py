@@ -106,6 +106,13 @@ def post_active_spans(spark: SparkSession, root: str) -> DataFrame:
     return ps.active_spans(_activity(spark, root))
 
 
+def active_post_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per half-hour end while any post is active (or the last ones expire):
+    how many posts are active, how many became active and how many expired,
+    to watch the size and turnover of the active set the reports list."""
+    return ps.active_set_churn(ps.active_spans(_activity(spark, root)))
+
+
 def post_stats_report(spark: SparkSession, root: str) -> DataFrame:
     """Text message per reported half hour listing its active posts."""
     return reports.post_stats_report(ps.active_post_stats(_activity(spark, root)))
@@ -416,3 +423,16 @@ POST_STATS_REPORT_SQL = "SELECT window_end, 'WindowStart: ' || strftime(window_s
                   strftime(last_activity, '%Y-%m-%dT%H:%M:%SZ') || ')' || chr(10), '' ORDER BY post_id) AS message
 FROM (""" + ACTIVE_POST_STATS_SQL + """) GROUP BY window_start, window_end
 """
+
+ACTIVE_POST_CHURN_SQL = CLEANED_TABLES_SQL + """,
+act AS (SELECT *, epoch_ms(ts) AS t FROM activity),
+active AS (SELECT DISTINCT post_id, (t // 1800000 + 1 + k) * 1800000 AS e FROM act, range(0, 24) r(k)),
+ends AS (SELECT e FROM active UNION SELECT e + 1800000 FROM active)
+SELECT make_timestamp(ends.e * 1000) AS window_end,
+       (SELECT count(*) FROM active a WHERE a.e = ends.e) AS active_posts,
+       (SELECT count(*) FROM active a WHERE a.e = ends.e
+          AND NOT EXISTS (SELECT 1 FROM active b WHERE b.post_id = a.post_id AND b.e = ends.e - 1800000)) AS entered,
+       (SELECT count(*) FROM active a WHERE a.e = ends.e - 1800000
+          AND NOT EXISTS (SELECT 1 FROM active b WHERE b.post_id = a.post_id AND b.e = ends.e)) AS expired
+FROM ends
+"""

@@ -44,6 +44,7 @@ CASES = [
     (post_stats.post_engagement_daily, post_stats.POST_ENGAGEMENT_DAILY_SQL),
     (post_stats.author_engagement, post_stats.AUTHOR_ENGAGEMENT_SQL),
     (post_stats.post_active_spans, post_stats.POST_ACTIVE_SPANS_SQL),
+    (post_stats.active_post_churn, post_stats.ACTIVE_POST_CHURN_SQL),
     (post_stats.post_like_velocity, post_stats.POST_LIKE_VELOCITY_SQL),
     (post_stats.post_first_response, post_stats.POST_FIRST_RESPONSE_SQL),
     (post_stats.person_daily_activity, post_stats.PERSON_DAILY_ACTIVITY_SQL),
