@@ -54,6 +54,47 @@ def read_layout(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     return spark.read.options(**CSV_OPTIONS).schema(_text_schema(columns)).csv(path)
 
 
+def read_layout_stream(spark: SparkSession, path: str, columns: list[str],
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a folder of pipe-separated export files by position: each new
+    file that lands in ``path`` is read once, as text columns ``columns``."""
+    reader = spark.readStream.options(**CSV_OPTIONS).schema(_text_schema(columns))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(path)
+
+
+def typed_posts(raw: DataFrame) -> DataFrame:
+    return raw.select(parse_id("post_id").alias("post_id"), parse_id("person_id").alias("person_id"),
+                      parse_time("creation_date").alias("creation_date"))
+
+
+def typed_comments(raw: DataFrame) -> DataFrame:
+    """``comment_id, person_id, ts, post_id, parent_comment_id`` (``-1`` is no parent)."""
+    parent = parse_id("reply_to_comment_id")
+    return raw.select(
+        parse_id("comment_id").alias("comment_id"), parse_id("person_id").alias("person_id"),
+        parse_time("creation_date").alias("ts"), parse_id("post_id").alias("post_id"),
+        F.nullif(parent, F.lit(ABSENT).cast("long")).alias("parent_comment_id"))
+
+
+def typed_likes(raw: DataFrame) -> DataFrame:
+    return raw.select(parse_id("person_id").alias("person_id"), parse_id("post_id").alias("post_id"),
+                      parse_time("creation_date").alias("ts"))
+
+
+LAYOUTS = {"posts": (POST_LAYOUT, typed_posts), "comments": (COMMENT_LAYOUT, typed_comments),
+           "likes": (LIKE_LAYOUT, typed_likes)}
+
+
+def stream_export(spark: SparkSession, path: str, table: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming twin of the export readers: typed ``posts``, ``comments`` or
+    ``likes`` events from files arriving in ``path``."""
+    columns, typed = LAYOUTS[table]
+    return typed(read_layout_stream(spark, path, columns, max_files_per_trigger))
+
+
 def comment_layout(clean_comments: DataFrame) -> DataFrame:
     """Clean comments in loader order, ``-1`` for an absent parent, time as text."""
     return clean_comments.select(
@@ -67,12 +108,7 @@ def write_comment_export(clean_comments: DataFrame, out: str) -> None:
 
 def read_comment_export(spark: SparkSession, path: str) -> DataFrame:
     """Read the comment export back to ``comment_id, person_id, ts, post_id, parent_comment_id``."""
-    raw = read_layout(spark, path, COMMENT_LAYOUT)
-    parent = parse_id("reply_to_comment_id")
-    return raw.select(
-        parse_id("comment_id").alias("comment_id"), parse_id("person_id").alias("person_id"),
-        parse_time("creation_date").alias("ts"), parse_id("post_id").alias("post_id"),
-        F.nullif(parent, F.lit(ABSENT).cast("long")).alias("parent_comment_id"))
+    return typed_comments(read_layout(spark, path, COMMENT_LAYOUT))
 
 
 def write_post_export(clean_posts: DataFrame, out: str) -> None:
@@ -82,9 +118,7 @@ def write_post_export(clean_posts: DataFrame, out: str) -> None:
 
 
 def read_post_export(spark: SparkSession, path: str) -> DataFrame:
-    raw = read_layout(spark, path, POST_LAYOUT)
-    return raw.select(parse_id("post_id").alias("post_id"), parse_id("person_id").alias("person_id"),
-                      parse_time("creation_date").alias("creation_date"))
+    return typed_posts(read_layout(spark, path, POST_LAYOUT))
 
 
 def write_like_export(valid_likes: DataFrame, out: str) -> None:
@@ -93,9 +127,7 @@ def write_like_export(valid_likes: DataFrame, out: str) -> None:
 
 
 def read_like_export(spark: SparkSession, path: str) -> DataFrame:
-    raw = read_layout(spark, path, LIKE_LAYOUT)
-    return raw.select(parse_id("person_id").alias("person_id"), parse_id("post_id").alias("post_id"),
-                      parse_time("creation_date").alias("ts"))
+    return typed_likes(read_layout(spark, path, LIKE_LAYOUT))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
