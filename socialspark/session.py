@@ -49,10 +49,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so iterative plans stay short
-    and a lost executor recomputes from the checkpoint, not from the start."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in a new folder under the shared
+    checkpoint folder and read it back, so iterative plans stay short and a
+    lost executor recomputes from the table, not from the start.
+
+    One job computes and writes the rows (a reliable ``checkpoint()`` of an
+    unpersisted DataFrame computes them twice), and later reads of the table
+    prune columns and use its statistics.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
