@@ -124,3 +124,12 @@ def test_random_forests_resolve_like_a_walk(spark, filter_above_rows, rows, bann
         assert got[cid][0] == status
         if status in ("purged", "root"):
             assert got[cid][1] == steps
+
+
+def test_post_report_does_not_depend_on_chunking(spark, sf001):
+    from socialspark.functions import reports
+    from socialspark.operators import post_stats as ps
+    stats = ps.active_post_stats(post_stats._activity(spark, sf001))
+    whole = {r.window_end: r.message for r in reports.post_stats_report(stats).collect()}
+    chunked = {r.window_end: r.message for r in reports.post_stats_report(stats, chunk_ids=7).collect()}
+    assert whole == chunked
