@@ -50,17 +50,6 @@ class Weights:
 
 DEFAULT_WEIGHTS = Weights()
 
-# Largest row count of a side that is broadcast on a proven bound.
-BROADCAST_ROWS = 1_000_000
-
-
-def require_rows_at_most(df: DataFrame, limit: int, what: str) -> DataFrame:
-    """Check that a side meant to be broadcast or crossed really is small."""
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what} has {n} rows, more than {limit}")
-    return df
-
 
 def latest_value(dim: DataFrame, value: str) -> DataFrame:
     """One value per person from a dimension that may list several: the highest."""
@@ -81,10 +70,9 @@ def profile(persons: DataFrame, places: DataFrame, orgs: DataFrame, interests: D
                     F.coalesce("friends", empty).alias("friends")))
 
 
-def distinct_targets(targets: DataFrame, persons: DataFrame, limit: int = 100_000) -> DataFrame:
-    """Distinct target ids that are persons; a small, checked set."""
-    found = targets.select("person_id").distinct().join(persons.select("person_id"), "person_id", "left_semi")
-    return require_rows_at_most(found, limit, "targets")
+def distinct_targets(targets: DataFrame, persons: DataFrame) -> DataFrame:
+    """Distinct target ids that are persons."""
+    return targets.select("person_id").distinct().join(persons.select("person_id"), "person_id", "left_semi")
 
 
 def candidate_pool(persons: DataFrame, targets: DataFrame) -> DataFrame:
@@ -135,10 +123,9 @@ def sparse_static_features(tgts: DataFrame, candidates: DataFrame, places: DataF
 def static_pair_features(tgts: DataFrame, candidates: DataFrame, sparse: DataFrame) -> DataFrame:
     """Every (target, candidate) pair with its static features (zeros filled).
 
-    The output is by definition targets x candidates; the targets side is a
-    checked small set and is broadcast, so the candidates are never shuffled.
+    The output is by definition targets x candidates.
     """
-    grid = candidates.select(F.col("person_id").alias("candidate_id")).crossJoin(F.broadcast(tgts.select("person_id")))
+    grid = candidates.select(F.col("person_id").alias("candidate_id")).crossJoin(tgts.select("person_id"))
     zero = F.lit(0)
     return grid.join(sparse, ["person_id", "candidate_id"], "left").select(
         "person_id", "candidate_id",
@@ -161,7 +148,7 @@ def common_interests(tgts: DataFrame, candidates: DataFrame, interests: DataFram
 
 
 def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, sparse: DataFrame,
-                   knows: DataFrame, pairs: DataFrame, online: DataFrame, k: int = 5,
+                   pairs: DataFrame, online: DataFrame, k: int = 5,
                    w: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Top ``k`` candidates per target at every hourly end whose last hour holds
     an interaction.
@@ -175,12 +162,12 @@ def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, spa
     cand_ids = candidates.select(F.col("person_id").alias("candidate_id"))
     windows = edges.select(window_end("ts", HOUR_MS).alias("window_end")).distinct()
     # One block per (window, target) is the output's own frame: hours of the
-    # period times a checked small target set.
-    grid = windows.crossJoin(F.broadcast(tgts.select("person_id")))
+    # period times the targets.
+    grid = windows.crossJoin(tgts.select("person_id"))
 
     online_c = (online.select("window_end", F.col("person_id").alias("candidate_id"))
                 .join(windows, "window_end", "left_semi").join(cand_ids, "candidate_id", "left_semi"))
-    interacting = (pairs.join(F.broadcast(tgts.select("person_id")), "person_id")
+    interacting = (pairs.join(tgts.select("person_id"), "person_id")
                    .withColumnRenamed("other_id", "candidate_id")
                    .join(cand_ids, "candidate_id", "left_semi").join(windows, "window_end", "left_semi")
                    .select("window_end", "person_id", "candidate_id"))
@@ -213,55 +200,61 @@ def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, spa
     static_pad = ranked_static.join(x, "person_id").where(F.col("q") <= F.col("x") + k).select(
         "window_end", "person_id", "candidate_id")
 
-    # Featureless offline people score 0; they fill a block only when fewer
-    # than k candidates score above 0, which bounds the ids needed.
-    # Online non-friends score above 0, so only blocks whose window has fewer
-    # than k + friends online people can need them; the ids needed are among
-    # the lowest 3k + 2 * friends candidates.
-    friend_count = (knows.select("person_id", "friend_id").distinct()
-                    .join(tgts.select("person_id"), "person_id", "left_semi")
-                    .groupBy("person_id").agg(F.count(F.lit(1)).alias("friends")))
-    low_count = friend_count.agg(F.coalesce(F.max("friends"), F.lit(0)) * 2 + 3 * k).first()[0]
-    lowest = cand_ids.orderBy("candidate_id").limit(int(low_count))
-    online_count = online_c.groupBy("window_end").agg(F.count(F.lit(1)).alias("n_online"))
-    need = (grid.join(online_count, "window_end", "left").join(friend_count, "person_id", "left")
-            .where(F.coalesce("n_online", F.lit(0)) - F.coalesce("friends", F.lit(0)) < k)
-            .select("window_end", "person_id"))
-    # ``lowest`` holds ``low_count`` rows at most; it is broadcast only while
-    # that bound is small (a target with a huge friend list raises it).
-    zero_pad = need.crossJoin(F.broadcast(lowest) if low_count <= BROADCAST_ROWS else lowest)
-
-    considered = cut_lineage(explicit.unionByName(online_pad).unionByName(static_pad)
-                             .unionByName(zero_pad).distinct())
-    # Only the targets' rows of the pair counts can score; the broadcast
-    # semi-join on the checked target set drops the rest before the shuffle.
-    target_pairs = pairs.join(F.broadcast(tgts.select("person_id")), "person_id", "left_semi")
-    scored = (considered
-              .join(online.select("window_end", F.col("person_id").alias("candidate_id"),
-                                  F.lit(w.online).alias("is_online")),
-                    ["window_end", "candidate_id"], "left")
-              .join(target_pairs.select("window_end", "person_id", F.col("other_id").alias("candidate_id"),
-                                        F.col("n").alias("interactions")),
-                    ["window_end", "person_id", "candidate_id"], "left")
-              .join(sparse, ["person_id", "candidate_id"], "left"))
+    considered = explicit.unionByName(online_pad).unionByName(static_pad).distinct()
+    # Only the targets' rows of the pair counts can score.
+    target_pairs = pairs.join(tgts.select("person_id"), "person_id", "left_semi")
     zero = F.lit(0)
-    scored = scored.select(
-        (F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start"), "window_end",
-        "person_id", "candidate_id",
-        F.coalesce("is_online", zero).cast("int").alias("is_online"),
-        F.coalesce("interactions", zero).cast("long").alias("interactions"),
-        F.coalesce("same_location", zero).cast("int").alias("same_location"),
-        F.coalesce("same_organisation", zero).cast("int").alias("same_organisation"),
-        F.coalesce("common_tags", zero).cast("int").alias("common_tags"),
-        F.coalesce("is_friend", zero).cast("int").alias("is_friend"),
-        F.coalesce("static_score", zero).cast("long").alias("static_score"))
-    scored = scored.withColumn(
-        "score", F.col("is_online") + F.col("interactions") * w.interaction + F.col("static_score"))
+
+    def scored(blocks: DataFrame) -> DataFrame:
+        joined = (blocks
+                  .join(online.select("window_end", F.col("person_id").alias("candidate_id"),
+                                      F.lit(w.online).alias("is_online")),
+                        ["window_end", "candidate_id"], "left")
+                  .join(target_pairs.select("window_end", "person_id", F.col("other_id").alias("candidate_id"),
+                                            F.col("n").alias("interactions")),
+                        ["window_end", "person_id", "candidate_id"], "left")
+                  .join(sparse, ["person_id", "candidate_id"], "left"))
+        return joined.select(
+            (F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start"), "window_end",
+            "person_id", "candidate_id",
+            F.coalesce("is_online", zero).cast("int").alias("is_online"),
+            F.coalesce("interactions", zero).cast("long").alias("interactions"),
+            F.coalesce("same_location", zero).cast("int").alias("same_location"),
+            F.coalesce("same_organisation", zero).cast("int").alias("same_organisation"),
+            F.coalesce("common_tags", zero).cast("int").alias("common_tags"),
+            F.coalesce("is_friend", zero).cast("int").alias("is_friend"),
+            F.coalesce("static_score", zero).cast("long").alias("static_score")).withColumn(
+            "score", F.col("is_online") + F.col("interactions") * w.interaction + F.col("static_score"))
+
     order = Window.partitionBy("window_end", "person_id").orderBy(F.desc("score"), "candidate_id")
-    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("window_start", "window_end", "person_id", F.col("rank").cast("int"), "candidate_id",
-                    "is_online", "interactions", "same_location", "same_organisation", "common_tags",
-                    "is_friend", F.col("score").cast("long")))
+
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    ranked = cut_lineage(best(scored(considered)))
+    # People without any feature score 0.  They matter only to blocks whose
+    # k-th score is 0 or less.  Of the lowest ids such a block needs k, plus one
+    # for each person who is online or shares a feature and so is no such person.
+    full = ranked.where((F.col("rank") == k) & (F.col("score") > 0)).select("window_end", "person_id")
+    open_blocks = grid.join(full, ["window_end", "person_id"], "left_anti")
+    online_count = online_c.groupBy("window_end").agg(F.count(F.lit(1)).alias("n_online"))
+    static_count = sparse.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_static"))
+    need = cut_lineage(open_blocks.join(online_count, "window_end", "left").join(static_count, "person_id", "left")
+                       .select("window_end", "person_id",
+                               (F.coalesce("n_online", zero) + F.coalesce("n_static", zero) + k).alias("ids")))
+    most = need.agg(F.max("ids")).first()[0]
+    if most is None:
+        result = ranked
+    else:
+        lowest = (cand_ids.orderBy("candidate_id").limit(int(most))
+                  .withColumn("place", F.row_number().over(Window.orderBy("candidate_id"))))
+        padding = (need.join(lowest, F.col("place") <= F.col("ids"))
+                   .select("window_end", "person_id", "candidate_id")
+                   .join(ranked, ["window_end", "person_id", "candidate_id"], "left_anti"))
+        result = best(ranked.drop("rank").unionByName(scored(padding)))
+    return result.select("window_start", "window_end", "person_id", F.col("rank").cast("int"), "candidate_id",
+                         "is_online", "interactions", "same_location", "same_organisation", "common_tags",
+                         "is_friend", F.col("score").cast("long"))
 
 
 def follow_up(recs: DataFrame, edges: DataFrame, tgts: DataFrame, horizon_hours: int = 24) -> DataFrame:
@@ -270,14 +263,14 @@ def follow_up(recs: DataFrame, edges: DataFrame, tgts: DataFrame, horizon_hours:
 
     ``recs`` has ``window_end, person_id, rank, candidate_id``; window ends are
     on the hour.  Only edges touching a target can match, so the edges are cut
-    to those by a broadcast semi-join on the checked target set, counted per
+    to those by a semi-join on the targets, counted per
     pair and hour, and each hourly row is replicated to the ``horizon_hours``
     window ends whose horizon holds it, which makes the match an equi-join.
     """
     both = edges.select(F.col("owner_id").alias("person_id"), F.col("actor_id").alias("candidate_id"), "ts") \
         .unionByName(edges.where(F.col("owner_id") != F.col("actor_id")).select(
             F.col("actor_id").alias("person_id"), F.col("owner_id").alias("candidate_id"), "ts"))
-    touching = both.join(F.broadcast(tgts.select("person_id")), "person_id", "left_semi")
+    touching = both.join(tgts.select("person_id"), "person_id", "left_semi")
     hour_ms = F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(HOUR_MS))
     hourly = touching.groupBy(hour_ms.alias("hour_ms"), "person_id", "candidate_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"))

@@ -48,15 +48,15 @@ def recommend_from_edges(edges: DataFrame, prof: Profiles, k: int = 5) -> DataFr
     features each feed several branches of the plan, so each is written once
     to the checkpoint folder instead of being recomputed per branch.  Only
     the targets' rows of the pair counts are ever read, so only those are
-    kept (a broadcast semi-join on the checked target set).
+    kept (a semi-join on the targets).
     """
     tgts = cut_lineage(prof.targets)
     cand = cut_lineage(prof.candidates)
     sparse = cut_lineage(rc.sparse_static_features(tgts, cand, prof.places, prof.orgs,
                                                    prof.interests, prof.knows))
     edges = cut_lineage(edges)
-    target_pairs = ia.pair_counts(edges).join(F.broadcast(tgts.select("person_id")), "person_id", "left_semi")
-    return rc.whom_to_follow(edges, tgts, cand, sparse, prof.knows,
+    target_pairs = ia.pair_counts(edges).join(tgts.select("person_id"), "person_id", "left_semi")
+    return rc.whom_to_follow(edges, tgts, cand, sparse,
                              cut_lineage(target_pairs), cut_lineage(ia.online_persons(edges)), k=k)
 
 
