@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 OUTPUT_MARKER = "_SOCIALSPARK_OUTPUT"
 
@@ -74,27 +76,49 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def claim_output(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite a folder that these jobs did not write.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
 
-    Jobs overwrite their own outputs on rerun (idempotent), but a folder
-    without the marker left by an earlier run is someone else's data.
+
+def _marker(spark: SparkSession, path: str):
+    """The marker of an output folder lies beside it, so replacing the folder leaves it alone."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    fs, hpath, jvm = _fs(spark, f"{parent}/_{name}{OUTPUT_MARKER}")
+    return fs, hpath, jvm
+
+
+def claim_output(spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+    """Mark ``path`` as an output of these jobs before anything is written to it.
+
+    Jobs overwrite their own outputs on rerun, also after an interrupted write.
+    A folder that exists without a marker is someone else's data and is refused.
+    The marker holds the table's schema, so an output without rows can be read.
     """
-    fs, hpath, jvm = _fs(spark, path)
-    if fs.exists(hpath) and not fs.exists(jvm.org.apache.hadoop.fs.Path(path, OUTPUT_MARKER)):
+    fs, marker, jvm = _marker(spark, path)
+    if not fs.exists(marker) and fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
         raise RuntimeError(f"{path} exists and was not written by socialspark; refusing to overwrite")
+    out = fs.create(marker, True)
+    out.write(bytearray(schema.json() if schema else "", "utf-8"))
+    out.close()
 
 
-def mark_output(spark: SparkSession, path: str) -> None:
-    fs, _, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, OUTPUT_MARKER), True).close()
+def output_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema in the marker of an output table, if there is one."""
+    fs, marker, jvm = _marker(spark, path)
+    if not fs.exists(marker):
+        return None
+    source = fs.open(marker)
+    text = jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    source.close()
+    return StructType.fromJson(json.loads(text)) if text else None
 
 
 def write_owned(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None, **options) -> None:
-    """Overwrite ``path`` with ``df`` if the folder is absent or ours, then mark it."""
+    """Overwrite ``path`` with ``df`` if the folder is absent or ours."""
     spark = df.sparkSession
-    claim_output(spark, path)
+    claim_output(spark, path, df.schema)
     if partition_by:
         # Cluster rows by the partition key so each task writes few files, but
         # let adaptive execution split a key holding a large share of the rows
@@ -104,4 +128,3 @@ def write_owned(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    mark_output(spark, path)

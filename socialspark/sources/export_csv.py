@@ -29,6 +29,9 @@ COMMENT_LAYOUT = ["comment_id", "person_id", "creation_date", "post_id", "reply_
 LIKE_LAYOUT = ["person_id", "post_id", "creation_date"]
 
 
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:\d{2})?)$"
+
+
 def parse_id(col: F.Column | str) -> F.Column:
     """Text id to long: ``"123"`` or ``"123.0"``; anything else gives null."""
     col = F.col(col) if isinstance(col, str) else col
@@ -38,11 +41,9 @@ def parse_id(col: F.Column | str) -> F.Column:
 
 
 def parse_time(col: F.Column | str) -> F.Column:
-    """ISO-8601 UTC text (with or without fraction) to timestamp; bad text gives null."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(
-        F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")),
-        F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+    """ISO-8601 text with a zone, to the second or finer, to timestamp; bad text gives null."""
+    col = F.trim(F.col(col) if isinstance(col, str) else col)
+    return F.when(col.rlike(ISO_TIME), col.try_cast("timestamp"))
 
 
 def _text_schema(columns: list[str]) -> T.StructType:

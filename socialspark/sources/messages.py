@@ -22,6 +22,8 @@ from socialspark.sources.export_csv import parse_id, parse_time
 # Topic of each event kind on the broker.
 TOPICS = {"p": "post_events", "c": "comment_events", "l": "like_events"}
 TOP_LEVEL = -1
+# Event times from year 1 to 9999; other numbers (nanoseconds, say) are no usable time.
+MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _topic_kind(topic: F.Column) -> F.Column:
@@ -53,7 +55,9 @@ def classify(messages: DataFrame) -> DataFrame:
         parse_id(_field(F.col("v"), "replyToCommentId")).alias("reply_to"),
         _field(F.col("v"), "timestamp").alias("ts_text"),
         _field(F.col("v"), "creationDate").alias("date_text"))
-    ts = F.when(F.col("ts_text").isNotNull(), F.timestamp_millis(parse_id("ts_text"))).otherwise(
+    millis = parse_id("ts_text")
+    usable = F.when(millis.between(*MILLIS_RANGE), F.timestamp_millis(millis))
+    ts = F.when(F.col("ts_text").isNotNull(), usable).otherwise(
         parse_time("date_text"))
     kind_ok = F.col("event_type").isin("p", "c", "l") & (F.col("event_type") == _topic_kind(F.col("topic")))
     ids_ok = (F.col("person_id").isNotNull() & F.col("post_id").isNotNull()

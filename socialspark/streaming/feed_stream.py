@@ -40,7 +40,7 @@ from socialspark.operators import post_stats as ps
 from socialspark.operators import recommend as rc
 from socialspark.plans import feed as feed_jobs
 from socialspark.plans.recommendations import Profiles
-from socialspark.session import claim_output, cut_lineage, mark_output, use_utc
+from socialspark.session import claim_output, cut_lineage, output_schema, path_exists, use_utc
 from socialspark.sources import messages
 
 FEED_SCHEMA = "topic string, partition int, offset long, published_at timestamp, value string"
@@ -80,23 +80,23 @@ class FeedStreamJob:
     def path(self, name: str) -> str:
         return f"{self.work}/{name}"
 
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
     def read(self, name: str) -> DataFrame | None:
-        return self.spark.read.parquet(self.path(name)) if self._exists(name) else None
+        """A table of the job, also one without rows; ``None`` before its first write."""
+        schema = output_schema(self.spark, self.path(name))
+        if schema is None:
+            return None
+        if not path_exists(self.spark, self.path(name)):  # the first write was interrupted
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _write_parts(self, df: DataFrame, name: str, key: str) -> None:
         """Replace only the partitions present in ``df`` (idempotent on replay)."""
         path = self.path(name)
-        claim_output(self.spark, path)
+        claim_output(self.spark, path, df.schema)
         # Cluster rows by the partition key first (few files per batch), with
         # adaptive execution splitting a large batch over many tasks.
         (df.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(key).parquet(path))
-        mark_output(self.spark, path)
 
     def static_features(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Targets, candidates and sparse static features, computed once per job."""
@@ -185,7 +185,7 @@ class FeedStreamJob:
     def close_windows(self, batch_id: int, wm_prev: int | None, wm_now: int | None) -> None:
         """Write every window whose end lies in ``(wm_prev, wm_now]`` (``None``
         meaning minus or plus infinity)."""
-        if self._exists("events"):
+        if self.read("events") is not None:
             self._edges(batch_id)
             events = self._events(batch_id)
             self._post_windows(batch_id, events, wm_prev, wm_now)
@@ -296,7 +296,7 @@ class FeedStreamJob:
         pairs = ia.pair_counts(edges).join(keep, "window_end", "left_semi")
         self._write_parts(pairs.withColumn("batch_id", F.lit(batch_id)), "pair_counts", "batch_id")
         tgts, cand, sparse = self.static_features()
-        recs = rc.whom_to_follow(edges, tgts, cand, sparse, self.profiles.knows, ia.pair_counts(edges),
+        recs = rc.whom_to_follow(edges, tgts, cand, sparse, ia.pair_counts(edges),
                                  ia.online_persons(edges), k=self.k).join(keep, "window_end", "left_semi")
         recs = cut_lineage(recs)
         self._write_parts(recs.withColumn("batch_id", F.lit(batch_id)), "recommendations", "batch_id")
