@@ -11,10 +11,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 from pyspark.sql import types as T
 
 BATCH_BYTES = 16 << 20
 FILTER_BITS = 27
+SAMPLE_PARTS = 256
 SPACE = b" \t\n\x0b\x0c\r"
 
 _SLICE_BITS = 16
@@ -72,6 +74,19 @@ def crc_fold(column: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(folds))
 
 
+def sample_rows(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """At most ``size`` rows of each group, those whose ``doc_id`` hashes lowest.
+
+    A large group is first cut down in many parts, so no task sorts all of it.
+    """
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    part = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(SAMPLE_PARTS))
+    for keys in ([F.col(group), part], [F.col(group)]):
+        rows = (rows.withColumn("place", F.row_number().over(W.partitionBy(*keys).orderBy(*order)))
+                .where(F.col("place") <= size))
+    return rows
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits (a one-to-one mapping)."""
     x = x ^ (x >> np.uint64(33))

@@ -12,9 +12,8 @@ import functools
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
-from socialspark.llm.common import add_columns, text_rows
+from socialspark.llm.common import add_columns, sample_rows, text_rows
 
 SAMPLE_TEXTS = 400
 DICTIONARY_BYTES = 60_000
@@ -41,10 +40,7 @@ def fit_dictionaries(labelled: DataFrame, texts: int = SAMPLE_TEXTS,
     left out; without any labelled row there is no dictionary.
     """
     labelled = text_rows(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), "lang")
-    order = F.xxhash64("doc_id")
-    chosen = (labelled.select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(W.partitionBy("lang").orderBy(order, "doc_id")))
-              .where(F.col("place") <= texts).select("doc_id", "place"))
+    chosen = sample_rows(labelled.select("doc_id", "lang"), "lang", texts).select("doc_id", "place")
     rows = labelled.join(F.broadcast(chosen), "doc_id").select("lang", "place", "text")
     # A language's texts share its bytes evenly, so one long text cannot fill the dictionary.
     share = F.expr(f"substring(text, 1, {size})")
