@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from socialspark.operators import threads
 from socialspark.operators.threads import PURGED, ROOT
+from socialspark.session import cut_lineage
 
 COMMENT_COLUMNS = ["comment_id", "person_id", "creation_date", "location_ip", "browser_used",
                    "content", "length", "reply_to_post_id", "reply_to_comment_id", "place_id"]
@@ -143,48 +144,36 @@ def blacklist_thread_sizes(comments_distinct: DataFrame, blacklist: DataFrame,
                            chains: DataFrame) -> DataFrame:
     """Per distinct blacklisted id: presence, comments its purge removes, deepest step.
 
-    A comment below two blacklisted ids counts for both, so this needs every
-    blacklisted ancestor, not only the nearest.  Only purged comments can lie
-    below a blacklisted id, so the ancestor closure is restricted to them.
+    A comment below two blacklisted ids counts for both.  Only purged comments
+    can lie below a blacklisted id, so the totals are taken over them alone.
     """
     banned = blacklist.select("comment_id").distinct()
     purged = chains.where(F.col("status") == PURGED).select("comment_id")
-    purged_edges = (comments_distinct.join(purged, "comment_id", "left_semi")
-                    .where(F.col("reply_to_comment_id").isNotNull())
-                    .select(F.col("comment_id").alias("id"),
-                            F.col("reply_to_comment_id").alias("parent")))
-    pairs = threads.ancestor_pairs(purged_edges)
-    below = pairs.join(banned.withColumnRenamed("comment_id", "anc"), "anc", "left_semi").select(
-        F.col("anc").alias("banned_id"), F.col("id").alias("member"), "dist")
+    purged_edges = cut_lineage(comments_distinct.join(purged, "comment_id", "left_semi")
+                               .where(F.col("reply_to_comment_id").isNotNull())
+                               .select(F.col("comment_id").alias("id"),
+                                       F.col("reply_to_comment_id").alias("parent")))
+    totals = threads.thread_totals(purged_edges).withColumnRenamed("id", "comment_id")
     present = banned.join(comments_distinct.select("comment_id"), "comment_id", "left_semi")
-    itself = present.select(F.col("comment_id").alias("banned_id"),
-                            F.col("comment_id").alias("member"), F.lit(0).alias("dist"))
-    removed = (below.unionByName(itself)
-               .groupBy("banned_id", "member").agg(F.min("dist").alias("dist"))
-               .groupBy("banned_id").agg(F.count(F.lit(1)).alias("removed"),
-                                         F.max("dist").alias("max_depth")))
+    itself = F.coalesce("present", F.lit(False))
     return (banned
             .join(present.withColumn("present", F.lit(True)), "comment_id", "left")
-            .join(removed.withColumnRenamed("banned_id", "comment_id"), "comment_id", "left")
-            .select("comment_id", F.coalesce("present", F.lit(False)).alias("present"),
-                    F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),
-                    F.col("max_depth").cast("int").alias("max_depth")))
+            .join(totals, "comment_id", "left")
+            .select("comment_id", itself.alias("present"),
+                    (F.coalesce("below", F.lit(0)) + itself.cast("long")).alias("removed"),
+                    F.coalesce("height", F.when(itself, F.lit(0))).cast("int").alias("max_depth")))
 
 
 def subtree_sizes(clean: DataFrame) -> DataFrame:
     """Direct replies, all descendants and subtree height of every clean comment."""
     edges = (clean.where(F.col("parent_comment_id").isNotNull())
              .select(F.col("comment_id").alias("id"), F.col("parent_comment_id").alias("parent")))
-    pairs = threads.ancestor_pairs(edges)
-    per_ancestor = pairs.groupBy("anc").agg(
-        F.count_if(F.col("dist") == 1).alias("direct_replies"),
-        F.count(F.lit(1)).alias("descendants"),
-        F.max("dist").alias("height"))
-    return (clean.select("comment_id")
-            .join(per_ancestor.withColumnRenamed("anc", "comment_id"), "comment_id", "left")
+    direct = edges.groupBy(F.col("parent").alias("comment_id")).agg(F.count(F.lit(1)).alias("direct_replies"))
+    totals = threads.subtree_totals(edges).withColumnRenamed("id", "comment_id")
+    return (clean.select("comment_id").join(direct, "comment_id", "left").join(totals, "comment_id", "left")
             .select("comment_id",
                     F.coalesce("direct_replies", F.lit(0)).cast("long").alias("direct_replies"),
-                    F.coalesce("descendants", F.lit(0)).cast("long").alias("descendants"),
+                    F.coalesce("below", F.lit(0)).cast("long").alias("descendants"),
                     F.coalesce("height", F.lit(0)).cast("int").alias("height")))
 
 

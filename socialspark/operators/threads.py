@@ -1,4 +1,4 @@
-"""Reply-forest operators: chain resolution, reply cycles and ancestor closure.
+"""Reply-forest operators: chain resolution, reply cycles and subtree totals.
 
 Comments form a forest through ``reply_to_comment_id``.  Threads can be
 hundreds of replies deep, so following parents one level per join would take
@@ -13,7 +13,7 @@ unresolved set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialspark.session import cut_lineage
@@ -25,8 +25,7 @@ MISSING_PARENT = "missing_parent"
 CYCLE = "cycle"
 
 
-def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None,
-                         filter_above_rows: int = 1_000_000) -> DataFrame:
+def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None) -> DataFrame:
     """Follow every comment's parents to the first terminal on its chain.
 
     ``comments`` has one row per ``comment_id`` with ``reply_to_post_id`` and
@@ -45,10 +44,6 @@ def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None
     that terminal's id, the root post for ``root`` chains, and the number of
     parent steps to the terminal (the distance to the nearest blacklisted
     ancestor for ``purged``, the reply depth for ``root``).
-
-    A state of more than ``filter_above_rows`` rows is filtered to the
-    pointed-at ids before each lookup once few rows are pending; a smaller
-    state is joined whole (adaptive execution broadcasts it).
     """
     nodes = comments.select("comment_id", "reply_to_post_id", "reply_to_comment_id")
     if blacklist is not None:
@@ -85,7 +80,6 @@ def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None
     # Resolved rows never change again, so each round writes only the rows it
     # touched: the pending set shrinks and resolved rows accumulate as chunks.
     state = cut_lineage(state)
-    state_count = state.count()
     resolved = [state.where(F.col("status").isNotNull())]
     pending = state.where(F.col("status").isNull())
     pending_count = pending.count()
@@ -93,15 +87,11 @@ def resolve_reply_chains(comments: DataFrame, blacklist: DataFrame | None = None
         known = resolved[0]
         for chunk in resolved[1:]:
             known = known.unionByName(chunk)
-        lookup = known.unionByName(pending)
-        if state_count > filter_above_rows and pending_count * 4 < state_count:
-            # Only the rows the pending ones point at are looked up.  Once
-            # the pending set is small (deep chains only) the pointer set is
-            # small too and adaptive execution broadcasts it, so a large
-            # state is scanned and filtered instead of shuffled again.
-            pointed = pending.select(F.col("ptr").alias("id")).distinct()
-            lookup = lookup.join(pointed, "id", "left_semi")
-        lookup = lookup.select(
+        # Only the rows the pending ones point at are looked up.  Once few are
+        # pending (deep chains only), adaptive execution broadcasts their
+        # pointers and scans the state instead of shuffling it again.
+        pointed = pending.select(F.col("ptr").alias("id")).distinct()
+        lookup = known.unionByName(pending).join(pointed, "id", "left_semi").select(
             F.col("id").alias("l_id"), F.col("status").alias("l_status"),
             F.col("ptr").alias("l_ptr"), F.col("anchor_id").alias("l_anchor"),
             F.col("post_id").alias("l_post"), F.col("depth").alias("l_depth"))
@@ -174,28 +164,63 @@ def cycle_members(edges: DataFrame) -> DataFrame:
         F.col("cycle_length").cast("int"))
 
 
-def ancestor_pairs(edges: DataFrame) -> DataFrame:
-    """All (node, ancestor, distance) pairs of a parent-pointer forest.
+def subtree_totals(edges: DataFrame) -> DataFrame:
+    """How many nodes lie below each node of a forest, and how deep.
+
+    ``edges`` is ``(id, parent)``, one row per ``id``, without cycles; a parent
+    need not be an ``id`` itself.  Returns ``id, below, height`` for every node
+    with a child.
 
-    ``edges`` is ``(id, parent)`` with a non-null parent; a parent need not be
-    an ``id`` itself.  The result has one row per node and each of its
-    ancestors with the shortest distance, built by doubling path lengths, so
-    its size is the sum of the nodes' depths.  Cycles terminate because pairs
-    are deduplicated and the loop stops when no pair is new.
+    In round j a node knows its subtree down to less than 2^j steps and offers
+    it to the ancestor 2^j steps up.  Each round holds at most one row per
+    node, so a single long chain costs no more than a flat thread.
     """
-    base = edges.select("id", F.col("parent").alias("anc"), F.lit(1).alias("dist"))
-    pairs = cut_lineage(base)
-    count = pairs.count()
-    while True:
-        longer = pairs.alias("a").join(pairs.alias("b"), F.col("a.anc") == F.col("b.id")).select(
-            F.col("a.id").alias("id"), F.col("b.anc").alias("anc"),
-            (F.col("a.dist") + F.col("b.dist")).alias("dist"))
-        merged = (pairs.unionByName(longer)
-                  .groupBy("id", "anc").agg(F.min("dist").alias("dist")))
-        merged = cut_lineage(merged)
-        new_count = merged.count()
-        pairs = merged
-        if new_count == count:
-            break
-        count = new_count
-    return pairs
+    state = cut_lineage(edges.select("id", F.col("parent").alias("ptr"), F.lit(1).cast("long").alias("size"),
+                                     F.lit(0).alias("height")))
+    offers = []
+    while not offers or not state.isEmpty():
+        offer = cut_lineage(state.groupBy(F.col("ptr").alias("id")).agg(
+            F.sum("size").alias("below"), (F.max("height") + (1 << len(offers))).alias("far")))
+        offers.append(offer)
+        # Nodes without an ancestor at the next distance have nothing more to offer.
+        further = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("next"))
+        state = cut_lineage(state.join(further, "ptr").join(offer, "id", "left").select(
+            "id", F.col("next").alias("ptr"), (F.col("size") + F.coalesce("below", F.lit(0))).alias("size"),
+            F.greatest("height", "far").alias("height")))
+    every = offers[0]
+    for offer in offers[1:]:
+        every = every.unionByName(offer)
+    return every.groupBy("id").agg(F.sum("below").alias("below"), F.max("far").alias("height"))
+
+
+def thread_totals(edges: DataFrame) -> DataFrame:
+    """As ``subtree_totals`` for edges that may run in cycles.
+
+    Everything that leads to a cycle lies below each of its nodes, the other
+    nodes of the cycle included; a node does not lie below itself.
+    """
+    chains = resolve_reply_chains(edges.select(
+        F.col("id").alias("comment_id"), F.lit(None).cast("long").alias("reply_to_post_id"),
+        F.col("parent").alias("reply_to_comment_id")))
+    looping = cut_lineage(edges.join(chains.where(F.col("status") == CYCLE).select(F.col("comment_id").alias("id")),
+                                     "id", "left_semi"))
+    if looping.isEmpty():
+        return subtree_totals(edges)
+    ring = cut_lineage(cycle_members(looping).withColumnRenamed("comment_id", "id"))
+    hanging = cut_lineage(subtree_totals(edges.join(ring, "id", "left_anti")))
+    # A node's place is its number of steps to the smallest id of its cycle.
+    places = resolve_reply_chains(looping.join(ring, "id").select(
+        F.col("id").alias("comment_id"), F.when(F.col("id") == F.col("cycle_id"), F.lit(0).cast("long"))
+        .alias("reply_to_post_id"), F.col("parent").alias("reply_to_comment_id"))).select(
+        F.col("comment_id").alias("id"), F.col("depth").alias("place"))
+    sizes = ring.join(places, "id").join(hanging, "id", "left").select(
+        "id", "cycle_id", "cycle_length", "place", (F.coalesce("below", F.lit(0)) + 1).alias("size"),
+        (F.coalesce("height", F.lit(0)) + F.col("place")).alias("reach"))
+    totals = sizes.groupBy("cycle_id").agg(F.sum("size").alias("total"))
+    cycle = Window.partitionBy("cycle_id")
+    behind = F.max("reach").over(cycle.orderBy(F.desc("place")))
+    ahead = F.max("reach").over(cycle.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
+    on_ring = sizes.join(totals, "cycle_id").select(
+        "id", (F.col("total") - 1).alias("below"),
+        (F.greatest(behind, ahead + F.col("cycle_length")) - F.col("place")).alias("height"))
+    return hanging.join(ring, "id", "left_anti").unionByName(on_ring)

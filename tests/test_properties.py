@@ -106,10 +106,9 @@ forests = st.lists(
     min_size=1, max_size=40, unique_by=lambda r: r[0])
 
 
-@pytest.mark.parametrize("filter_above_rows", [0, 1_000_000], ids=["filtered_lookup", "whole_lookup"])
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=forests, banned=st.sets(st.integers(1, 45), max_size=4))
-def test_random_forests_resolve_like_a_walk(spark, filter_above_rows, rows, banned):
+def test_random_forests_resolve_like_a_walk(spark, rows, banned):
     # Random parent pointers, made up for the test: roots, chains, cycles,
     # dangling parents and blacklisted ids present or absent.
     table = [(cid, 1, None, 900 if top else None, None if top else parent) for cid, parent, top in rows]
@@ -118,7 +117,7 @@ def test_random_forests_resolve_like_a_walk(spark, filter_above_rows, rows, bann
         "comment_id long, reply_to_post_id long, reply_to_comment_id long")
     blacklist = spark.createDataFrame([(b,) for b in banned] or [(10**9,)], "comment_id long")
     got = {r.comment_id: (r.status, r.depth) for r in threads.resolve_reply_chains(
-        comments, blacklist, filter_above_rows=filter_above_rows).collect()}
+        comments, blacklist).collect()}
     expected = walk(table, set(banned))
     for cid, (status, steps) in expected.items():
         assert got[cid][0] == status
