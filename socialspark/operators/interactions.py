@@ -67,6 +67,16 @@ def pair_counts(edges: DataFrame, span_hours: int = 4) -> DataFrame:
             .groupBy("window_end", "person_id", "other_id").agg(F.sum("n").alias("n")))
 
 
+def approx_pairs(edges: DataFrame, span_hours: int = 4) -> DataFrame:
+    """Estimated unordered pairs of different people over the trailing ``span_hours``
+    at every hourly end: one sketch per hour, merged over the span."""
+    pair = F.when(F.col("owner_id") != F.col("actor_id"),
+                  F.xxhash64(F.least("owner_id", "actor_id"), F.greatest("owner_id", "actor_id")))
+    hourly = edges.groupBy(window_end("ts", HOUR_MS).alias("hour_end")).agg(F.hll_sketch_agg(pair, 14).alias("pairs"))
+    return _spread(hourly, "hour_end", span_hours).groupBy("window_end").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("approx_pairs"))
+
+
 def online_persons(edges: DataFrame, span_hours: int = 4) -> DataFrame:
     """People on either side of an interaction in the trailing ``span_hours``,
     with the number of interactions they took part in."""

@@ -119,10 +119,11 @@ def post_stats_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_unique_users_per_post(spark: SparkSession, root: str) -> DataFrame:
-    """Lifetime distinct users per post from a HyperLogLog++ sketch (1 % relative
-    standard deviation), with the exact activity count beside it."""
+    """Lifetime distinct users per post from a HyperLogLog sketch (below 1 % relative
+    standard deviation), with the exact activity count beside it.  The sketch of
+    a post with few users stays as small as the list of them."""
     return _activity(spark, root).groupBy("post_id").agg(
-        F.approx_count_distinct("person_id", rsd=0.01).alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("person_id", 14)).alias("approx_users"),
         F.count(F.lit(1)).alias("exact_activity"))
 
 

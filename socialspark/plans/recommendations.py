@@ -191,14 +191,7 @@ def friendship_reciprocity(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_pairs_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Sketched number of distinct unordered pairs of different people per four-hour span."""
-    counts = ia.pair_counts(_edges(spark, root))
-    return (counts.where(F.col("person_id") < F.col("other_id"))
-            .groupBy("window_end").agg(
-                F.approx_count_distinct(F.struct("person_id", "other_id"), rsd=0.01).alias("approx_pairs"))
-            .unionByName(counts.select("window_end").distinct()
-                         .join(counts.where(F.col("person_id") < F.col("other_id")).select("window_end"),
-                               "window_end", "left_anti")
-                         .select("window_end", F.lit(0).cast("long").alias("approx_pairs"))))
+    return ia.approx_pairs(_edges(spark, root))
 
 
 def top_interacting_pairs(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
