@@ -1,7 +1,7 @@
 """The cleaned view of one raw export, shared by every job that reads it.
 
 Cleaning is the expensive, iterative step (root resolution), so it runs once
-per session and export root: the reply-chain resolution and the clean posts,
+per session and state of the export's files: the reply-chain resolution and the clean posts,
 comments and judged likes are written to the checkpoint folder once and feed
 every analytics job, as a production deployment materialises the clean
 tables once.
@@ -17,7 +17,7 @@ from socialspark.operators import cleaning, threads
 from socialspark.session import cut_lineage, use_utc
 from socialspark.sources import tables
 
-_CACHE: dict[tuple[str, str], "CleanedExport"] = {}
+_CACHE: dict[tuple[str, str], tuple[str, "CleanedExport"]] = {}
 
 
 class CleanedExport:
@@ -90,11 +90,13 @@ class CleanedExport:
 
 
 def cleaned_export(spark: SparkSession, root: str) -> CleanedExport:
-    """The memoised ``CleanedExport`` of ``root`` for this Spark application."""
+    """The memoised ``CleanedExport`` of ``root`` for this Spark application; a
+    new one when the files of the raw tables have changed."""
     use_utc(spark)
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    found = _CACHE.get(key)
-    if found is None or found.spark is not spark:
+    version = tables.input_version(spark, root, tables.RAW_TABLES)
+    known, found = _CACHE.get(key, (None, None))
+    if known != version or found.spark is not spark:
         found = CleanedExport(spark, root)
-        _CACHE[key] = found
+        _CACHE[key] = version, found
     return found

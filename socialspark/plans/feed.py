@@ -17,20 +17,21 @@ from socialspark.session import cut_lineage, scratch_path, use_utc, write_owned
 from socialspark.sources import messages, tables
 
 
-_CLASSIFIED: dict[tuple[str, str], DataFrame] = {}
+_CLASSIFIED: dict[tuple[str, str], tuple[str, DataFrame]] = {}
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:
     """Every feed row with its decoded fields and reason, parsed once per Spark
-    application and folder and written to the checkpoint folder: decoding,
+    application and state of the feed's files and written to the checkpoint folder: decoding,
     rejects, lateness, lag and the backfills all read this one table, as a
     deployment keeps one decoded feed table for its consumers."""
     use_utc(spark)
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    found = _CLASSIFIED.get(key)
-    if found is None or found.sparkSession is not spark:
+    version = tables.input_version(spark, root, (tables.FEED_TABLE,))
+    known, found = _CLASSIFIED.get(key, (None, None))
+    if known != version or found.sparkSession is not spark:
         found = cut_lineage(messages.classify(tables.read_feed(spark, root)).drop("v"))
-        _CLASSIFIED[key] = found
+        _CLASSIFIED[key] = version, found
     return found
 
 

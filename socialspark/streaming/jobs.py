@@ -1,6 +1,6 @@
 """Streaming jobs over the feed of one folder, run to completion.
 
-Each function runs (once per Spark application and folder) the feed stream
+Each function runs (once per Spark application and state of the input files) the feed stream
 over ``<root>/event_messages.parquet`` with its state, checkpoint and
 outputs in a new folder under the checkpoint folder, closes the last
 windows once the whole feed is read, and returns one of its outputs.
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from socialspark.operators.post_stats import STATS_COLUMNS
 from socialspark.plans import feed, post_stats, recommendations
 from socialspark.session import scratch_path, use_utc
+from socialspark.sources import tables
 from socialspark.streaming.feed_stream import FeedStreamJob, feed_source_path
 
-_RUNS: dict[tuple[str, str], FeedStreamJob] = {}
+_RUNS: dict[tuple[str, str], tuple[str, FeedStreamJob]] = {}
 
 RECOMMENDATION_COLUMNS = ["window_start", "window_end", "person_id", "rank", "candidate_id", "is_online",
                           "interactions", "same_location", "same_organisation", "common_tags", "is_friend",
@@ -25,13 +26,14 @@ RECOMMENDATION_COLUMNS = ["window_start", "window_end", "person_id", "rank", "ca
 def completed_feed_stream(spark: SparkSession, root: str) -> FeedStreamJob:
     use_utc(spark)
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    job = _RUNS.get(key)
-    if job is None:
+    version = tables.input_version(spark, root, (tables.FEED_TABLE, *tables.PROFILE_TABLES))
+    known, job = _RUNS.get(key, (None, None))
+    if known != version:
         work = scratch_path(spark, "feed_stream")
         job = FeedStreamJob(spark, f"{work}/out", profiles_root=root)
         job.run(feed_source_path(root), f"{work}/checkpoint")
         job.finish()
-        _RUNS[key] = job
+        _RUNS[key] = version, job
     return job
 
 

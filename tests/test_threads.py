@@ -1,9 +1,13 @@
 """Reply-forest edge cases: deep chains, cycles, missing parents, absent
 blacklisted ids and repeated rows, each checked against a plain Python walk."""
 
+import random
+
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from socialspark.operators import threads
 from socialspark.plans import cleaning
 from tests.fixtures import comments_frame, posts_frame, t, write_tables
 
@@ -132,6 +136,45 @@ def test_blacklist_thread_sizes(spark, forest):
     assert got == {777: (False, 2, 2), 700: (True, 3, 2), 801: (True, 3, 1)}
 
 
+def test_one_long_chain_has_linear_totals(spark):
+    length = 5000
+    edges = spark.range(1, length + 1).selectExpr("id", "id - 1 AS parent")
+    rows = threads.subtree_totals(edges).collect()
+    assert {(r.id, r.below, r.height) for r in rows} == {(i, length - i, length - i) for i in range(length)}
+
+
+def test_thread_totals_with_cycles_match_walks(spark):
+    """Random parents make cycles of all lengths with trees hanging off them."""
+    rnd = random.Random(5)
+    parent = {i: rnd.randrange(70) for i in range(60)} | {100: 101, 101: 102, 102: 103, 103: 100, 104: 101}
+    expected: dict[int, list[int]] = {}
+    for start in parent:
+        seen, node, steps = {start}, parent[start], 1
+        while node is not None and node not in seen:
+            seen.add(node)
+            expected.setdefault(node, []).append(steps)
+            node, steps = parent.get(node), steps + 1
+    edges = spark.createDataFrame(list(parent.items()), "id long, parent long")
+    got = {r.id: (r.below, r.height) for r in threads.thread_totals(edges).collect() if r.below}
+    assert got == {node: (len(steps), max(steps)) for node, steps in expected.items()}
+
+
+def test_totals_without_edges(spark):
+    assert threads.thread_totals(spark.createDataFrame([], "id long, parent long")).isEmpty()
+
+
+def test_changed_input_gives_the_new_answer(spark):
+    tables = {"posts": posts_frame([(1, 1, t("07:00:00"))]), "comments": comments_frame([(5, 1, t("08:00:00"), 1, None)]),
+              "likes": pd.DataFrame(columns=["person_id", "post_id", "creation_date"]),
+              "blacklist": pd.DataFrame({"comment_id": [9]})}
+    root = write_tables(spark, tables)
+    assert cleaning.clean_posts(spark, root).count() == 1
+    posts = f"{root}/posts.parquet"
+    more = spark.read.parquet(posts).withColumn("post_id", F.lit(2).cast("long"))
+    more.write.mode("append").parquet(posts)
+    assert cleaning.clean_posts(spark, root).count() == 2
+
+
 def test_comment_export_round_trip(spark, forest, tmp_path):
     root, _ = forest
     back = cleaning.write_comment_export(spark, root, str(tmp_path / "comments_export"))
