@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from socialspark.operators import cleaning
 from socialspark.plans.cleaned import cleaned_export
-from socialspark.session import scratch_path, write_owned
+from socialspark.session import cut_lineage, output_path, scratch_path, write_owned
 from socialspark.sources import export_csv
 
 
@@ -28,9 +28,18 @@ def purged_comment_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purge_blacklisted_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct raw comment rows (all columns) that survive the blacklist purge."""
+    """Distinct raw comment rows (all columns) that survive the blacklist purge.
+
+    Also writes them to the job's output folder as ``comments``, with the
+    number of distinct rows before and after the purge as ``counts``.
+    """
     export = cleaned_export(spark, root)
-    return cleaning.purge_blacklisted(export.comments_distinct, export.chains)
+    kept = cut_lineage(cleaning.purge_blacklisted(export.comments_distinct, export.chains))
+    out = output_path(spark, root, "purge_blacklisted_comments")
+    write_owned(kept, f"{out}/comments")
+    before = export.chains.agg(F.count(F.lit(1)).alias("rows_before"))
+    write_owned(before.crossJoin(kept.agg(F.count(F.lit(1)).alias("rows_after"))), f"{out}/counts")
+    return kept
 
 
 def clean_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +53,9 @@ def unresolved_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_likes(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct likes strictly later than the post they like."""
+    """Distinct likes strictly later than the post they like, also written as the
+    pipe-separated like export in the job's output folder."""
+    write_like_export(spark, root, output_path(spark, root, "valid_likes"))
     return cleaned_export(spark, root).likes
 
 
@@ -54,9 +65,9 @@ def rejected_likes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_social_export(spark: SparkSession, root: str) -> DataFrame:
-    """The whole cleaning job: writes its outputs to a new folder under the
-    checkpoint folder and returns the audit counts per table."""
-    return run_clean_export(spark, root, scratch_path(spark, "clean_social_export"))
+    """The whole cleaning job: writes its outputs to the job's output folder,
+    replacing those of an earlier run, and returns the audit counts per table."""
+    return run_clean_export(spark, root, output_path(spark, root, "clean_social_export"))
 
 
 def run_clean_export(spark: SparkSession, root: str, out: str) -> DataFrame:

@@ -13,7 +13,7 @@ from socialspark.operators.quantiles import exact_quantiles
 from socialspark.plans import post_stats, recommendations
 from socialspark.plans.cleaned import cleaned_export
 from socialspark.plans.recommendations import Profiles, recommend_from_edges
-from socialspark.session import cut_lineage, scratch_path, use_utc, write_owned
+from socialspark.session import cut_lineage, output_path, scratch_path, use_utc, write_owned
 from socialspark.sources import messages, tables
 
 
@@ -35,10 +35,16 @@ def _classified(spark: SparkSession, root: str) -> DataFrame:
     return found
 
 
+def _events(spark: SparkSession, root: str) -> DataFrame:
+    return messages.decoded_events(_classified(spark, root))
+
+
 def decode_event_messages(spark: SparkSession, root: str) -> DataFrame:
     """Typed post, comment and like events from the feed, without bad or
-    redelivered messages."""
-    return messages.decoded_events(_classified(spark, root))
+    redelivered messages.  Also writes them to the job's output folder, with
+    the quarantined messages and their reasons beside them."""
+    write_decoded_feed(spark, root, output_path(spark, root, "decode_event_messages"))
+    return _events(spark, root)
 
 
 def message_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +121,7 @@ def late_messages(spark: SparkSession, root: str, delay_seconds: int = 60) -> Da
 def on_time_events(spark: SparkSession, root: str, delay_seconds: int = 60) -> DataFrame:
     """Decoded events minus the late ones: what the streaming jobs consume."""
     late = late_messages(spark, root, delay_seconds).select("topic", "partition", "offset")
-    return decode_event_messages(spark, root).join(late, ["topic", "partition", "offset"], "left_anti")
+    return _events(spark, root).join(late, ["topic", "partition", "offset"], "left_anti")
 
 
 def feed_arrival_lag(spark: SparkSession, root: str, bucket_ms: int = 1 << 20) -> DataFrame:
@@ -165,12 +171,12 @@ def feed_edges(events: DataFrame) -> DataFrame:
 
 def feed_post_stats_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Active-post statistics over every decoded feed event, late ones included."""
-    return ps.active_post_stats(feed_activity(decode_event_messages(spark, root)))
+    return ps.active_post_stats(feed_activity(_events(spark, root)))
 
 
 def feed_whom_to_follow_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Hourly recommendations from every decoded feed event, late ones included."""
-    edges = feed_edges(decode_event_messages(spark, root))
+    edges = feed_edges(_events(spark, root))
     return recommend_from_edges(edges, Profiles(spark, root))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tempfile
 import uuid
@@ -70,6 +71,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of job ``name``'s output for the input folder ``root``.
+
+    It lies in the folder ``spark.checkpoint.dir`` names and is the same in every
+    run, so a rerun replaces its earlier output.
+    """
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{shared.rstrip('/')}/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -7,8 +7,11 @@ import pytest
 
 from socialspark.plans import cleaning
 from socialspark.plans.cleaned import cleaned_export
+from socialspark.session import output_path
 from socialspark.sources import export_csv
+from socialspark.sources.export_csv import assert_same_rows
 from tests.conftest import assert_frames_match
+from tests.fixtures import golden_tables, write_tables
 
 
 def _stream_to_table(spark, df, work):
@@ -53,3 +56,19 @@ def test_streamed_comments_parse_odd_rows(spark):
                                    f"{work}/stream").collect(), key=lambda r: str(r.comment_id))
     got = [(r.comment_id, r.parent_comment_id, r.ts is None) for r in rows]
     assert got == [(12, None, False), (13, 12, False), (14, 12, True), (None, 12, False)]
+
+
+def test_jobs_replace_their_own_outputs(spark):
+    root = write_tables(spark, golden_tables())
+    for _ in range(2):
+        kept = cleaning.purge_blacklisted_comments(spark, root)
+        likes = cleaning.valid_likes(spark, root)
+        audit = cleaning.clean_social_export(spark, root)
+    out = output_path(spark, root, "purge_blacklisted_comments")
+    assert_same_rows(spark.read.parquet(f"{out}/comments"), kept)
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/counts").collect()] == [(8, 5)]
+    assert_same_rows(export_csv.read_like_export(spark, output_path(spark, root, "valid_likes")), likes)
+    assert audit.count() == 3
+    clean = output_path(spark, root, "clean_social_export")
+    assert_same_rows(spark.read.parquet(f"{clean}/posts"), cleaning.clean_posts(spark, root))
+    assert_same_rows(spark.read.parquet(f"{clean}/likes"), likes)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from socialspark.plans import feed
+from socialspark.session import output_path
 from socialspark.sources import messages
 from tests.fixtures import t, write_tables
 
@@ -47,6 +48,9 @@ def feed_root(spark):
 
 def test_every_row_decoded_or_rejected(spark, feed_root):
     decoded = {(r.topic, r.offset) for r in feed.decode_event_messages(spark, feed_root).collect()}
+    out = output_path(spark, feed_root, "decode_event_messages")
+    assert {(r.topic, r.offset) for r in spark.read.parquet(f"{out}/events").collect()} == decoded
+    assert spark.read.parquet(f"{out}/rejects").count() == feed.message_rejects(spark, feed_root).count()
     rejected = {(r.topic, r.offset): r.reason for r in feed.message_rejects(spark, feed_root).collect()}
     assert not decoded & set(rejected)
     for topic, _, offset, _, _, reason in FEED:
