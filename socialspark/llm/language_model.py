@@ -2,40 +2,40 @@
 
 The filter holds the counts of words and word pairs on a logarithmic scale: an
 n-gram of level ``q`` is entered with every level from 1 to ``q``, and a count
-is read by probing level after level until one is missing.  The filter has a
-bounded size, so it can be broadcast whatever the corpus holds; a larger corpus
-fills it more and makes more n-grams look one level too frequent.
+is read by probing level after level until one is missing.
+
+The filter grows with the corpus, so that a false answer stays as rare as in a
+small one.  It is cut by hash range, and no task holds more than one range:
+texts are scored in blocks, each block asks every range for the counts of its
+words and pairs, and its tokens are scored once all answers are there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from socialspark.llm.common import batch, mix, text_rows, word_hashes
-from socialspark.session import cut_lineage
+from socialspark.llm.common import mix, text_rows, word_hashes
 
-FILTER_BYTES = 128 << 20
-TABLE_BYTES = 128 << 20
+PART_BYTES = 16 << 20  # of text in a block, and behind a hash range
 PAIR_WEIGHT = 0.1
-FLUSH_TOKENS = 4_000_000
-DOCS_PER_OWNER = 1000
 
 BASE = 1.5
 _BITS_PER_ENTRY = 12
 _PROBES = 5
+_LEAST_BITS = 6  # at least 64 blocks and ranges, to keep a cluster busy
 END = np.uint64(0x5851F42D4C957F2D)  # the hash that stands for the end of a text, and its start as context
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _LEVEL = np.uint64(0xA0761D6478BD642F)
 
-_COUNTED = pa.schema([("pairs", pa.bool_()), ("owner", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-_SCORES = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_tokens", pa.int64()),
-                     ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+_ASKED = pa.schema([("block", pa.int64()), ("range", pa.int64()), ("words", pa.binary()), ("word_counts", pa.binary()),
+                    ("pairs", pa.binary()), ("pair_counts", pa.binary())])
+_ANSWERS = pa.schema([("block", pa.int64()), ("range", pa.int64()), ("total", pa.int64()), ("distinct", pa.int64()),
+                      ("exact", pa.binary()), ("words", pa.binary()), ("pairs", pa.binary())])
+_SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                     ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -62,136 +62,103 @@ def pair_keys(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(before * _PAIR + hashes)
 
 
-def _owner(keys: np.ndarray, bits: int) -> np.ndarray:
-    return (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
-
-
-def _slots(keys: np.ndarray, level, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit word and the bits in it that an entry sets, given the filter words of its owner."""
-    h = mix(keys + np.asarray(level, np.uint64) * _LEVEL)
+def _slots(keys: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit word and the bits in it that an entry sets in a filter of so many words."""
+    h = mix(keys + np.array([level], np.uint64) * _LEVEL)
     mask = np.zeros(len(h), np.uint64)
     for i in range(_PROBES):
         mask |= np.uint64(1) << (h >> np.uint64(6 * i) & np.uint64(63))
-    return ((h >> np.uint64(32)) * words.astype(np.uint64) >> np.uint64(32)).astype(np.int64), mask
-
-
-def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
-    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
-
-
-def _count(bits: int):
-    """Count words and pairs in a task and send them, sorted, to the owners of their hash ranges."""
-    def flush(held: list[np.ndarray], pairs: bool) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        for once in (True, False):
-            part = keys[(counts == 1) == once]
-            many = None if once else counts[counts > 1].astype(np.uint32)
-            edges = np.searchsorted(_owner(part, bits), np.arange((1 << bits) + 1))
-            rows = [(pairs, o, part[lo:hi].tobytes(), None if once else many[lo:hi].tobytes())
-                    for o, (lo, hi) in enumerate(zip(edges, edges[1:])) if hi > lo]
-            if rows:
-                yield batch(_COUNTED, *zip(*rows))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs, held = [], [], 0
-        for b in batches:
-            hashes, offsets = tokens(b["text"])
-            words.append(hashes)
-            pairs.append(pair_keys(hashes, offsets))
-            held += len(hashes)
-            if held > FLUSH_TOKENS:
-                yield from flush(words, False)
-                yield from flush(pairs, True)
-                words, pairs, held = [], [], 0
-        if held:
-            yield from flush(words, False)
-            yield from flush(pairs, True)
-    return run
-
-
-def _own(limit: int):
-    """For one hash range: exact totals, and the range's slice of the filter (pairs) or its table (words)."""
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-        keys, counts = _merge(keys, [np.ones(len(k), np.int64) if c is None else
-                                     np.frombuffer(c, np.uint32).astype(np.int64)
-                                     for k, c in zip(keys, rows["counts"])])
-        level = levels(counts)
-        words = min(limit // 8, -(-int(level.sum()) * _BITS_PER_ENTRY // 64))
-        bits = np.zeros(words, np.uint64)
-        for q in range(1, int(level.max()) + 1):
-            slot, mask = _slots(keys[level >= q], q, np.array(words))
-            np.bitwise_or.at(bits, slot, mask)
-        pairs = bool(key[0])
-        return pd.DataFrame({"pairs": [pairs], "owner": [key[1]], "total": [int(counts.sum())],
-                             "distinct": [len(keys)], "bits": [bits.tobytes()],
-                             "keys": [None if pairs else keys.tobytes()],
-                             "counts": [None if pairs else counts.tobytes()]})
-    return run
-
-
-class Filter:
-    """The assembled filter: one slice of words and one of pairs for each hash range."""
-
-    def __init__(self, owner_bits: int, slices: list):
-        self.owner_bits = owner_bits
-        self.starts, self.sizes = np.zeros((2, 2, 1 << owner_bits), np.int64)
-        at = 0
-        for row in slices:
-            self.starts[int(row.pairs), row.owner] = at
-            self.sizes[int(row.pairs), row.owner] = len(row.bits) // 8
-            at += len(row.bits) // 8
-        self.words = np.frombuffer(b"".join(row.bits for row in slices), np.uint64)
-
-    def counts(self, keys: np.ndarray, pairs: bool) -> np.ndarray:
-        """The count each key seems to have: probe levels until one is missing."""
-        owner = _owner(keys, self.owner_bits)
-        start, size = self.starts[int(pairs)][owner], self.sizes[int(pairs)][owner]
-        level = np.zeros(len(keys), np.int64)
-        left = np.flatnonzero(size)
-        for q in range(1, len(LEVEL_COUNT)):
-            slot, mask = _slots(keys[left], q, size[left])
-            left = left[self.words[start[left] + slot] & mask == mask]
-            if not len(left):
-                break
-            level[left] = q
-        return LEVEL_COUNT[level]
-
-
-def _score(model, table):
-    """Scores of a block of texts: base score over the words of one table, model score if there is a filter."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lo, hi, keys, counts, total, distinct = table.value
-        bits, scale = model.value if model else None, total + distinct + 1
-        for b in batches:
-            hashes, offsets = tokens(b["text"])
-            unique, place = np.unique(hashes, return_inverse=True)
-            at = np.minimum(np.searchsorted(keys, unique), max(0, len(keys) - 1))
-            exact = np.where(keys[at] == unique, counts[at], 0) if len(keys) else np.zeros(len(unique), np.int64)
-            here = (unique >= lo) & (unique <= hi)
-            base = np.where(here, np.log10((exact + 1) / scale), 0.0)[place]
-            score = np.zeros(len(hashes))
-            if bits is not None:
-                seen = bits.counts(unique, pairs=False)
-                together = bits.counts(pair_keys(hashes, offsets), pairs=True)
-                before = np.empty(len(hashes))
-                before[1:] = seen[place][:-1]
-                before[offsets[:-1]] = bits.counts(np.array([END]), pairs=False)[0]
-                follows = np.minimum(1, together / np.maximum(before, 1))
-                alone = (seen[place] + 1) / scale
-                score = np.log10((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * follows)
-            sums = (np.add.reduceat(x, offsets[:-1]) for x in ((exact > 0)[place].astype(np.int64), base, score))
-            yield batch(_SCORES, b["doc_id"], b["text_hash"], np.diff(offsets), *sums)
+    return ((h >> np.uint64(32)) * np.uint64(words) >> np.uint64(32)).astype(np.int64), mask
+
+
+def make_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The filter of some distinct keys, with as many bits as they need."""
+    level = levels(counts)
+    bits = np.zeros(-(-int(level.sum()) * _BITS_PER_ENTRY // 64), np.uint64)
+    for q in range(1, int(level.max(initial=0)) + 1):
+        slot, mask = _slots(keys[level >= q], q, len(bits))
+        np.bitwise_or.at(bits, slot, mask)
+    return bits
+
+
+def read_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The level each key seems to have: probe levels until one is missing."""
+    level = np.zeros(len(keys), np.uint8)
+    left = np.arange(len(keys) if len(bits) else 0)
+    for q in range(1, len(LEVEL_COUNT)):
+        slot, mask = _slots(keys[left], q, len(bits))
+        left = left[bits[slot] & mask == mask]
+        if not len(left):
+            break
+        level[left] = q
+    return level
+
+
+def _ask(bits: int):
+    """For a block of texts: its distinct words and pairs, and how often its learned texts have them, by hash range."""
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+
+    def run(rows: pa.Table) -> pa.Table:
+        hashes, offsets = tokens(rows["text"])
+        learned = np.repeat(rows["learned"].to_numpy(), np.diff(offsets))
+        columns = []
+        for keys in (hashes, pair_keys(hashes, offsets)):
+            unique, place = np.unique(keys, return_inverse=True)
+            counts = np.bincount(place[learned], minlength=len(unique)).astype(np.uint32)
+            cuts = np.searchsorted(unique, edges)
+            columns += [[part.tobytes() for part in np.split(x, cuts)] for x in (unique, counts)]
+        return pa.table([[rows["block"][0].as_py()] * (1 << bits), range(1 << bits), *columns], schema=_ASKED)
     return run
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def _answer(rows: pa.Table) -> pa.Table:
+    """For a hash range: add up the counts of all blocks, fill its filter and answer each block from it."""
+    answers = []
+    for kind in ("word", "pair"):
+        held = [np.frombuffer(k, np.uint64) for k in rows[f"{kind}s"].to_pylist()]
+        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows[f"{kind}_counts"].to_pylist()])
+        keys, place = np.unique(np.concatenate(held), return_inverse=True)
+        exact = np.bincount(place, counts, len(keys)).astype(np.int64)
+        seen = exact > 0
+        level = read_levels(make_filter(keys[seen], exact[seen]), keys)
+        cuts = np.cumsum([len(k) for k in held])[:-1]
+        if kind == "word":
+            total, distinct = int(exact.sum()), int(seen.sum())
+            answers.append([part.tobytes() for part in np.split(exact[place], cuts)])
+        answers.append([part.tobytes() for part in np.split(level[place], cuts)])
+    n = len(rows)
+    return pa.table([rows["block"], rows["range"], [total] * n, [distinct] * n, *answers], schema=_ANSWERS)
+
+
+def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """The scores of a block of texts, given the answers of all hash ranges."""
+    answers = answers.sort_by("range")  # now in the order of the block's sorted keys
+    exact, words, pairs = (np.frombuffer(b"".join(answers[c].to_pylist()), kind)
+                           for c, kind in (("exact", np.int64), ("words", np.uint8), ("pairs", np.uint8)))
+    total = sum(answers["total"].to_pylist())
+    scale = total + sum(answers["distinct"].to_pylist()) + 1
+    hashes, offsets = tokens(rows["text"])
+    place = np.unique(hashes, return_inverse=True)[1]
+    together = LEVEL_COUNT[pairs][np.unique(pair_keys(hashes, offsets), return_inverse=True)[1]]
+    seen = LEVEL_COUNT[words][place]
+    before = np.empty(len(hashes))
+    before[1:] = seen[:-1]
+    before[offsets[:-1]] = seen[offsets[1] - 1]  # a text starts after an end
+    follows = np.minimum(1, together / np.maximum(before, 1))
+    score = np.log10((1 - PAIR_WEIGHT) * (seen + 1) / scale + PAIR_WEIGHT * follows)
+    sums = (np.add.reduceat(x, offsets[:-1])
+            for x in ((exact > 0).astype(np.int64)[place], np.log10((exact + 1) / scale)[place], score))
+    known, base, score = sums
+    found = pa.table([rows["doc_id"], np.diff(offsets), known, np.full(len(rows), total), base, score], schema=_SCORES)
+    return found.filter(rows["scored"])
+
+
+def score_texts(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
     """Log10 probabilities of the texts of ``docs`` under a model of the texts of ``training``.
 
+    ``training`` is a table or, to read the texts only once, a condition that
+    chooses rows of ``docs``.
+
     Tokens are words (A-Z taken as a-z, split at ASCII white space) and one
     end.  Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (independent words, exact
@@ -201,50 +168,20 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Null and empty texts consist of their end.  With nothing to learn from,
     every token has probability 1.  A repeated row is scored each time.
-
-    Exact word counts are broadcast in tables of at most ``TABLE_BYTES``.  A
-    vocabulary that needs several takes one pass over ``docs`` for each.
     """
-    context = docs.sparkSession.sparkContext
-    rows = text_rows(training)
-    bits = max(6, min(20, int(-(-rows.count() // DOCS_PER_OWNER)).bit_length()))
-    counted = rows.mapInArrow(_count(bits), "pairs boolean, owner long, keys binary, counts binary")
-    owned = cut_lineage(counted.groupBy("pairs", "owner").applyInPandas(
-        _own(FILTER_BYTES >> bits + 1),
-        "pairs boolean, owner long, total long, distinct long, bits binary, keys binary, counts binary"))
-    model = context.broadcast(Filter(bits, owned.select("pairs", "owner", "bits").collect()))
-    words = owned.where("NOT pairs")
-    sizes = words.select("owner", "total", "distinct").orderBy("owner").collect()
-    total, distinct = sum(r.total for r in sizes), sum(r.distinct for r in sizes)
-
-    parts, room = [[0, 0]], TABLE_BYTES
-    for r in sizes:  # ranges of owners whose tables fit together
-        if r.distinct * 16 > room and room < TABLE_BYTES:
-            parts.append([r.owner, r.owner])
-            room = TABLE_BYTES
-        parts[-1][1] = r.owner
-        room -= r.distinct * 16
-    rows = text_rows(docs).withColumn("text_hash", F.xxhash64("text"))
-    scored = []
-    for i, (first, last) in enumerate(parts):
-        held = words.where(F.col("owner").between(first, last)).orderBy("owner").select("keys", "counts").collect()
-        end = parts[i + 1][0] if i + 1 < len(parts) else 1 << bits
-        table = context.broadcast((
-            np.uint64(first << 64 - bits), np.uint64((end << 64 - bits) - 1),
-            np.frombuffer(b"".join(r.keys for r in held), np.uint64),
-            np.frombuffer(b"".join(r.counts for r in held), np.int64), total, distinct))
-        scored.append(rows.mapInArrow(
-            _score(None if i else model, table),
-            "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double"))
-    result = scored[0]
-    if len(scored) > 1:
-        for part in scored[1:]:
-            result = result.unionByName(part.withColumn("n_tokens", F.lit(None).cast("long")))
-        result = (result.groupBy("doc_id", "text_hash")
-                  .agg(F.max("n_tokens").alias("n_tokens"), F.count("n_tokens").alias("copies"),
-                       *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score")))
-                  .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-                  .select("doc_id", "n_tokens", (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"),
-                          *((F.col(c) / F.col("copies")).alias(c) for c in ("base_score", "score"))))
-    return result.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                         "base_score", "score")
+    if isinstance(training, Column):
+        rows = text_rows(docs.withColumn("learned", F.coalesce(training, F.lit(False))), "learned")
+        rows = rows.withColumn("scored", F.lit(True))
+    else:
+        rows = (text_rows(docs).select("*", F.lit(False).alias("learned"), F.lit(True).alias("scored"))
+                .unionAll(text_rows(training).select("*", F.lit(True).alias("learned"), F.lit(False).alias("scored"))))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    bits = max(_LEAST_BITS, (size // PART_BYTES).bit_length())
+    # The block follows from the row alone, so a row that is read again comes to the same block.
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << bits)))
+    asked = rows.groupBy("block").applyInArrow(
+        _ask(bits), "block long, range long, words binary, word_counts binary, pairs binary, pair_counts binary")
+    answers = asked.groupBy("range").applyInArrow(
+        _answer, "block long, range long, total long, distinct long, exact binary, words binary, pairs binary")
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -58,7 +58,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability under a model learned from six sevenths of them."""
     docs = read_table(spark, root, "documents")
     held_out = crc_fold("doc_id", 7) == 2
-    return (language_model.score_texts(docs, docs.where(~held_out))
+    return (language_model.score_texts(docs, ~held_out)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                     "base_score", "score"))
 
