@@ -1,7 +1,8 @@
 """Language identification by compression.
 
 A text is compressed once for each language, each time with a dictionary made
-of that language's texts.  The dictionary that leaves the fewest bytes names
+of that language's texts.  A long text is compressed in pieces, so that the
+dictionary counts to its end.  The dictionary that leaves the fewest bytes names
 the language; when the runner-up is as good, the text is rejected.
 """
 
@@ -17,6 +18,7 @@ from socialspark.llm.common import add_columns, sample_rows, text_rows
 
 SAMPLE_TEXTS = 400
 DICTIONARY_BYTES = 60_000
+PIECE_BYTES = 32 << 10  # a compressor forgets its dictionary further into a text
 LEVEL = 6
 UNDETERMINED = "und"
 
@@ -78,8 +80,9 @@ class Classifier:
         """Language, score from 0 to 1, and whether the margin was too narrow."""
         if not self.compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
-        content = letters_only(text) + _PADDING
-        sizes = sorted((len(c.compress(content)), lang) for lang, c in self.compressors)
+        content = letters_only(text)
+        pieces = [content[i:i + PIECE_BYTES] + _PADDING for i in range(0, len(content), PIECE_BYTES)]
+        sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), lang) for lang, c in self.compressors)
         best = sizes[0][0]
         score = 1 / sum(2.0 ** max(-60, best - size) for size, _ in sizes)
         narrow = len(sizes) > 1 and sizes[1][0] - best < min_margin
