@@ -3,7 +3,7 @@
 A text is compressed once for each language, each time with a dictionary made
 of that language's texts.  A long text is compressed in pieces, so that the
 dictionary counts to its end.  The dictionary that leaves the fewest bytes names
-the language; when the runner-up is as good, the text is rejected.
+the language; when the runner-up is about as good, the text is rejected.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ DICTIONARY_BYTES = 60_000
 PIECE_BYTES = 32 << 10  # a compressor forgets its dictionary further into a text
 LEVEL = 6
 UNDETERMINED = "und"
+MIN_MARGIN = 0.005
 
 _NOT_LETTERS = bytes(c for c in range(33, 128) if not chr(c).isalpha())
 # Zero bytes compress to nothing but make even a two-letter text worth compressing.
@@ -76,7 +77,7 @@ class Classifier:
             made.append((lang, zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)))
         return made
 
-    def classify(self, text: str, min_margin: int) -> tuple[str, float, bool]:
+    def classify(self, text: str, min_margin: float = MIN_MARGIN) -> tuple[str, float, bool]:
         """Language, score from 0 to 1, and whether the margin was too narrow."""
         if not self.compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
@@ -85,18 +86,19 @@ class Classifier:
         sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), lang) for lang, c in self.compressors)
         best = sizes[0][0]
         score = 1 / sum(2.0 ** max(-60, best - size) for size, _ in sizes)
-        narrow = len(sizes) > 1 and sizes[1][0] - best < min_margin
+        narrow = len(sizes) > 1 and sizes[1][0] - best < max(1, min_margin * best)
         return sizes[0][1], score, narrow
 
 
-def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: int = 1,
+def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN,
                        keep: list[str] | None = None) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` for every row of ``docs``.
 
     The whole text counts.  A text that is null or has no letter is ``und``
     with score 0.  Rejected are these, and texts for which the two best
-    dictionaries differ by fewer than ``min_margin`` bytes (by default: a tie;
-    ``lang_pred`` is then the first of the tied names).  Repeated rows are
+    dictionaries tie (``lang_pred`` is then the first of the tied names) or
+    differ by less than ``min_margin`` of the compressed size.  Texts in none of
+    the languages do so, the more surely the longer they are.  Repeated rows are
     each classified.  ``keep`` names columns to return in place of ``doc_id``.
     """
     classifier = Classifier(dictionaries)
