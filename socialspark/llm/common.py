@@ -18,6 +18,8 @@ BATCH_BYTES = 16 << 20
 FILTER_BITS = 27
 SAMPLE_PARTS = 256
 SPACE = b" \t\n\x0b\x0c\r"
+WHITE_SPACE = SPACE.decode()
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 _SLICE_BITS = 16
 _PIECE = 1 << 19
@@ -69,6 +71,12 @@ def add_columns(docs: DataFrame, keep: list[str] | None, compute: Callable[[list
     return rows.mapInArrow(run, schema)
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with only A-Z lower-cased; ``lower`` does the same, and faster, where there is only ASCII."""
+    return (F.when(F.octet_length(text) == F.length(text), F.lower(text))
+            .otherwise(F.translate(text, _UPPER, _LOWER)))
+
+
 def crc_fold(column: str, folds: int) -> Column:
     """The remainder of the CRC-32 of a column's text form; it splits rows for learning and testing."""
     return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(folds))

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialspark.llm import exact_dedup, jaccard_join, language_id, language_model, packing, page_text, sentencepiece_codec, token_records, toxicity, vector_search
+from socialspark.llm import (exact_dedup, jaccard_join, language_id, language_model, packing, page_text, repeated_lines,
+                             sentencepiece_codec, text_search, token_records, toxicity, vector_search)
 from socialspark.llm.common import crc_fold
 from socialspark.session import cut_lineage, scratch_path
 from socialspark.sources.tables import read_table
@@ -91,3 +92,14 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     texts = page_text.main_texts(read_table(spark, root, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best."""
+    return text_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text, as a digest, after dropping lines that five or more documents share."""
+    kept = repeated_lines.drop_repeated_lines(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
