@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from socialspark.llm.common import WHITE_SPACE, ascii_lower
+from socialspark.session import cut_lineage
 
 
 def _key(line: Column) -> Column:
@@ -47,8 +48,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int
     keys = F.transform(lines, lambda line: F.when(F.length(line) >= min_chars, _key(ascii_lower(line))))
     keyed = texts.select("doc_id", version, keys.alias("keys"))
     held = keyed.select("doc_id", F.explode(F.array_distinct(F.array_compact("keys"))).alias("key"))
-    repeated = (held.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_id"))
-                .where(F.col("documents") >= min_documents).select("key", "last_id"))
+    # As a table of its own, the join can send it to all tasks if it is small, or else split the places of one hot line.
+    repeated = cut_lineage(held.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_id"))
+                           .where(F.col("documents") >= min_documents).select("key", "last_id"))
     places = keyed.select("doc_id", "version", F.posexplode("keys").alias("place", "key")).where("key IS NOT NULL")
     dropped = (places.join(repeated, "key").where("NOT doc_id <=> last_id")
                .groupBy(F.col("doc_id").alias("id"), F.col("version").alias("v"))
