@@ -50,14 +50,23 @@ def _spread(df: DataFrame, hour_end: str, span_hours: int) -> DataFrame:
         "window_end", F.timestamp_millis(F.unix_millis(hour_end) + F.col("k"))).drop("k", hour_end)
 
 
+def hour_counts(edges: DataFrame) -> DataFrame:
+    """Interactions per hour, owner and actor: the partial counts that four-hour windows are made of."""
+    return edges.groupBy(window_end("ts", HOUR_MS).alias("hour_end"), "owner_id", "actor_id").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 def pair_counts(edges: DataFrame, span_hours: int = 4) -> DataFrame:
     """Symmetric pair counts over the trailing ``span_hours`` at every hourly end.
 
     Each interaction counts for (owner, actor) and (actor, owner); a
     self-interaction counts twice for (p, p).
     """
-    hourly = edges.groupBy(window_end("ts", HOUR_MS).alias("hour_end"), "owner_id", "actor_id").agg(
-        F.count(F.lit(1)).alias("n"))
+    return pair_counts_of_hours(hour_counts(edges), span_hours)
+
+
+def pair_counts_of_hours(hourly: DataFrame, span_hours: int = 4) -> DataFrame:
+    """``pair_counts`` from the rows of ``hour_counts``."""
     both = hourly.select("hour_end", F.col("owner_id").alias("person_id"),
                          F.col("actor_id").alias("other_id"), "n").unionByName(
         hourly.select("hour_end", F.col("actor_id").alias("person_id"),
@@ -80,12 +89,15 @@ def approx_pairs(edges: DataFrame, span_hours: int = 4) -> DataFrame:
 def online_persons(edges: DataFrame, span_hours: int = 4) -> DataFrame:
     """People on either side of an interaction in the trailing ``span_hours``,
     with the number of interactions they took part in."""
-    hour_end = window_end("ts", HOUR_MS).alias("hour_end")
-    owners = edges.select(hour_end, F.col("owner_id").alias("person_id"))
-    actors = (edges.where(F.col("actor_id") != F.col("owner_id"))
-              .select(window_end("ts", HOUR_MS).alias("hour_end"), F.col("actor_id").alias("person_id")))
-    per_hour = owners.unionByName(actors).groupBy("hour_end", "person_id").agg(
-        F.count(F.lit(1)).alias("interactions"))
+    return online_persons_of_hours(hour_counts(edges), span_hours)
+
+
+def online_persons_of_hours(hourly: DataFrame, span_hours: int = 4) -> DataFrame:
+    """``online_persons`` from the rows of ``hour_counts``."""
+    owners = hourly.select("hour_end", F.col("owner_id").alias("person_id"), "n")
+    actors = (hourly.where(F.col("actor_id") != F.col("owner_id"))
+              .select("hour_end", F.col("actor_id").alias("person_id"), "n"))
+    per_hour = owners.unionByName(actors).groupBy("hour_end", "person_id").agg(F.sum("n").alias("interactions"))
     return (_spread(per_hour, "hour_end", span_hours)
             .groupBy("window_end", "person_id").agg(F.sum("interactions").alias("interactions")))
 

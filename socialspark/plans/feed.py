@@ -81,7 +81,8 @@ def with_watermark_before(events: DataFrame, arrival: str = "published_at",
     maximum of all earlier slices, and a window within each slice adds the
     earlier events of the same slice.  ``carried_max`` (epoch milliseconds)
     is the greatest event time of events that arrived before all of
-    ``events`` (a streaming job's state).
+    ``events`` (a streaming job's state).  Events that tie in the arrival order
+    see the same maximum, each other left out.
     """
     spark = events.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -92,8 +93,11 @@ def with_watermark_before(events: DataFrame, arrival: str = "published_at",
         "slice", F.max("slice_max").over(
             Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_max"))
     inside = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # Of tied events, the first one in the window sees none of the others.
+    tied = Window.partitionBy("slice", *order).orderBy(F.asc_nulls_first("inside_max"))
     # ``before`` has one row per slice, so broadcasting it is bounded.
     return (sliced.withColumn("inside_max", F.max("ts").over(inside))
+            .withColumn("inside_max", F.first("inside_max").over(tied))
             .join(F.broadcast(before), "slice")
             .withColumn("seen_max", F.greatest(
                 "earlier_max", "inside_max",
@@ -154,19 +158,23 @@ def feed_activity(events: DataFrame) -> DataFrame:
         "person_id", "ts")
 
 
-def feed_edges(events: DataFrame) -> DataFrame:
-    """Interaction edges of feed events, parents keyed by (kind, id)."""
-    parents = events.where(F.col("kind").isin("p", "c")).select(
-        F.col("kind").alias("parent_kind"), F.col("id").alias("parent_id"),
-        F.col("person_id").alias("owner_id")).dropDuplicates(["parent_kind", "parent_id"])
+def responses(events: DataFrame) -> DataFrame:
+    """Comments, replies and likes with the post or comment they respond to."""
     kind = F.col("kind")
     is_reply = F.col("parent_comment_id").isNotNull()
-    children = events.where(kind.isin("c", "l")).select(
+    return events.where(kind.isin("c", "l")).select(
         F.when((kind == "c") & is_reply, F.lit("c")).otherwise(F.lit("p")).alias("parent_kind"),
         F.when((kind == "c") & is_reply, F.col("parent_comment_id")).otherwise(F.col("post_id")).alias("parent_id"),
         F.col("person_id").alias("actor_id"), "ts",
         F.when(kind == "l", F.lit("like")).when(is_reply, F.lit("reply")).otherwise(F.lit("comment")).alias("kind"))
-    return children.join(parents, ["parent_kind", "parent_id"]).select("owner_id", "actor_id", "ts", "kind")
+
+
+def feed_edges(events: DataFrame) -> DataFrame:
+    """Interaction edges of feed events, parents keyed by (kind, id)."""
+    parents = events.where(F.col("kind").isin("p", "c")).select(
+        F.col("kind").alias("parent_kind"), F.col("id").alias("parent_id"),
+        F.col("person_id").alias("owner_id")).dropDuplicates(["parent_kind", "parent_id"])
+    return responses(events).join(parents, ["parent_kind", "parent_id"]).select("owner_id", "actor_id", "ts", "kind")
 
 
 def feed_post_stats_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -272,8 +280,8 @@ decoded AS (
 ),
 late AS (
     SELECT * FROM (
-        SELECT *, max(ts) OVER (ORDER BY published_at, topic, "offset"
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 60 SECOND AS watermark
+        SELECT *, max(ts) OVER (ORDER BY published_at, topic, "offset" RANGE BETWEEN UNBOUNDED PRECEDING
+                                AND CURRENT ROW EXCLUDE GROUP) - INTERVAL 60 SECOND AS watermark
         FROM decoded)
     WHERE ts < watermark
 )

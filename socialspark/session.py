@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import json
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +64,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "table")
+    made = getattr(_scope, "tables", None)
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+_scope = threading.local()
+
+
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession):
+    """Remove the tables that ``cut_lineage`` makes inside the block, once it ends.
+
+    For work that repeats, such as a stream's batches, and writes its results
+    within the block.
+    """
+    outer, _scope.tables = getattr(_scope, "tables", None), []
+    try:
+        yield
+    finally:
+        for path in _scope.tables:
+            fs, folder = file_system(spark, path)
+            fs.delete(folder, True)
+        _scope.tables = outer
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the checkpoint folder for one run's outputs."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
@@ -87,6 +112,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path on it, as Spark's JVM objects."""
+    return _fs(spark, path)[:2]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return fs.exists(hpath)

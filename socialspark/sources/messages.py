@@ -81,15 +81,15 @@ def classify(messages: DataFrame) -> DataFrame:
         "reason", F.when(is_copy, F.lit("duplicate")).otherwise(F.col("reason"))).drop("first")
 
 
-def decoded_events(classified: DataFrame) -> DataFrame:
-    """Valid messages as typed events."""
+def decoded_events(classified: DataFrame, *others: str) -> DataFrame:
+    """Valid messages as typed events, with the columns named in ``others``."""
     kind = F.col("event_type")
     return classified.where(F.col("reason").isNull()).select(
         "topic", "partition", "offset", kind.alias("kind"),
         F.when(kind == "p", F.col("post_id")).when(kind == "c", F.col("comment_id")).alias("id"),
         "person_id", "post_id",
         F.when((kind == "c") & (F.col("reply_to") != TOP_LEVEL), F.col("reply_to")).alias("parent_comment_id"),
-        "ts")
+        "ts", *others)
 
 
 def rejects(classified: DataFrame) -> DataFrame:

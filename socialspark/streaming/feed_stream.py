@@ -1,50 +1,44 @@
-"""Streaming analytics over the live JSON event feed.
+"""The live service: post statistics and recommendations from the event feed.
 
-One Structured Streaming query reads the feed in arrival order and hands each
-micro-batch to ``foreachBatch``, where ordinary DataFrame jobs do the work:
+Three streaming queries follow each other, connected by tables that grow batch
+by batch (see ``batches``):
 
-1. decode the batch and drop messages redelivered from earlier batches;
-2. apply the lateness rule exactly: an event is late when its time is more
-   than ``delay`` behind the latest event time that arrived before it.  The
-   maximum carried from earlier batches is the job's state; within the batch
-   the arrival-bucketed running maximum of ``plans.feed`` does the rest.
-   Spark's own watermark advances only between micro-batches, so it cannot
-   state this per-event rule; late events are dropped and counted here;
-3. append the on-time events to a table keyed by batch id;
-4. close every window whose end the watermark (latest time minus ``delay``)
-   has passed, and write the closed windows' rows under the batch's id.
+1. ``intake`` turns raw messages into on-time events;
+2. ``responses`` matches responses with their parents, counts interactions per
+   hour, ranks people to follow, and closes half hours of post activity;
+3. ``post_totals`` adds closed half hours to each post's lifetime totals.
 
-Every write replaces the partition of its batch id, so a batch replayed
-after a failure rewrites identical files: the job restarts from its
-checkpoint with the same final output.  Nothing is collected to
-the driver except a few scalars per batch (the carried maximum and counts).
+The source is any streaming DataFrame in the feed's shape: files, or a message
+broker's topics.  The queries run on without end, or stop once the feed is read.
+Each goes on from its checkpoint and from stored state, so past events are not
+read again, and a batch that is repeated after a failure leaves the same output.
 
-Interaction edges are the symmetric join of children and parents: a
-batch's children are joined with every parent seen so far, and earlier
-children with the batch's new parents, so children that arrive before
-their parent are held in the events table until it comes.  An edge found
-that late can fall into an hourly window that is already closed; that
-window is written again by the later batch, and readers take each window
-as last written, so the final output stays exact.
+Each closed window's text report becomes a message on its result topic.  Messages
+are kept in an outbox and can be passed to a ``sink`` as well.  A message with
+the topic and window of an earlier one replaces it, so sending one twice does no
+harm.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from socialspark.functions import reports
-from socialspark.functions.time import HALF_HOUR_MS, HOUR_MS, window_end
-from socialspark.operators import interactions as ia
-from socialspark.operators import post_stats as ps
 from socialspark.operators import recommend as rc
-from socialspark.plans import feed as feed_jobs
 from socialspark.plans.recommendations import Profiles
-from socialspark.session import claim_output, cut_lineage, output_schema, path_exists, use_utc
-from socialspark.sources import messages
+from socialspark.session import cut_lineage, use_utc
+from socialspark.streaming.batches import BatchTable
+from socialspark.streaming.intake import Intake
+from socialspark.streaming.post_totals import PostTotals
+from socialspark.streaming.responses import Responses
 
 FEED_SCHEMA = "topic string, partition int, offset long, published_at timestamp, value string"
-RESULT_TOPICS = {"post_stats": "post_stats_results", "follow": "follow_results"}
+RESULT_TOPICS = {"post_stats": "resultStream1", "follow": "resultStream2"}
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def feed_source_path(root: str) -> str:
@@ -57,261 +51,91 @@ def feed_source_path(root: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def feed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed messages from Parquet files, as a stream in the order the files appear."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 class FeedStreamJob:
-    """All streaming outputs of the feed, kept under one shared ``work`` folder.
+    """The live service with its state and outputs under the shared folder ``work``.
 
-    ``work`` must be reachable by every executor (the checkpoint folder of
-    a cluster).  Outputs: ``post_stats``, ``window_activity``, ``edges``,
-    ``pair_counts``, ``recommendations`` and ``results`` (text reports in
-    emission order); state: ``events`` and ``progress``.
+    ``delay_seconds`` is how far an event may trail the latest one.  Copies of a
+    message are known for ``redelivery_hours``.  A response waits ``keep_days`` for
+    its parent; hourly counts are kept as long, as its arrival changes them.
+    ``sink`` gets each batch's result messages as ``topic, key, value``.
     """
 
     def __init__(self, spark: SparkSession, work: str, profiles_root: str | None = None,
-                 delay_seconds: int = 60, k: int = 5):
+                 delay_seconds: int = 60, k: int = 5, redelivery_hours: float = 24, keep_days: float = 35,
+                 sink: Callable[[DataFrame], None] | None = None):
         use_utc(spark)
-        self.spark = spark
-        self.work = work.rstrip("/")
-        self.delay_ms = delay_seconds * 1000
-        self.k = k
-        self.profiles = Profiles(spark, profiles_root) if profiles_root else None
-        self._static = None
-
-    # paths and small helpers ----------------------------------------------
-    def path(self, name: str) -> str:
-        return f"{self.work}/{name}"
-
-    def read(self, name: str) -> DataFrame | None:
-        """A table of the job, also one without rows; ``None`` before its first write."""
-        schema = output_schema(self.spark, self.path(name))
-        if schema is None:
-            return None
-        if not path_exists(self.spark, self.path(name)):  # the first write was interrupted
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
-
-    def _write_parts(self, df: DataFrame, name: str, key: str) -> None:
-        """Replace only the partitions present in ``df`` (idempotent on replay)."""
-        path = self.path(name)
-        claim_output(self.spark, path, df.schema)
-        # Cluster rows by the partition key first (few files per batch), with
-        # adaptive execution splitting a large batch over many tasks.
-        (df.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(key).parquet(path))
-
-    def static_features(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Targets, candidates and sparse static features, computed once per job."""
-        if self._static is None:
-            p = self.profiles
-            tgts = cut_lineage(p.targets)
-            cand = cut_lineage(p.candidates)
-            sparse = cut_lineage(rc.sparse_static_features(tgts, cand, p.places, p.orgs,
-                                                           p.interests, p.knows))
-            self._static = (tgts, cand, sparse)
-        return self._static
-
-    # the stream ----------------------------------------------------------
-    def start(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None):
-        """Start the streaming query; it processes what is available and stops."""
-        reader = self.spark.readStream.schema(FEED_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return (reader.parquet(source).writeStream
-                .foreachBatch(self.process_batch)
-                .option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True)
-                .start())
-
-    def run(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-        query = self.start(source, checkpoint, max_files_per_trigger)
-        query.awaitTermination()
-
-    def _state_before(self, batch_id: int) -> tuple[int | None, int]:
-        progress = self.read("progress")
-        if progress is None:
-            return None, 0
-        row = progress.where(F.col("batch_id") < batch_id).agg(
-            F.max("seen_max_ms").alias("m"), F.count(F.lit(1)).alias("n")).first()
-        return row["m"], row["n"]
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        carried_ms, _ = self._state_before(batch_id)
-        classified = messages.classify(batch)
-        valid = classified.where(F.col("reason").isNull())
-        decoded = messages.decoded_events(valid).join(
-            valid.select("topic", "partition", "offset", "published_at", "value"),
-            ["topic", "partition", "offset"])
-        earlier = self.read("events")
-        if earlier is not None:
-            # A redelivered copy repeats a valid message of an earlier batch,
-            # late or not.
-            earlier = earlier.where(F.col("batch_id") < batch_id)
-            decoded = decoded.join(earlier.select("topic", "value"), ["topic", "value"], "left_anti")
-        seen = feed_jobs.with_watermark_before(decoded, carried_max=carried_ms)
-        late = F.col("ts") < F.col("seen_max") - F.expr(f"INTERVAL {self.delay_ms // 1000} SECONDS")
-        flagged = (seen.withColumn("late", F.coalesce(late, F.lit(False))).drop("seen_max")
-                   .withColumn("batch_id", F.lit(batch_id)))
-        self._write_parts(flagged, "events", "batch_id")
-
-        stats = (self.read("events").where(F.col("batch_id") == batch_id)
-                 .agg(F.max(F.unix_millis("ts")).alias("m"), F.count_if("late").alias("late"),
-                      F.count(F.lit(1)).alias("n")).first())
-        batch_max = stats["m"]
-        seen_max_ms = max(x for x in (carried_ms, batch_max) if x is not None) if (
-            carried_ms is not None or batch_max is not None) else None
-        progress = self.spark.createDataFrame(
-            [(batch_id, seen_max_ms, stats["late"], stats["n"])],
-            "batch_id long, seen_max_ms long, late_events long, decoded_events long")
-        self._write_parts(progress, "progress", "batch_id")
-
-        wm_prev = None if carried_ms is None else carried_ms - self.delay_ms
-        wm_now = None if seen_max_ms is None else seen_max_ms - self.delay_ms
-        self.close_windows(batch_id, wm_prev, wm_now)
-
-    def finish(self) -> None:
-        """All input is read: close every window that is still open."""
-        progress = self.read("progress")
-        if progress is None:
-            return
-        last = progress.agg(F.max("batch_id").alias("b"), F.max("seen_max_ms").alias("m")).first()
-        if last["m"] is None:
-            return
-        self.close_windows(last["b"] + 1, last["m"] - self.delay_ms, None)
-
-    # window closing ------------------------------------------------------
-    def _events(self, upto_batch: int) -> DataFrame:
-        """On-time events of batches up to ``upto_batch``."""
-        return self.read("events").where((F.col("batch_id") <= upto_batch) & ~F.col("late")).drop("late")
-
-    def close_windows(self, batch_id: int, wm_prev: int | None, wm_now: int | None) -> None:
-        """Write every window whose end lies in ``(wm_prev, wm_now]`` (``None``
-        meaning minus or plus infinity)."""
-        if self.read("events") is not None:
-            self._edges(batch_id)
-            events = self._events(batch_id)
-            self._post_windows(batch_id, events, wm_prev, wm_now)
-            if self.profiles is not None:
-                self._hourly_windows(batch_id, wm_prev, wm_now)
-
-    @staticmethod
-    def _end_between(col: str, lo: int | None, hi: int | None) -> F.Column:
-        ms = F.unix_millis(col)
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (ms > lo)
-        if hi is not None:
-            cond = cond & (ms <= hi)
-        return cond
-
-    def _post_windows(self, batch_id: int, events: DataFrame, lo: int | None, hi: int | None) -> None:
-        act = feed_jobs.feed_activity(events)
-        act_ms = F.unix_millis("ts")
-        # Tumbling activity: windows ending in (lo, hi] need events in [lo - 30 min, hi).
-        window_slice = act
-        if lo is not None:
-            window_slice = window_slice.where(act_ms >= lo - HALF_HOUR_MS)
-        if hi is not None:
-            window_slice = window_slice.where(act_ms < hi)
-        counts = ps.window_counts(window_slice).where(self._end_between("window_end", lo, hi))
-        self._write_parts(counts.withColumn("batch_id", F.lit(batch_id)), "window_activity", "batch_id")
-
-        # Active-post statistics: posts active in some closing window, with
-        # their whole history (lifetime counts).
-        active = act
-        if lo is not None:
-            active = active.where(act_ms >= lo - 12 * HOUR_MS)
-        if hi is not None:
-            active = active.where(act_ms < hi)
-        posts = active.select("post_id").distinct()
-        history = act.join(posts, "post_id", "left_semi")
-        stats = ps.active_post_stats(history).where(self._end_between("window_end", lo, hi))
-        stats = cut_lineage(stats)
-        self._write_parts(stats.withColumn("batch_id", F.lit(batch_id)), "post_stats", "batch_id")
-        report = reports.post_stats_report(stats)
-        self._emit(batch_id, "post_stats", report)
-
-    def _emit(self, batch_id: int, kind: str, report: DataFrame) -> None:
-        """Append each closed window's text report as one result-topic message."""
-        out = report.select(F.lit(RESULT_TOPICS[kind]).alias("topic"), F.lit(batch_id).alias("emitted_batch"),
-                            "window_end", F.col("message").alias("value"))
-        self._write_parts(out.withColumn("part", F.concat_ws("-", F.lit(kind), F.lit(batch_id))),
-                          "results", "part")
-
-    def _edges(self, batch_id: int) -> None:
-        """Edges completed by this batch: new children with all parents so far,
-        and held children with this batch's new parents."""
-        events = self._events(batch_id)
-        new = events.where(F.col("batch_id") == batch_id)
-        old = events.where(F.col("batch_id") < batch_id)
-
-        def parents(df: DataFrame) -> DataFrame:
-            return df.where(F.col("kind").isin("p", "c")).select(
-                F.col("kind").alias("parent_kind"), F.col("id").alias("parent_id"),
-                F.col("person_id").alias("owner_id"), "batch_id")
-
-        def children(df: DataFrame) -> DataFrame:
-            kind = F.col("kind")
-            is_reply = F.col("parent_comment_id").isNotNull()
-            return df.where(kind.isin("c", "l")).select(
-                F.when((kind == "c") & is_reply, F.lit("c")).otherwise(F.lit("p")).alias("parent_kind"),
-                F.when((kind == "c") & is_reply, F.col("parent_comment_id"))
-                .otherwise(F.col("post_id")).alias("parent_id"),
-                F.col("person_id").alias("actor_id"), "ts",
-                F.when(kind == "l", F.lit("like")).when(is_reply, F.lit("reply"))
-                .otherwise(F.lit("comment")).alias("kind"))
-
-        # The first arrival of a parent id is the parent.
-        all_parents = parents(events)
-        first = all_parents.groupBy("parent_kind", "parent_id").agg(
-            F.min(F.struct("batch_id", "owner_id")).alias("f")).select(
-            "parent_kind", "parent_id", F.col("f.batch_id").alias("p_batch"), F.col("f.owner_id").alias("owner_id"))
-        fresh = children(new).join(first, ["parent_kind", "parent_id"])
-        held = children(old).join(first.where(F.col("p_batch") == batch_id), ["parent_kind", "parent_id"])
-        edges = fresh.unionByName(held).select("owner_id", "actor_id", "ts", "kind").withColumn(
-            "batch_id", F.lit(batch_id))
-        self._write_parts(edges, "edges", "batch_id")
-
-    def _hourly_windows(self, batch_id: int, lo: int | None, hi: int | None) -> None:
-        all_edges = self.read("edges").where(F.col("batch_id") <= batch_id)
-        ends = F.unix_millis(window_end("ts", HOUR_MS))
-        # Windows to write: newly closed ones, and closed ones that edges found
-        # in this batch fall into (children whose parent arrived late).
-        fresh = all_edges.where(F.col("batch_id") == batch_id)
-        if lo is not None:
-            touched = (fresh.where(F.unix_millis("ts") < lo)
-                       .select(F.explode(F.sequence(ends, ends + 3 * HOUR_MS, F.lit(HOUR_MS))).alias("e"))
-                       .where(F.col("e") <= lo).distinct())
-        else:
-            touched = None
-        all_ends = all_edges.select(F.explode(F.sequence(ends, ends + 3 * HOUR_MS, F.lit(HOUR_MS))).alias("e"))
-        closing = all_ends.where(
-            (F.lit(True) if lo is None else F.col("e") > lo) & (F.lit(True) if hi is None else F.col("e") <= hi))
-        targets = closing if touched is None else closing.unionByName(touched)
-        targets = cut_lineage(targets.distinct())
-        bounds = targets.agg(F.min("e").alias("a"), F.max("e").alias("b")).first()
-        if bounds["a"] is None:
-            return
-        edges = all_edges.where((F.unix_millis("ts") >= bounds["a"] - 4 * HOUR_MS)
-                                & (F.unix_millis("ts") < bounds["b"])).drop("batch_id")
-        keep = targets.select(F.timestamp_millis("e").alias("window_end"))
-        pairs = ia.pair_counts(edges).join(keep, "window_end", "left_semi")
-        self._write_parts(pairs.withColumn("batch_id", F.lit(batch_id)), "pair_counts", "batch_id")
-        tgts, cand, sparse = self.static_features()
-        recs = rc.whom_to_follow(edges, tgts, cand, sparse, ia.pair_counts(edges),
-                                 ia.online_persons(edges), k=self.k).join(keep, "window_end", "left_semi")
-        recs = cut_lineage(recs)
-        self._write_parts(recs.withColumn("batch_id", F.lit(batch_id)), "recommendations", "batch_id")
-        self._emit(batch_id, "follow", reports.follow_report(recs))
+        self.spark, self.sink = spark, sink
+        work, delay_ms = work.rstrip("/"), delay_seconds * 1000
+        profiles = None
+        if profiles_root:
+            p = Profiles(spark, profiles_root)
+            targets, candidates = cut_lineage(p.targets), cut_lineage(p.candidates)
+            profiles = targets, candidates, cut_lineage(
+                rc.sparse_static_features(targets, candidates, p.places, p.orgs, p.interests, p.knows))
+        self.outbox = {kind: BatchTable(spark, f"{work}/results_{kind}", "topic string, window_end timestamp, value string, batch long")
+                       for kind in RESULT_TOPICS}
+        self.intake = Intake(spark, work, delay_ms, redelivery_hours)
+        self.responses = Responses(spark, work, delay_ms, keep_days, k, profiles, self._send)
+        self.post_totals = PostTotals(spark, work, self._send)
+
+    def _stages(self, source: DataFrame):
+        """Name, plan and batch function of the three queries."""
+        yield "intake", lambda: source, self.intake.process
+        yield "responses", lambda: self.responses.plan(self.intake.events.follow()), self.responses.process
+        yield "post_totals", lambda: self.post_totals.plan(self.responses.buckets.follow()), self.post_totals.process
+
+    def _start(self, name: str, plan, process, checkpoint: str, **trigger) -> StreamingQuery:
+        earlier = self.spark.conf.get(STATE_STORE)
+        self.spark.conf.set(STATE_STORE, ROCKSDB)  # state outgrows the memory; a query keeps the settings it starts with
+        try:
+            return (plan().writeStream.outputMode("update").foreachBatch(process)
+                    .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}").trigger(**trigger).start())
+        finally:
+            self.spark.conf.set(STATE_STORE, earlier)
+
+    def start(self, source: DataFrame, checkpoint: str, every: str = "30 seconds") -> list[StreamingQuery]:
+        """Follow ``source`` without end, with a batch ``every`` so often."""
+        return [self._start(*stage, checkpoint, processingTime=every) for stage in self._stages(source)]
+
+    def run(self, source: DataFrame, checkpoint: str) -> None:
+        """Process what ``source`` holds now, and stop."""
+        for stage in self._stages(source):
+            self._start(*stage, checkpoint, availableNow=True).awaitTermination()
+
+    def finish(self, source: DataFrame, checkpoint: str) -> None:
+        """Process the rest of a feed that has ended, and close every window."""
+        intake, *others = self._stages(source)
+        self._start(*intake, checkpoint, availableNow=True).awaitTermination()
+        self.intake.end()
+        for stage in others:
+            self._start(*stage, checkpoint, availableNow=True).awaitTermination()
+
+    def _send(self, kind: str, report: DataFrame, batch: int) -> None:
+        outbox = self.outbox[kind]
+        outbox.add(report.select(F.lit(RESULT_TOPICS[kind]).alias("topic"), "window_end",
+                                 F.col("message").alias("value"), F.lit(batch).alias("batch")), batch)
+        if self.sink:
+            self.sink(outbox.read(batch, batch).select("topic", F.col("window_end").cast("string").alias("key"), "value"))
 
     # results ---------------------------------------------------------------
-    def output(self, name: str) -> DataFrame:
-        """An output table; for windowed outputs, each window as last written."""
-        df = self.read(name)
-        if df is None:
-            raise RuntimeError(f"no {name} written yet under {self.work}")
-        if name in ("post_stats", "window_activity", "pair_counts", "recommendations"):
-            latest = df.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
-            df = df.join(latest, ["window_end", "batch_id"], "left_semi")
-        return df
+    def results(self) -> DataFrame:
+        """What the result topics hold: the newest message of each topic and window."""
+        newest = Window.partitionBy("topic", "window_end").orderBy(F.desc("batch"))
+        return (self.sent().withColumn("place", F.row_number().over(newest)).where("place = 1")
+                .select("topic", "window_end", F.col("value").alias("message")))
+
+    def sent(self) -> DataFrame:
+        """Every message sent, with the batch that sent it."""
+        return self.outbox["post_stats"].read().unionByName(self.outbox["follow"].read())
 
     def late_event_count(self) -> int:
-        return self.output("progress").agg(F.sum("late_events")).first()[0] or 0
+        """Events dropped so far because they were late."""
+        return self.intake.count("late")

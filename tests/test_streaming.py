@@ -1,4 +1,4 @@
-"""The feed stream, stopped and restarted over arrival-ordered files, ends with
+"""The live service, stopped and restarted over arrival-ordered files, ends with
 the batch definitions over the on-time events, on a small sample and on the
 odd tables (bad and redelivered messages, repeated keys)."""
 
@@ -8,11 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from socialspark.functions import reports
 from socialspark.operators import interactions as ia
 from socialspark.operators import post_stats as ps
 from socialspark.plans import feed
 from socialspark.plans.recommendations import Profiles, recommend_from_edges
-from socialspark.streaming.feed_stream import FeedStreamJob
+from socialspark.streaming.feed_stream import FeedStreamJob, feed_files
 from tests.conftest import assert_frames_match
 
 
@@ -21,10 +22,14 @@ def sample(request, data_dir):
     return os.path.join(data_dir, request.param)
 
 
+class Broken(Exception):
+    pass
+
+
 @pytest.fixture(scope="module")
 def streamed(spark, sample):
-    """Stage the feed as three files by arrival time, stream the first two,
-    stop, add the third, restart from the same checkpoint and finish."""
+    """Stage the feed as three files by arrival time.  Stream the first two, with
+    a sink that fails once, then add the third, restart and finish."""
     work = tempfile.mkdtemp(prefix="socialspark-stream-")
     source = f"{work}/source"
     messages = spark.read.parquet(f"{sample}/event_messages.parquet")
@@ -41,59 +46,71 @@ def streamed(spark, sample):
         os.makedirs(source, exist_ok=True)
         os.link(f"{staged}/{name}", f"{source}/part-{i}.parquet")
 
+    topics, failures = {}, [Broken()]
+
+    def sink(messages):
+        sent = messages.collect()
+        for row in sent[:len(sent) // 2 if failures else None]:
+            topics[row.topic, row.key] = row.value
+        if failures:
+            raise failures.pop()
+
+    def service():
+        return FeedStreamJob(spark, f"{work}/out", profiles_root=sample, sink=sink)
+
     publish(0)
+    with pytest.raises(Exception, match="Broken"):
+        service().run(feed_files(spark, source), f"{work}/checkpoint")
     publish(1)
-    first = FeedStreamJob(spark, f"{work}/out", profiles_root=sample)
-    first.run(source, f"{work}/checkpoint", max_files_per_trigger=1)
+    service().run(feed_files(spark, source), f"{work}/checkpoint")
     publish(2)
-    restarted = FeedStreamJob(spark, f"{work}/out", profiles_root=sample)
-    restarted.run(source, f"{work}/checkpoint", max_files_per_trigger=1)
-    restarted.finish()
+    restarted = service()
+    restarted.finish(feed_files(spark, source), f"{work}/checkpoint")
+    restarted.topics = topics
     return restarted
 
 
-def test_three_batches_were_processed(streamed):
-    assert streamed.output("progress").count() == 3
+@pytest.fixture(scope="module")
+def on_time(spark, sample):
+    return feed.on_time_events(spark, sample)
 
 
 def test_late_events_are_dropped_and_counted(spark, sample, streamed):
     assert streamed.late_event_count() == feed.late_messages(spark, sample).count()
 
 
-def test_post_stats_equal_batch_definition(spark, sample, streamed):
-    expected = ps.active_post_stats(feed.feed_activity(feed.on_time_events(spark, sample)))
-    actual = streamed.output("post_stats").select(*expected.columns)
-    assert_frames_match(actual.toPandas(), expected.toPandas())
+def test_rejects_equal_batch_definition(spark, sample, streamed):
+    expected = feed.message_rejects(spark, sample)
+    assert_frames_match(streamed.intake.rejects.read().select(*expected.columns).toPandas(), expected.toPandas())
 
 
-def test_window_activity_equals_batch_definition(spark, sample, streamed):
-    expected = ps.window_counts(feed.feed_activity(feed.on_time_events(spark, sample)))
-    actual = streamed.output("window_activity").select(*expected.columns)
+def test_post_stats_equal_batch_definition(on_time, streamed):
+    expected = ps.active_post_stats(feed.feed_activity(on_time))
+    actual = streamed.post_totals.post_stats.read().select(*expected.columns)
     assert_frames_match(actual.toPandas(), expected.toPandas())
 
 
-def test_edges_pairs_and_recommendations_equal_batch_definition(spark, sample, streamed):
-    edges = feed.feed_edges(feed.on_time_events(spark, sample))
-    assert_frames_match(streamed.output("edges").select(*edges.columns).toPandas(), edges.toPandas())
+def test_window_activity_equals_batch_definition(on_time, streamed):
+    expected = ps.window_counts(feed.feed_activity(on_time))
+    assert_frames_match(streamed.responses.window_activity().select(*expected.columns).toPandas(), expected.toPandas())
+
+
+def test_edges_pairs_and_recommendations_equal_batch_definition(spark, sample, on_time, streamed):
+    edges = feed.feed_edges(on_time)
+    assert_frames_match(streamed.responses.edges.read().select(*edges.columns).toPandas(), edges.toPandas())
     pairs = ia.pair_counts(edges)
-    assert_frames_match(streamed.output("pair_counts").select(*pairs.columns).toPandas(), pairs.toPandas())
+    assert_frames_match(streamed.responses.pair_counts.read().select(*pairs.columns).toPandas(), pairs.toPandas())
     recs = recommend_from_edges(edges, Profiles(spark, sample))
-    assert_frames_match(streamed.output("recommendations").select(*recs.columns).toPandas(), recs.toPandas())
-
-
-def test_reports_emitted_as_windows_close(streamed):
-    from pyspark.sql import Window
-
-    from socialspark.functions import reports
-    results = streamed.output("results")
-    post = results.where(F.col("topic") == "post_stats_results")
-    assert post.groupBy("window_end").count().where("count > 1").count() == 0
-    assert post.count() == streamed.output("post_stats").select("window_end").distinct().count()
-    # A follow report is re-emitted only when a late parent corrects a closed
-    # window; the latest emission is the final report.
-    follow = results.where(F.col("topic") == "follow_results")
-    latest = (follow.withColumn("r", F.row_number().over(
-        Window.partitionBy("window_end").orderBy(F.desc("emitted_batch"))))
-        .where("r = 1").select("window_end", F.col("value").alias("message")))
-    final = reports.follow_report(streamed.output("recommendations"))
-    assert_frames_match(latest.toPandas(), final.toPandas())
+    assert_frames_match(streamed.responses.recommendations.read().select(*recs.columns).toPandas(), recs.toPandas())
+
+
+def test_topics_hold_the_newest_report_of_every_window(streamed):
+    expected = reports.post_stats_report(streamed.post_totals.post_stats.read()).withColumn("topic", F.lit("resultStream1")).unionByName(
+        reports.follow_report(streamed.responses.recommendations.read()).withColumn("topic", F.lit("resultStream2")))
+    assert_frames_match(streamed.results().toPandas(), expected.toPandas())
+    sent = {(r.topic, r.key): r.message for r in streamed.results().withColumn("key", F.col("window_end").cast("string")).collect()}
+    assert streamed.topics == sent
+
+
+def test_a_post_report_is_sent_once(streamed):
+    assert streamed.sent().where("topic = 'resultStream1'").groupBy("window_end").count().where("count > 1").isEmpty()
