@@ -75,9 +75,16 @@ class WindowTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, windows: int) -> None:
+        """Write the rows of about so many ``windows``.
+
+        The windows of a long catch-up are dealt over all tasks.  A few are split
+        instead, as each may hold many rows.
+        """
         claim_output(self.spark, self.path, rows.schema)
-        (rows.hint("rebalance", "window_end").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        tasks = self.spark.sparkContext.defaultParallelism
+        rows = rows.repartition(tasks, "window_end") if windows > tasks else rows.hint("rebalance", "window_end")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_end").parquet(self.path))
 
     def read(self) -> DataFrame:

@@ -157,7 +157,7 @@ class Responses:
             recent = self.hours.read(self._first_batch(lo, (SPAN_HOURS + 1) * HOUR_MS, n), n)
             due = changed.unionByName(ends(recent).where((F.col("e") > lo) & (F.col("e") <= hi)))
         due = cut_lineage(due.distinct())
-        first = due.agg(F.min("e")).first()[0]
+        first, count = due.agg(F.min("e"), F.count("*")).first()
         if first is None:
             return
         hour = F.explode(F.sequence(F.col("e") - (SPAN_HOURS - 1) * HOUR_MS, F.col("e"), F.lit(HOUR_MS)))
@@ -167,7 +167,7 @@ class Responses:
                             .groupBy("hour_end", "owner_id", "actor_id").agg(F.sum("n").alias("n")))
         windows = due.select(F.timestamp_millis("e").alias("window_end"))
         pairs = cut_lineage(ia.pair_counts_of_hours(hours, SPAN_HOURS).join(windows, "window_end", "left_semi"))
-        self.pair_counts.replace(pairs)
+        self.pair_counts.replace(pairs, count)
         if self.profiles is None:
             return
         targets, candidates, static = self.profiles
@@ -175,7 +175,7 @@ class Responses:
         busy = (hours.select(F.col("hour_end").alias("window_end")).distinct().join(windows, "window_end", "left_semi")
                 .select((F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND")).alias("ts")))
         found = cut_lineage(rc.whom_to_follow(busy, targets, candidates, static, pairs, online, k=self.k))
-        self.recommendations.replace(found)
+        self.recommendations.replace(found, count)
         self.send("follow", reports.follow_report(found), n)
 
     def window_activity(self) -> DataFrame:
