@@ -10,7 +10,7 @@ from socialspark.functions.time import HALF_HOUR_MS, HOUR_MS, utc_day, window_en
 from socialspark.operators import post_stats as ps
 from socialspark.plans.cleaned import cleaned_export
 from socialspark.plans.cleaning import CLEANED_TABLES_SQL
-from socialspark.session import write_owned
+from socialspark.session import output_path, write_by_window
 
 
 def _activity(spark: SparkSession, root: str) -> DataFrame:
@@ -24,8 +24,11 @@ def post_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_post_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Every half hour with activity: lifetime counts of each post active in the last 12 h."""
-    return ps.active_post_stats(_activity(spark, root))
+    """Every half hour with activity: lifetime counts of each post active in the last 12 h.
+
+    Also written to the job's output folder, partitioned by ``window_end``.
+    """
+    return write_active_post_stats(spark, root, output_path(spark, root, "active_post_stats"))
 
 
 def active_post_stats_all_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -33,9 +36,9 @@ def active_post_stats_all_windows(spark: SparkSession, root: str) -> DataFrame:
     return ps.active_post_stats(_activity(spark, root), emit_empty_windows=True)
 
 
-def write_active_post_stats(spark: SparkSession, root: str, out: str) -> None:
+def write_active_post_stats(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the active-post report partitioned by ``window_end`` (rerun overwrites)."""
-    write_owned(active_post_stats(spark, root), out, partition_by=["window_end"])
+    return write_by_window(ps.active_post_stats(_activity(spark, root)), out)
 
 
 def active_posts_per_window(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from socialspark.operators import interactions as ia
 from socialspark.operators import recommend as rc
 from socialspark.plans.cleaned import cleaned_export
 from socialspark.plans.cleaning import CLEANED_TABLES_SQL
-from socialspark.session import cut_lineage, use_utc, write_owned
+from socialspark.session import cut_lineage, output_path, use_utc, write_by_window
 from socialspark.sources import tables
 
 
@@ -118,19 +118,26 @@ def common_interests(spark: SparkSession, root: str) -> DataFrame:
     return rc.common_interests(p.targets, p.candidates, p.interests)
 
 
-def whom_to_follow(spark: SparkSession, root: str) -> DataFrame:
-    """Every hour with an interaction, the top five people each target should follow."""
+def _recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommend_from_edges(_edges(spark, root), Profiles(spark, root))
 
 
-def write_whom_to_follow(spark: SparkSession, root: str, out: str) -> None:
+def whom_to_follow(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly top-five recommendations for every target.
+
+    Also written to the job's output folder, partitioned by ``window_end``.
+    """
+    return write_whom_to_follow(spark, root, output_path(spark, root, "whom_to_follow"))
+
+
+def write_whom_to_follow(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the recommendations partitioned by ``window_end`` (rerun overwrites)."""
-    write_owned(whom_to_follow(spark, root), out, partition_by=["window_end"])
+    return write_by_window(_recommendations(spark, root), out)
 
 
 def follow_report(spark: SparkSession, root: str) -> DataFrame:
     """Text message per hourly window with a block of recommendations per target."""
-    return reports.follow_report(whom_to_follow(spark, root))
+    return reports.follow_report(_recommendations(spark, root))
 
 
 def follow_acceptance(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +152,7 @@ def follow_acceptance(spark: SparkSession, root: str) -> DataFrame:
 
 def recommendation_changes(spark: SparkSession, root: str) -> DataFrame:
     """Windows where a target's recommended set differs from its previous window."""
-    recs = whom_to_follow(spark, root)
+    recs = _recommendations(spark, root)
     return changes_of(recs)
 
 

@@ -156,16 +156,27 @@ def output_schema(spark: SparkSession, path: str) -> StructType | None:
 
 
 def write_owned(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None, **options) -> None:
-    """Overwrite ``path`` with ``df`` if the folder is absent or ours."""
+                partition_by: list[str] | None = None, many_keys: bool = False, **options) -> None:
+    """Overwrite ``path`` with ``df`` if the folder is absent or ours.
+
+    ``many_keys`` says that no partition key holds a large share of the rows.
+    Keys are then dealt over all tasks.
+    """
     spark = df.sparkSession
     claim_output(spark, path, df.schema)
     if partition_by:
         # Cluster rows by the partition key so each task writes few files, but
         # let adaptive execution split a key holding a large share of the rows
         # (a topic, a batch) over many tasks instead of funnelling it into one.
-        df = df.hint("rebalance", *partition_by)
+        df = (df.repartition(spark.sparkContext.defaultParallelism, *partition_by) if many_keys
+              else df.hint("rebalance", *partition_by))
     writer = df.write.mode("overwrite").format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def write_by_window(df: DataFrame, path: str) -> DataFrame:
+    """Write a report with one folder per ``window_end`` and return it as written."""
+    write_owned(df, path, partition_by=["window_end"], many_keys=True)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

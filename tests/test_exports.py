@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from socialspark.plans import cleaning
+from socialspark.plans import cleaning, post_stats, recommendations
 from socialspark.plans.cleaned import cleaned_export
 from socialspark.session import output_path
 from socialspark.sources import export_csv
@@ -72,3 +72,16 @@ def test_jobs_replace_their_own_outputs(spark):
     clean = output_path(spark, root, "clean_social_export")
     assert_same_rows(spark.read.parquet(f"{clean}/posts"), cleaning.clean_posts(spark, root))
     assert_same_rows(spark.read.parquet(f"{clean}/likes"), likes)
+
+
+@pytest.mark.parametrize("job", [post_stats.active_post_stats, recommendations.whom_to_follow])
+def test_reports_are_written_by_window_and_replaced(spark, job):
+    root = write_tables(spark, golden_tables())
+    first = job(spark, root).toPandas()
+    again = job(spark, root)
+    assert len(first) > 0
+    assert_frames_match(again.toPandas(), first)
+    out = output_path(spark, root, job.__name__)
+    windows = [n for n in os.listdir(out.removeprefix("file:")) if n.startswith("window_end=")]
+    assert len(windows) == first["window_end"].nunique()
+    assert_frames_match(spark.read.parquet(out).select(*first.columns).toPandas(), first)
