@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialspark.functions.time import HOUR_MS, window_end
@@ -147,6 +147,32 @@ def common_interests(tgts: DataFrame, candidates: DataFrame, interests: DataFram
         F.array_sort(F.collect_list("tag_id")).alias("tags"))
 
 
+def static_leaders(tgts: DataFrame, cand_ids: DataFrame, sparse: DataFrame, k: int) -> DataFrame:
+    """Each target's first ``k`` candidates by static score, ties to the lower id.
+
+    People without any feature in common score 0.  The lowest ids of these are
+    looked up only for targets with fewer than ``k`` better candidates.
+    """
+    order = Window.partitionBy("person_id").orderBy(F.desc("static_score"), "candidate_id")
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place")
+
+    known = sparse.select("person_id", "candidate_id", "static_score")
+    counts = known.groupBy("person_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("static_score") > 0).alias("better"))
+    need = cut_lineage(tgts.select("person_id").join(counts, "person_id", "left")
+                       .where(F.coalesce("better", F.lit(0)) < k)
+                       .select("person_id", (F.coalesce("n", F.lit(0)) + k).alias("ids")))
+    most = need.agg(F.max("ids")).first()[0]
+    if most is None:
+        return first(known)
+    lowest = (cand_ids.orderBy("candidate_id").limit(int(most))
+              .withColumn("place", F.row_number().over(Window.orderBy("candidate_id"))))
+    others = (need.join(lowest, F.col("place") <= F.col("ids")).select("person_id", "candidate_id")
+              .join(known, ["person_id", "candidate_id"], "left_anti").withColumn("static_score", F.lit(0).cast("long")))
+    return first(first(known).unionByName(others))
+
+
 def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, sparse: DataFrame,
                    pairs: DataFrame, online: DataFrame, k: int = 5,
                    w: Weights = DEFAULT_WEIGHTS) -> DataFrame:
@@ -156,63 +182,30 @@ def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, spa
     ``pairs`` is the symmetric four-hour pair count (``window_end, person_id,
     other_id, n``) and ``online`` the four-hour online set (``window_end,
     person_id``); ``sparse`` holds the non-zero static features.
+
+    Being online and interacting can only add to a score.  So besides the people
+    a target interacted with, only two short lists can hold its top ``k``: the
+    first ``k`` by static score of all candidates, and of those online.  However
+    many people are online, few are scored.
     """
     if w.online < 0 or w.interaction < 0:
         raise ValueError("candidate pruning needs non-negative dynamic weights")
     cand_ids = candidates.select(F.col("person_id").alias("candidate_id"))
-    windows = edges.select(window_end("ts", HOUR_MS).alias("window_end")).distinct()
-    # One block per (window, target) is the output's own frame: hours of the
-    # period times the targets.
-    grid = windows.crossJoin(tgts.select("person_id"))
-
+    windows = cut_lineage(edges.select(window_end("ts", HOUR_MS).alias("window_end")).distinct())
+    block = ["window_end", "person_id"]
+    # Only the targets' rows of the pair counts can score.
+    target_pairs = (pairs.join(tgts.select("person_id"), "person_id", "left_semi").join(windows, "window_end", "left_semi")
+                    .select(*block, F.col("other_id").alias("candidate_id"), F.col("n").alias("interactions")))
     online_c = (online.select("window_end", F.col("person_id").alias("candidate_id"))
                 .join(windows, "window_end", "left_semi").join(cand_ids, "candidate_id", "left_semi"))
-    interacting = (pairs.join(tgts.select("person_id"), "person_id")
-                   .withColumnRenamed("other_id", "candidate_id")
-                   .join(cand_ids, "candidate_id", "left_semi").join(windows, "window_end", "left_semi")
-                   .select("window_end", "person_id", "candidate_id"))
-    online_static = online_c.join(sparse.select("person_id", "candidate_id"), "candidate_id").select(
-        "window_end", "person_id", "candidate_id")
-    explicit = interacting.unionByName(online_static).distinct()
-    explicit = cut_lineage(explicit)
-    x = cut_lineage(grid.join(explicit.groupBy("window_end", "person_id").agg(F.count(F.lit(1)).alias("x")),
-                              ["window_end", "person_id"], "left").select(
-        "window_end", "person_id", F.coalesce("x", F.lit(0)).alias("x")))
-
-    # Other online people: lowest ids first, 5 + x of them per (window, target).
-    # The literal bound lets Spark keep a partial top-k per task before the
-    # shuffle, so a window with very many online people stays spread out.
-    bound = int(x.agg(F.max("x")).first()[0] or 0) + k
-    x_by_window = x.groupBy("window_end").agg(F.max("x").alias("xmax"))
-    ranked_online = (online_c.withColumn(
-        "r", F.row_number().over(Window.partitionBy("window_end").orderBy("candidate_id")))
-        .where(F.col("r") <= bound)
-        .join(x_by_window, "window_end").where(F.col("r") <= F.col("xmax") + k))
-    online_pad = ranked_online.join(x, "window_end").where(F.col("r") <= F.col("x") + k).select(
-        "window_end", "person_id", "candidate_id")
-
-    # Offline people with static features: best 5 + x by static score.
-    x_by_target = x.groupBy("person_id").agg(F.max("x").alias("xmax"))
-    ranked_static = (sparse.withColumn("q", F.row_number().over(
-        Window.partitionBy("person_id").orderBy(F.desc("static_score"), "candidate_id")))
-        .where(F.col("q") <= bound)
-        .join(x_by_target, "person_id").where(F.col("q") <= F.col("xmax") + k))
-    static_pad = ranked_static.join(x, "person_id").where(F.col("q") <= F.col("x") + k).select(
-        "window_end", "person_id", "candidate_id")
-
-    considered = explicit.unionByName(online_pad).unionByName(static_pad).distinct()
-    # Only the targets' rows of the pair counts can score.
-    target_pairs = pairs.join(tgts.select("person_id"), "person_id", "left_semi")
     zero = F.lit(0)
 
-    def scored(blocks: DataFrame) -> DataFrame:
-        joined = (blocks
+    def scored(rows: DataFrame) -> DataFrame:
+        joined = (rows
                   .join(online.select("window_end", F.col("person_id").alias("candidate_id"),
                                       F.lit(w.online).alias("is_online")),
                         ["window_end", "candidate_id"], "left")
-                  .join(target_pairs.select("window_end", "person_id", F.col("other_id").alias("candidate_id"),
-                                            F.col("n").alias("interactions")),
-                        ["window_end", "person_id", "candidate_id"], "left")
+                  .join(target_pairs, [*block, "candidate_id"], "left")
                   .join(sparse, ["person_id", "candidate_id"], "left"))
         return joined.select(
             (F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start"), "window_end",
@@ -226,33 +219,34 @@ def whom_to_follow(edges: DataFrame, tgts: DataFrame, candidates: DataFrame, spa
             F.coalesce("static_score", zero).cast("long").alias("static_score")).withColumn(
             "score", F.col("is_online") + F.col("interactions") * w.interaction + F.col("static_score"))
 
-    order = Window.partitionBy("window_end", "person_id").orderBy(F.desc("score"), "candidate_id")
-
-    def best(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-    ranked = cut_lineage(best(scored(considered)))
-    # People without any feature score 0.  They matter only to blocks whose
-    # k-th score is 0 or less.  Of the lowest ids such a block needs k, plus one
-    # for each person who is online or shares a feature and so is no such person.
-    full = ranked.where((F.col("rank") == k) & (F.col("score") > 0)).select("window_end", "person_id")
-    open_blocks = grid.join(full, ["window_end", "person_id"], "left_anti")
-    online_count = online_c.groupBy("window_end").agg(F.count(F.lit(1)).alias("n_online"))
-    static_count = sparse.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_static"))
-    need = cut_lineage(open_blocks.join(online_count, "window_end", "left").join(static_count, "person_id", "left")
-                       .select("window_end", "person_id",
-                               (F.coalesce("n_online", zero) + F.coalesce("n_static", zero) + k).alias("ids")))
+    def best(rows: DataFrame, *order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*block).orderBy(*order, "candidate_id"))
+        return rows.withColumn("rank", place).where(F.col("rank") <= k)
+
+    # The literal k lets each task drop all but its first k rows before the shuffle.
+    similar = online_c.join(sparse.select("person_id", "candidate_id", "static_score"), "candidate_id")
+    everyone = windows.crossJoin(static_leaders(tgts, cand_ids, sparse, k).select("person_id", "candidate_id"))
+    considered = (target_pairs.join(cand_ids, "candidate_id", "left_semi").select(*block, "candidate_id")
+                  .unionByName(best(similar, F.desc("static_score")).select(*block, "candidate_id"))
+                  .unionByName(everyone).distinct())
+    ranked = cut_lineage(best(scored(considered), F.desc("score")))
+
+    # People who are online but have no feature in common score ``w.online``.  They
+    # matter where the k-th score is no higher: then few similar people are online,
+    # and the lowest online ids, as many more as there are of these, hold k others.
+    full = ranked.where((F.col("rank") == k) & (F.col("score") > w.online)).select(*block)
+    grid = windows.crossJoin(tgts.select("person_id"))
+    need = cut_lineage(grid.join(full, block, "left_anti")
+                       .join(similar.groupBy(*block).agg(F.count(F.lit(1)).alias("n")), block, "left")
+                       .select(*block, (F.coalesce("n", zero) + k).alias("ids")))
     most = need.agg(F.max("ids")).first()[0]
-    if most is None:
-        result = ranked
-    else:
-        lowest = (cand_ids.orderBy("candidate_id").limit(int(most))
-                  .withColumn("place", F.row_number().over(Window.orderBy("candidate_id"))))
-        padding = (need.join(lowest, F.col("place") <= F.col("ids"))
-                   .select("window_end", "person_id", "candidate_id")
-                   .join(ranked, ["window_end", "person_id", "candidate_id"], "left_anti"))
-        result = best(ranked.drop("rank").unionByName(scored(padding)))
-    return result.select("window_start", "window_end", "person_id", F.col("rank").cast("int"), "candidate_id",
+    if most is not None:
+        by_id = Window.partitionBy("window_end").orderBy("candidate_id")
+        lowest = online_c.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= int(most))
+        others = (need.join(lowest, "window_end").where("place <= ids").select(*block, "candidate_id")
+                  .join(ranked, [*block, "candidate_id"], "left_anti"))
+        ranked = best(ranked.drop("rank").unionByName(scored(others)), F.desc("score"))
+    return ranked.select("window_start", "window_end", "person_id", F.col("rank").cast("int"), "candidate_id",
                          "is_online", "interactions", "same_location", "same_organisation", "common_tags",
                          "is_friend", F.col("score").cast("long"))
 
