@@ -6,23 +6,15 @@ Score of candidate ``c`` for target ``t`` at hourly window end ``E``::
     static = w_location * same_location + w_organisation * same_organisation
              + w_tag * common_tags + friend_penalty * is_friend
 
-Scoring every person for every target and window would be windows x
-targets x persons rows.  Instead the candidates of each (window, target)
-are assembled from equi-joins that can only produce rows with a reason to
-rank, plus exact padding:
-
-* people who interacted with the target in the window, and people online
-  in the window who share a static feature with the target;
-* other online people, whose score is exactly the online weight: only the
-  lowest ids can rank, and at most ``5 + x`` of them are needed where ``x``
-  counts the rows above;
-* offline people with a static feature, whose score is their static score:
-  only the best ``5 + x`` by static score can rank;
-* offline people without any feature, who score 0: needed only when fewer
-  than ``k`` candidates score above 0, which bounds how many low ids to take.
-
-The final ranking over that union equals the ranking over all candidates as
-long as the dynamic weights are not negative.
+Being online and interacting can only add to a score, so three short lists hold
+each (window, target) block's top ``k``, and only these people are scored:
+
+* everyone who interacted with the target in the window;
+* the first ``k`` of all candidates by static score, found once per target;
+* the first ``k`` by static score of the people online in the window.
+
+The result equals the ranking over all candidates as long as the dynamic weights
+are not negative.
 """
 
 from __future__ import annotations
@@ -51,9 +43,14 @@ class Weights:
 DEFAULT_WEIGHTS = Weights()
 
 
-def latest_value(dim: DataFrame, value: str) -> DataFrame:
-    """One value per person from a dimension that may list several: the highest."""
-    return dim.groupBy("person_id").agg(F.max(value).alias(value), F.count(F.lit(1)).alias("rows"))
+def latest_value(dim: DataFrame, value: str, order: str | None = None) -> DataFrame:
+    """One value per person from a dimension that may list several.
+
+    The value of the row with the highest ``order`` wins, ties going to the higher
+    value.  Without ``order`` the highest value does.
+    """
+    last = F.max(F.struct(order or value, F.col(value).alias("_value")))["_value"]
+    return dim.groupBy("person_id").agg(last.alias(value), F.count(F.lit(1)).alias("rows"))
 
 
 def profile(persons: DataFrame, places: DataFrame, orgs: DataFrame, interests: DataFrame,

@@ -230,6 +230,23 @@ def reply_latency(spark: SparkSession, root: str) -> DataFrame:
         (F.unix_millis("ts") - F.unix_millis("parent_ts")).alias("latency_ms"))
 
 
+def conversation_response_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per thread and pair of people who answered each other in it, the
+    milliseconds that each answer took after the comment it answers."""
+    comments = cleaned_export(spark, root).comments
+    asked = comments.select(F.col("comment_id").alias("parent_comment_id"), F.col("person_id").alias("other_id"),
+                            F.unix_millis("ts").alias("asked_ms"))
+    answers = comments.join(asked, "parent_comment_id").where("person_id <> other_id").select(
+        "post_id", F.least("person_id", "other_id").alias("person_a"), F.greatest("person_id", "other_id").alias("person_b"),
+        (F.col("person_id") < F.col("other_id")).alias("by_a"), (F.unix_millis("ts") - F.col("asked_ms")).alias("lag"))
+    lags = answers.groupBy("post_id", "person_a", "person_b").agg(
+        F.sort_array(F.collect_list(F.when(F.col("by_a"), F.col("lag")))).alias("a_lags_ms"),
+        F.sort_array(F.collect_list(F.when(~F.col("by_a"), F.col("lag")))).alias("b_lags_ms"))
+    both = F.sort_array(F.concat("a_lags_ms", "b_lags_ms"))
+    return lags.where("size(a_lags_ms) > 0 AND size(b_lags_ms) > 0").withColumn(
+        "median_lag_ms", F.element_at(both, F.ceil(F.size(both) / 2).cast("int")))
+
+
 def reply_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of reply latency per parent kind
     (mergeable quantile sketches, rank error at most 0.01 %)."""
@@ -419,6 +436,18 @@ SELECT c.comment_id, 'comment', c.parent_comment_id, epoch_ms(c.ts) - epoch_ms(p
 FROM clean_comments c JOIN clean_comments pc ON pc.comment_id = c.parent_comment_id
 """
 
+CONVERSATION_RESPONSE_LAG_SQL = CLEANED_TABLES_SQL + """,
+answers AS (
+    SELECT c.post_id, c.person_id AS who, p.person_id AS whom, epoch_ms(c.ts) - epoch_ms(p.ts) AS lag
+    FROM clean_comments c JOIN clean_comments p ON p.comment_id = c.parent_comment_id WHERE c.person_id <> p.person_id
+)
+SELECT post_id, least(who, whom) AS person_a, greatest(who, whom) AS person_b,
+       list(lag ORDER BY lag) FILTER (WHERE who < whom) AS a_lags_ms,
+       list(lag ORDER BY lag) FILTER (WHERE who > whom) AS b_lags_ms,
+       quantile_disc(lag, 0.5) AS median_lag_ms
+FROM answers GROUP BY ALL HAVING count(DISTINCT who) = 2
+"""
+
 # The report text, assembled with string_agg from the statistics SQL above.
 POST_STATS_REPORT_SQL = "SELECT window_end, 'WindowStart: ' || strftime(window_start, '%Y-%m-%dT%H:%M:%SZ') || " + """
        ' WindowEnd: ' || strftime(window_end, '%Y-%m-%dT%H:%M:%SZ') || ' #results: ' || count(*) || chr(10) ||

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from socialspark.functions import reports
+from socialspark.functions.time import utc_day
 from socialspark.operators import interactions as ia
 from socialspark.operators import recommend as rc
 from socialspark.plans.cleaned import cleaned_export
@@ -156,6 +157,26 @@ def recommendation_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes_of(recs)
 
 
+def recommendation_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Per target and UTC day: hours reported, distinct people recommended, and
+    hours whose first-ranked person differs from the hour reported before."""
+    return stability_of(_recommendations(spark, root))
+
+
+def stability_of(recs: DataFrame) -> DataFrame:
+    """``recommendation_stability`` of given recommendations.
+
+    A window belongs to the day on which it starts.  The first window of a target
+    is no change.
+    """
+    recs = cut_lineage(recs.select("person_id", "window_start", "rank", "candidate_id", utc_day("window_start").alias("day")))
+    before = F.lag("candidate_id").over(Window.partitionBy("person_id").orderBy("window_start"))
+    leaders = (recs.where("rank = 1").withColumn("changed", F.coalesce(F.col("candidate_id") != before, F.lit(False)))
+               .groupBy("person_id", "day").agg(F.count(F.lit(1)).alias("hours"), F.count_if("changed").alias("first_changes")))
+    people = recs.groupBy("person_id", "day").agg(F.count_distinct("candidate_id").alias("recommended"))
+    return leaders.join(people, ["person_id", "day"]).select("person_id", "day", "hours", "recommended", "first_changes")
+
+
 def changes_of(recs: DataFrame) -> DataFrame:
     sets = recs.groupBy("person_id", "window_end").agg(F.array_sort(F.collect_set("candidate_id")).alias("cur"))
     prev = F.lag("cur").over(Window.partitionBy("person_id").orderBy("window_end"))
@@ -436,6 +457,15 @@ SELECT person_id, window_end,
 FROM paired WHERE prev IS NULL OR prev <> cur
 """
 
+RECOMMENDATION_STABILITY_SQL = """
+SELECT person_id, CAST(window_start AS DATE) AS day, count(DISTINCT window_end) AS hours,
+       count(DISTINCT candidate_id) AS recommended,
+       count(*) FILTER (WHERE rank = 1 AND candidate_id <> earlier) AS first_changes
+FROM (SELECT *, lag(candidate_id) OVER (PARTITION BY person_id, rank ORDER BY window_end) AS earlier
+      FROM (""" + WHOM_TO_FOLLOW_SQL + """))
+GROUP BY ALL
+"""
+
 # The report text, assembled with string_agg from the ranking SQL above.
 FOLLOW_REPORT_SQL = """
 WITH blocks AS (

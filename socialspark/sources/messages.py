@@ -123,11 +123,6 @@ def kafka_source_options(bootstrap: str, topics: list[str]) -> dict[str, str]:
             "startingOffsets": "earliest"}
 
 
-def kafka_sink_options(bootstrap: str, topic: str, checkpoint: str) -> dict[str, str]:
-    """Options for ``writeStream.format('kafka')`` publishing ``key``/``value`` rows."""
-    return {"kafka.bootstrap.servers": bootstrap, "topic": topic, "checkpointLocation": checkpoint}
-
-
 def read_kafka_feed(spark, bootstrap: str, topics: list[str] | None = None):
     """The live feed from Kafka as a streaming DataFrame in the feed's shape
     (``topic, partition, offset, published_at, value``), ready for the feed
@@ -138,15 +133,15 @@ def read_kafka_feed(spark, bootstrap: str, topics: list[str] | None = None):
                     F.col("value").cast("string").alias("value")))
 
 
-def publish_to_kafka(messages_df: DataFrame, bootstrap: str) -> None:
-    """Publish encoded events (``topic, value``) to their topics in one batch write."""
-    (messages_df.select("topic", "value").write.format("kafka")
-     .option("kafka.bootstrap.servers", bootstrap).save())
+def broker_sink(bootstrap: str, form: str = "kafka"):
+    """A function that publishes rows of ``topic``, ``value`` and perhaps ``key`` to the broker.
 
-
-def stream_results_to_kafka(results, bootstrap: str, checkpoint: str):
-    """Stream result messages (``topic, window_end, value``) to their result
-    topics, keyed by window end, as a streaming query."""
-    return (results.select("topic", F.col("window_end").cast("string").alias("key"), "value")
-            .writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
-            .option("checkpointLocation", checkpoint).start())
+    Takes encoded events as well as the live service's result messages.  Topics
+    that keep only the newest message per key suit the latter.  ``form`` names the
+    data source that writes to the broker.
+    """
+    def send(messages_df: DataFrame) -> None:
+        columns = [c for c in ("topic", "key", "value") if c in messages_df.columns]
+        (messages_df.select(*columns).write.format(form)
+         .option("kafka.bootstrap.servers", bootstrap).mode("append").save())
+    return send

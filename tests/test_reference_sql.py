@@ -30,6 +30,8 @@ CASES = [
     (post_stats.post_stats_report, post_stats.POST_STATS_REPORT_SQL),
     (recommendations.follow_report, recommendations.FOLLOW_REPORT_SQL),
     (recommendations.follow_acceptance, recommendations.FOLLOW_ACCEPTANCE_SQL),
+    (recommendations.recommendation_stability, recommendations.RECOMMENDATION_STABILITY_SQL),
+    (post_stats.conversation_response_lag, post_stats.CONVERSATION_RESPONSE_LAG_SQL),
     (cleaning.thread_participation, cleaning.THREAD_PARTICIPATION_SQL),
     (feed.feed_rejects_by_reason, feed.FEED_REJECTS_BY_REASON_SQL),
     (post_stats.post_activity, post_stats.POST_ACTIVITY_SQL),
