@@ -17,23 +17,32 @@ from socialspark.session import cut_lineage
 from socialspark.sources.tables import read_table
 
 TOXIC_FROM = 0.7
+ROW = "document"
+
+
+def _as_one_column(docs: DataFrame) -> DataFrame:
+    """The text, and beside it the whole row, so that no new column can take the place of an old one."""
+    return docs.select("text", F.struct(*docs.columns).alias(ROW))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose language can be told."""
-    found = language_id.identify_languages(docs, language_id.fit_dictionaries(docs), keep=docs.columns)
-    return found.where("NOT rejected").select(docs.columns)
+    found = language_id.identify_languages(_as_one_column(docs), language_id.fit_dictionaries(docs), keep=[ROW])
+    return found.where("NOT rejected").select(f"{ROW}.*")
 
 
 def harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that do not look toxic."""
     model = toxicity.fit(docs, read_table(spark, folder, "labels"))
-    return toxicity.score_toxicity(docs, model, keep=docs.columns).where(F.col("score") < TOXIC_FROM).select(docs.columns)
+    return toxicity.score_toxicity(_as_one_column(docs), model, keep=[ROW]).where(F.col("score") < TOXIC_FROM).select(f"{ROW}.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of each group of documents that are equal but for white space."""
-    return _without(docs, exact_dedup.exact_copies(docs).where("NOT kept"))
+    """Keep one of each group of documents that are equal but for white space, and one of each repeated row."""
+    kept = _without(docs, exact_dedup.exact_copies(docs).where("NOT kept"))
+    again = cut_lineage(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    return (kept.join(again, "doc_id", "left_anti").select(docs.columns)
+            .unionByName(kept.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
