@@ -7,13 +7,19 @@ several of their rarest shingles, so only those are indexed:
 * a heavy (large) set, for which there would be too many pairs, is entered
   under single ones, and these inverted lists are scanned.
 
-Of each list only links to its most typical member are tried at first.  Where
-that leaves a list in several components, the pairs across them follow.
+The smaller set of a linked pair shares more of its shingles than the larger
+one must.  It can therefore be found under fewer of them, and entries tell
+whether they may serve the smaller set.  Passages that many documents share are
+common, so a text that is mostly its own never gets as far as entering them as
+the smaller one.
+
+Every set is compared with the most typical set it meets first.  Only the pairs
+that could still join two components follow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +44,8 @@ SKETCH_BITS = 21
 FLUSH_ENTRIES = 2_000_000
 DOCS_PER_OWNER = 1000
 BLOCK_MEMBERS = 2048
+DEALT_MEMBERS = 8192
+STAR_MEMBERS = 512
 PAIR_COST = 3  # of trying a candidate, in index entries
 
 _WEIGHTS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -47,6 +55,7 @@ _SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("sig", pa.int64()
 _ENTRIES = pa.schema([("owner", pa.int64()), ("keys", pa.binary()), ("sigs", pa.binary()), ("sizes", pa.binary()),
                       ("typical", pa.binary())])
 _FULL = pa.schema([("sig", pa.int64()), ("shingles", pa.binary())])
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -75,6 +84,11 @@ def required(n, percent: int):
     return -(-n * percent // 100)
 
 
+def required_by_smaller(n, percent: int):
+    """How many shingles a set of ``n`` shares at least with any linked set that is not smaller."""
+    return -(-2 * n * percent // (100 + percent))
+
+
 def light_limit(sizes: np.ndarray, partners: float, percent: int) -> int:
     """The largest size that is cheaper to enter by pairs of shingles than by single ones."""
     single = sizes - required(sizes, percent) + 1
@@ -108,7 +122,7 @@ def _enter(frequencies, light: int, percent: int, bits: int):
         keys = np.concatenate([k for k, _, _ in held.values()])
         lengths = [len(k) for k, _, _ in held.values()]
         sigs = np.repeat(np.fromiter(held, np.int64, len(held)), lengths)
-        sizes = np.repeat(np.array([n for _, n, _ in held.values()], np.uint32), lengths)
+        sizes = np.concatenate([n for _, n, _ in held.values()])  # doubled, plus 1 if the set may be the smaller one
         typical = np.repeat(np.array([t for _, _, t in held.values()], np.uint8), lengths)
         order = np.argsort(keys)
         owners = (keys[order] >> np.uint64(64 - bits)).astype(np.int64)
@@ -123,17 +137,22 @@ def _enter(frequencies, light: int, percent: int, bits: int):
         for b in batches:
             for found in shingle_sets(b["text"]):
                 n = len(found)
-                if n < 3 or (sig := signature(found)) in held:
-                    continue  # one or two shingles are linked with equal sets only
+                if n * 100 // percent == n == required(n, percent) or (sig := signature(found)) in held:
+                    continue  # the smallest sets are linked with equal ones only
                 often = common[(found & np.uint64((1 << SKETCH_BITS) - 1)).astype(np.int64)]
                 rare = found[np.argsort(often, kind="stable")[:n - required(n, percent) + 2]]
-                keys = []
+                fewer = n - required_by_smaller(n, percent) + 2
+                keys, smaller = [], []
                 if n <= light:
                     i, j = np.triu_indices(len(rare), 1)
                     keys.append(mix(rare[i] + rare[j] * _WEIGHTS[1]))
-                if n >= first_heavy:
-                    keys.append(rare[:-1])
-                held[sig] = np.concatenate(keys), n, min(255, int(8 * np.log2(often + 1).mean()))
+                    smaller.append(j < fewer)
+                if n >= first_heavy or n * percent <= 100:  # so small a set may share a single shingle
+                    single = rare[:n - required(n, percent) + 1]
+                    keys.append(single)
+                    smaller.append(np.arange(len(single)) < fewer - 1)
+                sizes = np.uint32(2 * n) + np.concatenate(smaller).astype(np.uint32)
+                held[sig] = np.concatenate(keys), sizes, min(255, int(8 * np.log2(often + 1).mean()))
                 count += len(held[sig][0])
             if count > FLUSH_ENTRIES:
                 yield from flush(held)
@@ -159,27 +178,30 @@ def _scan(percent: int):
         order = order[np.lexsort((sigs[order], 255 - typical[order], keys))]  # keys stay in place
         sigs, sizes = sigs[order], sizes[order].astype(np.int64)
         again = np.concatenate([[False], (sigs[1:] == sigs[:-1]) & (keys[1:] == keys[:-1])])
-        keys, sigs, sizes = keys[~again], sigs[~again], sizes[~again]
+        keys, sigs, marked = keys[~again], sigs[~again], sizes[~again]
+        sizes, smaller = marked >> 1, (marked & 1).astype(bool)
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         lengths = np.diff(np.append(starts, len(keys)))
         head = np.repeat(starts, lengths)
-        near = np.minimum(sizes, sizes[head]) * 100 >= np.maximum(sizes, sizes[head]) * percent
-        tried = near & (head != np.arange(len(keys)))
-        pairs = pd.DataFrame({"a": sigs[head[tried]], "b": sigs[tried], "n": 0, "list": 0}).drop_duplicates()
+        tried = np.minimum(sizes, sizes[head]) * 100 >= np.maximum(sizes, sizes[head]) * percent
+        tried &= (smaller & (sizes <= sizes[head])) | (smaller[head] & (sizes >= sizes[head]))
+        tried &= head != np.arange(len(keys))
+        pairs = (pd.DataFrame({"a": sigs[head[tried]], "b": sigs[tried]}).value_counts(sort=False)
+                 .rename("n").reset_index().assign(list=0))
         # Lists with the same members count once, under a name made of them.
-        names = np.add.reduceat(mix(sigs.view(np.uint64)), starts)
+        names = np.add.reduceat(mix(sigs.view(np.uint64) * np.uint64(2) + smaller), starts)
         _, first = np.unique(names, return_index=True)
         kept = np.zeros(len(starts), bool)
         kept[first] = True
-        kept = np.repeat(kept & (lengths > 2), lengths)
-        lists = pd.DataFrame({"a": sigs[kept], "b": 0, "n": sizes[kept],
+        kept = np.repeat(kept & (lengths > 2) & np.logical_or.reduceat(smaller, starts), lengths)
+        lists = pd.DataFrame({"a": sigs[kept], "b": 0, "n": marked[kept],
                               "list": np.repeat(names, lengths)[kept].view(np.int64)})
         return pd.concat([pairs, lists[lists["list"] != 0]])
     return run
 
 
-def _full_sets(wanted):
-    """The whole sets that candidates name, once per task."""
+def _wanted_sets(wanted, form: Callable[[np.ndarray], bytes]):
+    """The sets that candidates name, each in the given form and once per task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for b in batches:
@@ -190,50 +212,65 @@ def _full_sets(wanted):
             seen.update(sigs[hits].tolist())
             for lo in range(0, len(hits), 256):
                 part = hits[lo:lo + 256]
-                yield batch(_FULL, sigs[part], [sets[i].tobytes() for i in part])
+                yield batch(_FULL, sigs[part], [form(sets[i]) for i in part])
     return run
 
 
-def _linked(percent: int):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in frames:
-            keep = []
-            for x, y in zip(rows["x"], rows["y"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield rows.loc[keep, ["a", "b"]]
-    return run
+def _outline(shingles: np.ndarray) -> bytes:
+    """How many of a set's shingles fall into each of 256 bins."""
+    bins = np.bincount(shingles.view(np.uint8)[::8], minlength=256)
+    return np.minimum(bins, 255).astype(np.uint8).tobytes()
 
 
-def _outlines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many of a set's shingles fall into each of 256 bins."""
-    for rows in frames:
-        bins = [np.bincount(np.frombuffer(x, np.uint64).view(np.uint8)[::8], minlength=256) for x in rows["shingles"]]
-        yield pd.DataFrame({"node": rows["sig"], "outline": [np.minimum(b, 255).astype(np.uint8).tobytes()
-                                                             for b in bins]})
+def _linked(percent: int):
+    """Compare the sets of each star with its centre, which comes first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre, x = None, None
+        for rows in batches:
+            links = []
+            for a, b, y in zip(rows["a"].to_pylist(), rows["sig"].to_pylist(), rows["shingles"]):
+                y = np.frombuffer(y.as_buffer(), np.uint64)
+                if a == b:
+                    centre, x = a, y.copy()
+                elif a == centre:
+                    both = np.concatenate([x, y])
+                    both.sort(kind="stable")
+                    shared = int((both[1:] == both[:-1]).sum())
+                    if 100 * shared >= percent * (len(both) - shared):
+                        links.append((a, b))
+            if links:
+                yield batch(_LINKS, *zip(*links))
+    return run
 
 
 def _across(percent: int):
     """Pairs of one list in different components whose outlines allow a link.
 
-    Sets differ in at least as many shingles as their outlines do.
+    Sets differ in at least as many shingles as their outlines do.  A group of
+    rows holds many short lists, or two blocks of a long one.
     """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        node, root, n, part = (rows[c].to_numpy() for c in ("node", "root", "n", "part"))
-        outlines = np.stack([np.frombuffer(o, np.uint8) for o in rows["outline"]]).astype(np.int16)
-        one_block = rows["i"].iloc[0] == rows["j"].iloc[0]
-        found = []
-        for at in range(len(rows)):
-            near = (node > node[at]) & (root != root[at]) & (one_block | (part != part[at]))
-            near &= np.minimum(n, n[at]) * 100 >= np.maximum(n, n[at]) * percent
-            near = np.flatnonzero(near)
-            apart = np.abs(outlines[near] - outlines[at]).sum(1)
-            near = near[apart * (100 + percent) <= (n[near] + n[at]) * (100 - percent)]
-            found.append(pd.DataFrame({"a": node[at], "b": node[near]}))
-        return pd.concat(found)
+        rows = rows.sort_values(["list", "i", "j"])
+        node, root, n, part, lists, i, j = (rows[c].to_numpy() for c in ("node", "root", "n", "part", "list", "i", "j"))
+        n, smaller = n >> 1, n & 1
+        outlines = np.frombuffer(b"".join(rows["outline"]), np.uint8).reshape(-1, 256)
+        new = (lists[1:] != lists[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])
+        edges = np.concatenate([[0], np.flatnonzero(new) + 1, [len(rows)]])
+        ends = np.repeat(edges[1:], np.diff(edges))
+        starts = np.repeat(edges[:-1], np.diff(edges))
+        a, b = [node[:0]], [node[:0]]
+        for at in np.flatnonzero(smaller):
+            here = slice(starts[at], ends[at])
+            near = (root[here] != root[at]) & (n[here] >= n[at]) & (n[at] * 100 >= n[here] * percent)
+            if i[at] != j[at]:
+                near &= part[here] != part[at]
+            near = np.flatnonzero(near) + starts[at]
+            if len(near):
+                apart = np.abs(outlines[near].astype(np.int16) - outlines[at]).sum(1)
+                near = near[apart * (100 + percent) <= (n[near] + n[at]) * (100 - percent)]
+                a.append(np.full(len(near), node[at]))
+                b.append(node[near])
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
     return run
 
 
@@ -294,19 +331,37 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                                "owner long, keys binary, sigs binary, sizes binary, typical binary")
     found = cut_lineage(entries.groupBy("owner").applyInPandas(_scan(percent), "a long, b long, n long, list long"))
 
-    def full_sets(sigs: DataFrame) -> DataFrame:
+    def wanted_sets(sigs: DataFrame, form: Callable[[np.ndarray], bytes]) -> DataFrame:
         slots = sigs.mapInPandas(
             lambda frames: (pd.DataFrame({"slot": filter_slots(f["sig"].to_numpy())}) for f in frames), "slot long")
-        return cut_lineage(texts.mapInArrow(_full_sets(key_filter(slots)), "sig long, shingles binary")
-                           .dropDuplicates(["sig"]))
-
-    def verified(pairs: DataFrame, full: DataFrame) -> DataFrame:
-        return cut_lineage(pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
-                           .select("a", "b", "x", "y").mapInPandas(_linked(percent), "a long, b long"))
-
-    tried = cut_lineage(found.where("list = 0").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                        .distinct())
-    links = verified(tried, full_sets(tried.select(F.explode(F.array("a", "b")).alias("sig")).distinct()))
+        return texts.mapInArrow(_wanted_sets(key_filter(slots), form), "sig long, shingles binary").dropDuplicates(["sig"])
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs that are linked.
+
+        Pairs form stars around their busier ends.  A set goes once to each
+        star, and the centre once to each part of a large one.
+        """
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("sig")).groupBy("sig").count()
+        stars = cut_lineage(
+            pairs.join(ends.toDF("a", "x"), "a").join(ends.toDF("b", "y"), "b")
+            .withColumn("swap", F.struct("y", "b") > F.struct("x", "a"))
+            .select(F.when(F.col("swap"), F.col("b")).otherwise(F.col("a")).alias("a"),
+                    F.when(F.col("swap"), F.col("a")).otherwise(F.col("b")).alias("sig"),
+                    F.greatest("x", "y").alias("size"))
+            .select("a", "sig", F.pmod(F.xxhash64("sig"), F.ceil(F.col("size") / STAR_MEMBERS)).alias("part")))
+        places = stars.union(stars.select("a", F.col("a").alias("sig"), "part").distinct())
+        return cut_lineage(wanted_sets(places.select("sig"), np.ndarray.tobytes).join(places, "sig")
+                           .repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("sig"))
+                           .select("a", "sig", "shingles").mapInArrow(_linked(percent), "a long, b long"))
+
+    def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+        """The pairs whose ends are in different components."""
+        return (pairs.join(roots.toDF("a", "x"), "a", "left").join(roots.toDF("b", "y"), "b", "left")
+                .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b"))
+
+    tried = cut_lineage(found.where("list = 0").groupBy("a", "b").agg(F.sum("n").alias("lists")))
+    links = verified(tried.groupBy("b").agg(F.max_by("a", F.struct("lists", "a")).alias("a")).select("a", "b"))
     roots = components(links)
 
     members = (found.where("list <> 0").select("list", "n", F.col("a").alias("node")).distinct()
@@ -315,16 +370,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                                          F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
              .where("low <> high").select("list", "blocks"))
     members = cut_lineage(members.join(split, "list"))
-    if not members.isEmpty():
-        full = full_sets(members.select(F.col("node").alias("sig")).distinct())
-        # A long list is compared block by block, each pair of blocks in a group of its own.
-        blocks = (members.join(full.mapInPandas(_outlines, "node long, outline binary"), "node")
-                  .withColumn("part", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                  .withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other")))
-        across = cut_lineage(blocks.groupBy("list", "i", "j").applyInPandas(_across(percent), "a long, b long")
-                             .distinct().join(tried, ["a", "b"], "left_anti"))
-        roots = components(links.union(verified(across, full)))
+    # A long list is compared block by block, each pair of blocks in a group of its own.
+    blocks = (members.join(wanted_sets(members.select(F.col("node").alias("sig")), _outline).toDF("node", "outline"), "node")
+              .withColumn("part", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other")))
+    deals = 1 + members.count() // DEALT_MEMBERS
+    deal = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("list"), F.lit(deals))).otherwise(F.xxhash64("list", "i", "j"))
+    across = blocks.groupBy(deal.alias("deal")).applyInPandas(_across(percent), "a long, b long")
+    rest = cut_lineage(apart(tried.select("a", "b"), roots).union(across)
+                       .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    if not rest.isEmpty():
+        roots = components(links.union(verified(rest)))
     groups = sets.join(roots.toDF("sig", "root"), "sig", "left").withColumn("root", F.coalesce("root", "sig"))
     smallest = groups.where("sig IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first"))
     return (groups.join(smallest, "root", "left")

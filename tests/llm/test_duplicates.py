@@ -45,8 +45,13 @@ def test_exact_copies_equal_grouping_by_content(spark, texts):
             assert found[i].text_sha256 == hashlib.sha256(content.encode()).hexdigest()
 
 
-def test_near_duplicates_equal_all_pairs(spark, texts):
-    found = {r.doc_id: r for r in jaccard_join.near_duplicates(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
+@pytest.mark.parametrize("percent, block, star", [(75, 2048, 512), (75, 4, 2), (60, 4, 2), (50, 2048, 2)])
+def test_near_duplicates_equal_all_pairs(spark, texts, monkeypatch, percent, block, star):
+    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", block)
+    monkeypatch.setattr(jaccard_join, "STAR_MEMBERS", star)
+    texts = texts + ["a b c d e", "a b c d e f", "a b c d e f g", "a b c d e f g h"]  # one to four shingles
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    found = {r.doc_id: r for r in jaccard_join.near_duplicates(docs, percent).collect()}
     sets = []
     for text in texts:
         words = (text or "").lower().split()
@@ -54,7 +59,7 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     root = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
