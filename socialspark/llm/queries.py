@@ -70,13 +70,15 @@ def shingle_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
-    """Every document as subword pieces.
+    """Every document as subword pieces, and the text that these pieces give back.
 
     The model defaults to ``piece_bpe_32k.model`` in the folder that the
     environment variable ``TOKENIZER_DIR`` names.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepiece_codec.encode_documents(read_table(spark, root, "documents"), model_file)
+    encoded = sentencepiece_codec.encode_documents(read_table(spark, root, "documents"), model_file)
+    return (sentencepiece_codec.decode_documents(encoded, model_file)
+            .select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "text"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -225,10 +225,11 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id`` and ``text`` of encoded documents; null ``pieces`` give an empty text."""
+    """``doc_id``, ``pieces`` and ``text`` of encoded documents; null ``pieces`` give an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts = [codec(model_file).pieces.decode(x or ()) for x in b["pieces"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([b["doc_id"], b["pieces"], pa.array(texts, pa.string())],
+                                             ["doc_id", "pieces", "text"])
 
-    return encoded.select("doc_id", "pieces").mapInArrow(run, "doc_id long, text string")
+    return encoded.select("doc_id", "pieces").mapInArrow(run, "doc_id long, pieces array<int>, text string")
