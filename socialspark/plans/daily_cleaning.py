@@ -10,8 +10,10 @@ rejected likes of new posts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,12 +93,21 @@ class DailyCleaning:
         Any of the tables may be empty.  Rows may repeat, also across days.
         Null ids in ``blacklist`` are ignored.
         """
-        with temporary_tables(self.spark):
-            counts = [("posts", *self._update_posts(day, posts)),
-                      ("comments", *self._update_comments(day, comments, blacklist)),
-                      ("likes", *self._update_likes(day, likes))]
-            made = self.spark.createDataFrame(counts, "table_name string, added long, removed long")
-            write_owned(made.coalesce(1), f"{self.folder}/counts/day={day}")
+        def update_posts_and_likes() -> list[tuple]:
+            with temporary_tables(self.spark):
+                return [("posts", *self._update_posts(day, posts)), ("likes", *self._update_likes(day, likes))]
+
+        def update_comments() -> list[tuple]:
+            with temporary_tables(self.spark):
+                return [("comments", *self._update_comments(day, comments, blacklist))]
+
+        # Comments depend on neither posts nor likes, so both run side by side.
+        with ThreadPoolExecutor(2) as pool:
+            parts = [pool.submit(inheritable_thread_target(self.spark)(f))
+                     for f in (update_posts_and_likes, update_comments)]
+            counts = [row for part in parts for row in part.result()]
+        made = self.spark.createDataFrame(counts, "table_name string, added long, removed long")
+        write_owned(made.coalesce(1), f"{self.folder}/counts/day={day}")
 
     def _write(self, name: str, day: date, rows: DataFrame, added, removed) -> tuple[int, int]:
         """Write a day's versions and count the clean rows gained and lost on the way."""
@@ -107,7 +118,7 @@ class DailyCleaning:
         return seen.get.get("added", 0), seen.get.get("removed", 0)
 
     def _update_posts(self, day: date, posts: DataFrame) -> tuple[int, int]:
-        arrived = cut_lineage(cleaning.clean_posts(posts))
+        arrived = cleaning.clean_posts(posts)
         held = (self._current("posts", day).join(arrived.select("post_id"), "post_id", "left_semi")
                 .select("post_id", F.col("creation_date").alias("held_date")))
         replaces = F.col("held_date").isNotNull()
@@ -116,8 +127,9 @@ class DailyCleaning:
         return self._write("posts", day, changed, F.lit(True), F.col("replaces"))
 
     def _update_comments(self, day: date, comments: DataFrame, blacklist: DataFrame) -> tuple[int, int]:
-        banned = cut_lineage(blacklist.select("comment_id").where("comment_id IS NOT NULL").distinct())
-        write_owned(banned, f"{self.folder}/blacklist/day={day}")
+        path = f"{self.folder}/blacklist/day={day}"
+        write_owned(blacklist.select("comment_id").where("comment_id IS NOT NULL").distinct(), path)
+        banned = self.spark.read.schema("comment_id long").parquet(path)
         arrived = cut_lineage(cleaning.distinct_comments(comments).select(
             "comment_id", "person_id", F.col("creation_date").alias("ts"), "reply_to_post_id", "reply_to_comment_id"))
         held = self._current("comments", day)
@@ -175,13 +187,13 @@ class DailyCleaning:
         held = self._current("likes", day)
         copies = held.join(arrived, KEYS["likes"], "left_semi")
         new = arrived.join(copies, KEYS["likes"], "left_anti")
-        new_posts = self.spark.read.parquet(f"{self.folder}/posts/day={day}").select("post_id")
+        new_posts = self._stored("posts", None).where(F.col("day") == F.lit(day)).select("post_id")
         again = held.where(F.col("reason").isNotNull()).join(new_posts, "post_id", "left_semi")
         again = cut_lineage(again.select(*KEYS["likes"], F.col("reason").alias("old_reason")))
 
         liked = arrived.select("post_id").unionByName(again.select("post_id")).distinct()
         posts = self._stored("posts", None).where(F.col("day") <= F.lit(day)).join(liked, "post_id", "left_semi")
-        posts = cut_lineage(cleaning.clean_posts(posts))
+        posts = cleaning.clean_posts(posts)
         judged_new = cleaning.judge_likes(new.withColumnRenamed("ts", "creation_date"), posts)
         judged_again = (cleaning.judge_likes(again.withColumnRenamed("ts", "creation_date"), posts)
                         .join(again, KEYS["likes"]).where(~F.col("reason").eqNullSafe(F.col("old_reason"))))

@@ -68,7 +68,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if made is not None:
         made.append(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # a known schema spares a job that reads it from the files
 
 
 _scope = threading.local()
