@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -48,8 +49,9 @@ class Pieces:
                 self.bytes[int(self.text[i][3:5], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 usual.append(i)
-        self.byte_value = {int(i): b for b, i in enumerate(self.bytes) if i != model.unk_id()}
-        self.special = {i for i in range(size) if model.is_control(i)}
+        byte_value = {int(i): b for b, i in enumerate(self.bytes) if i != model.unk_id()}
+        self.said = [bytes([byte_value[i]]) if i in byte_value else b"" if model.is_control(i) else piece.encode()
+                     for i, piece in enumerate(self.text)]
         rank = {self.text[i]: r for r, i in enumerate(sorted(usual, key=lambda i: (-model.get_score(i), i)))}
         number = {self.text[i]: i for i in usual}
 
@@ -165,14 +167,8 @@ class Pieces:
 
     def decode(self, ids) -> str:
         """The text of a list of ids, without the space that encoding put in front."""
-        out = bytearray()
-        for i in ids:
-            i = int(i)
-            if i in self.byte_value:
-                out.append(self.byte_value[i])
-            elif i not in self.special:
-                out += self.text[i].encode()
-        return out.decode("utf-8", "replace").replace(SPACE_MARK, " ").removeprefix(" ")
+        said = b"".join(map(self.said.__getitem__, ids))
+        return said.decode("utf-8", "replace").replace(SPACE_MARK, " ").removeprefix(" ")
 
 
 class Codec:
@@ -228,7 +224,10 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``pieces`` and ``text`` of encoded documents; null ``pieces`` give an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = [codec(model_file).pieces.decode(x or ()) for x in b["pieces"].to_pylist()]
+            ids = b["pieces"].flatten().to_numpy().tolist()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(b["pieces"]), 0).to_numpy(zero_copy_only=False)).tolist()
+            decode = codec(model_file).pieces.decode
+            texts = [decode(ids[start:end]) for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([b["doc_id"], b["pieces"], pa.array(texts, pa.string())],
                                              ["doc_id", "pieces", "text"])
 
