@@ -49,9 +49,6 @@ class Pieces:
                 self.bytes[int(self.text[i][3:5], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 usual.append(i)
-        byte_value = {int(i): b for b, i in enumerate(self.bytes) if i != model.unk_id()}
-        self.said = [bytes([byte_value[i]]) if i in byte_value else b"" if model.is_control(i) else piece.encode()
-                     for i, piece in enumerate(self.text)]
         rank = {self.text[i]: r for r, i in enumerate(sorted(usual, key=lambda i: (-model.get_score(i), i)))}
         number = {self.text[i]: i for i in usual}
 
@@ -165,11 +162,6 @@ class Pieces:
                 if i == unknown else i.tobytes() for i, end in zip(own, np.cumsum(self.length[own])))
         return found
 
-    def decode(self, ids) -> str:
-        """The text of a list of ids, without the space that encoding put in front."""
-        said = b"".join(map(self.said.__getitem__, ids))
-        return said.decode("utf-8", "replace").replace(SPACE_MARK, " ").removeprefix(" ")
-
 
 class Codec:
     """Encodes texts word by word and remembers words."""
@@ -220,14 +212,24 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     return text_rows(docs).mapInArrow(run, "doc_id long, n_pieces long, pieces array<int>")
 
 
+@functools.cache
+def piece_bytes(model_file: str) -> list[bytes]:
+    """What every piece adds to a text; all that decoding needs of a model."""
+    model = SentencePieceProcessor(model_file=model_file)
+    return [b"" if model.is_control(i) else bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
+            else model.id_to_piece(i).encode() for i in range(model.get_piece_size())]
+
+
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``pieces`` and ``text`` of encoded documents; null ``pieces`` give an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ids = b["pieces"].flatten().to_numpy().tolist()
             ends = np.cumsum(pc.fill_null(pc.list_value_length(b["pieces"]), 0).to_numpy(zero_copy_only=False)).tolist()
-            decode = codec(model_file).pieces.decode
-            texts = [decode(ids[start:end]) for start, end in zip([0, *ends], ends)]
+            said = piece_bytes(model_file).__getitem__
+            # Encoding puts a space in front of a text.
+            texts = [b"".join(map(said, ids[start:end])).decode("utf-8", "replace").replace(SPACE_MARK, " ")
+                     .removeprefix(" ") for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([b["doc_id"], b["pieces"], pa.array(texts, pa.string())],
                                              ["doc_id", "pieces", "text"])
 
