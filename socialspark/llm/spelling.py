@@ -8,6 +8,10 @@ places, and equal ones meet in a join.  What is left of both words beside the
 chunk again differs by one edit, so it is cut the same way once more.  Without
 this, every pair of words with a common beginning or ending would be compared.
 An edit distance then decides about each pair that met.
+
+A table of words takes many times the memory of its file, all the more once its
+chunks are listed.  Joins of words therefore always meet by shuffle: judged by
+the file, Spark would gather them in its driver to send them to every task.
 """
 
 from __future__ import annotations
@@ -59,7 +63,7 @@ def near_words(words: DataFrame) -> DataFrame:
     pieces = _chunks(F.col("word"), chars, chars) + _chunks(F.col("word"), chars, chars - 1)
     longer = sized.select(F.col("word").alias("word2"), F.col("n").alias("n2"), F.col("chars").alias("chars2"),
                           F.explode(F.array(*pieces)).alias("chunk"))
-    met = shorter.join(longer, "chunk").where("chars < chars2 OR (chars = chars2 AND word < word2)")
+    met = shorter.hint("merge").join(longer, "chunk").where("chars < chars2 OR (chars = chars2 AND word < word2)")
     pairs = met.where(F.levenshtein("word", "word2", 1) == 1).select("word", "n", "word2", "n2").distinct()
     return pairs.select(F.inline(F.array(
         F.struct("word", F.col("word2").alias("near"), F.col("n2").alias("near_n")),
@@ -84,10 +88,10 @@ def group_variants(occurrences: DataFrame, min_chars: int = 5, min_count: int =
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
     is_form = -F.col("best.rank") >= ratio * F.col("n")
-    grouped = cut_lineage(words.join(best, "word", "left").select(
+    grouped = cut_lineage(words.hint("merge").join(best, "word", "left").select(
         "word", F.when(is_form, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(is_form, -F.col("best.rank")).alias("form_n")))
-    return grouped.join(_roots(grouped), "word", "left").select(
+    return grouped.hint("merge").join(_roots(grouped), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
@@ -100,7 +104,7 @@ def _roots(grouped: DataFrame) -> DataFrame:
     chains = grouped.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
     while True:
         onward = chains.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        longer = cut_lineage(chains.join(onward, "root", "left").select(
+        longer = cut_lineage(chains.hint("merge").join(onward, "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         chains = longer.select("word", "root")
         if longer.where("moved").isEmpty():

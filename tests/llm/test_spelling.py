@@ -43,6 +43,15 @@ def test_equal_to_all_pairs(spark):
         assert sorted(found, key=str) == expected(words, *limits)
 
 
+def test_words_are_never_gathered_in_one_place(spark, tmp_path):
+    spark.createDataFrame([("aaaaa", 9), ("aaaab", 3)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    near = spelling.near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert near.count() == 2
+    grouped = spelling.group_variants(spark.createDataFrame([("aaaaa",)] * 9 + [("aaaab",)] * 3, "word string"))
+    for found in (near, grouped):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_words_are_runs_of_latin_letters(spark):
     docs = spark.createDataFrame([(1, "Über-ÉTÉ x2Y\nIt's ﬁne", "s"), (2, None, None), (3, "", "")], "doc_id long, text string, word string")
     found = [tuple(r) for r in spelling.words_in(docs).collect()]
