@@ -17,14 +17,15 @@ from heapq import nlargest
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialspark.llm.common import add_columns, batch, sample_rows, text_rows
+from socialspark.llm.common import add_columns, batch, filter_slots, in_filter, key_filter, text_rows
 from socialspark.session import cut_lineage
 
-SAMPLE_PER_LABEL = 5000
 CACHED_WORDS = 500_000
+MOST_TRIGRAMS = 1_000_000  # a trigram that is rarer than one in so many tells nothing
 
 # Letters that a character is used for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -33,7 +34,7 @@ _EDGE = ".,;:!?#*%$&'\"()[]{}<>«»¿¡-_~=+/|"
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .\-_*]){3,}[^\W_](?![^\W_])")
 _STRETCHED = re.compile(r"(.)\1\1")
 _LETTERS = re.compile(r"[^\W\d_]+")
-_COUNTS = pa.schema([("letters", pa.bool_()), ("key", pa.string()), ("toxic", pa.int32()), ("n", pa.int64())])
+_COUNTS = pa.schema([("letters", pa.bool_()), ("key", pa.string()), ("n", pa.int64())])
 _SWAP, _DROP, _GAP = -1.5, -0.5, "^"
 
 
@@ -118,63 +119,108 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.evidence(text) + self.offset, -50, 50))))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts each feature occurs, and letter trigrams."""
-    held: dict[int, Counter] = {0: Counter(), 1: Counter()}
-    letters: Counter = Counter()
-    for b in batches:
-        for text, toxic in zip(b["text"].to_pylist(), b["toxic"].to_pylist()):
-            words = set(_LETTERS.findall(text.lower()))
-            held[int(toxic)].update({f for w in words for f in features(w)})
-            for word in words:
-                word = _GAP * 2 + word + _GAP
-                letters.update(word[i:i + 3] for i in range(len(word) - 2))
-    for is_letters, toxic, counts in ((False, 0, held[0]), (False, 1, held[1]), (True, 0, letters)):
-        if counts:
-            yield batch(_COUNTS, [is_letters] * len(counts), list(counts), [toxic] * len(counts), list(counts.values()))
-
-
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on one variable by Newton steps, with a weak pull to zero."""
+def _count(wanted: Broadcast | None):
+    """In how many texts each feature occurs, only the ``wanted`` ones if given, and letter trigrams."""
+
+    def counts(held: Counter, seen: Counter) -> Iterator[pa.RecordBatch]:
+        letters: Counter = Counter()
+        for word, n in seen.items():
+            word = _GAP * 2 + word + _GAP
+            for i in range(len(word) - 2):
+                letters[word[i:i + 3]] += n
+        for is_letters, found in ((False, held), (True, letters)):
+            if found:
+                yield batch(_COUNTS, [is_letters] * len(found), list(found), list(found.values()))
+            found.clear()
+        seen.clear()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, seen = Counter(), Counter()
+        known: dict[str, list[str]] = {}  # the features of each word in ``seen``
+        for b in batches:
+            for text in b["text"].to_pylist():
+                words = set(_LETTERS.findall(text.lower()))
+                for word in words:
+                    if word not in known:
+                        known[word] = [f for f in features(word) if wanted is None or f in wanted.value]
+                seen.update(words)
+                held.update(set().union(*map(known.__getitem__, words)))
+                if len(seen) > CACHED_WORDS:
+                    yield from counts(held, seen)
+                    known.clear()
+        yield from counts(held, seen)
+
+    return run
+
+
+def _rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` is in ``ids``, and a few others that the join with ``ids`` sorts out.
+
+    So texts without a label are never shuffled.
+    """
+    key = F.xxhash64("doc_id").alias("key")
+    wanted = key_filter(ids.select(key).mapInPandas(
+        lambda frames: (pd.DataFrame({"slot": filter_slots(f["key"].to_numpy())}) for f in frames), "slot long"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array(in_filter(wanted.value, b["key"].to_numpy()))).select(names)
+
+    rows = text_rows(docs)
+    names = rows.columns
+    return rows.select("*", key).mapInArrow(run, rows.schema)
+
+
+def _fit_curve(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Logistic regression on one variable by Newton steps, with a weak pull to zero.
+
+    ``n`` says how many texts have the values ``x`` and ``y``.
+    """
     rows, beta = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ beta, -30, 30)))
-        curvature = rows.T @ (rows * (p * (1 - p))[:, None]) + np.diag([0.1, 0.01])
-        beta += np.linalg.solve(curvature, rows.T @ (y - p) - np.array([0.1, 0.01]) * beta)
+        curvature = rows.T @ (rows * (n * p * (1 - p))[:, None]) + np.diag([0.1, 0.01])
+        beta += np.linalg.solve(curvature, rows.T @ (n * (y - p)) - np.array([0.1, 0.01]) * beta)
     return float(beta[0]), float(beta[1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Model:
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Reads at most ``per_label`` texts of either label, the ones whose ids hash
-    lowest.  Without texts of both labels the model scores everything near 0.
+    Every labelled text counts.  The model holds features that one in 500 toxic
+    texts has, so its size does not grow with the texts.  Without texts of both
+    labels the model scores everything near 0.
     """
-    chosen = sample_rows(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "toxic", per_label).drop("place")
-    sample = cut_lineage(text_rows(docs).join(F.broadcast(chosen), "doc_id"))
-    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
+    ids = [cut_lineage(labels.where(F.col("toxic") == toxic).select("doc_id")) for toxic in (0, 1)]
+    clean, toxic = (docs.select("doc_id").join(i, "doc_id").count() for i in ids)
+    if not clean or not toxic:
         return Model()
-    counts = cut_lineage(
-        sample.select("text", "toxic").mapInArrow(_count, "letters boolean, key string, toxic int, n long")
-        .groupBy("letters", "key").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum("n").alias("n"))
-        .where("n > 1"))
-    least = max(4, sizes[1] // 500)
-    ratio = (((F.col("toxic") + 0.5) / (sizes[1] + 1)) / ((F.col("n") - F.col("toxic") + 0.5) / (sizes[0] + 1)))
-    weights = (counts.where(~F.col("letters") & (F.col("toxic") >= least)).select("key", F.log(ratio).alias("w"))
+    texts = [_rows_with_ids(docs, i) for i in ids]
+
+    def count(label: int, wanted: Broadcast | None = None) -> DataFrame:
+        found = texts[label].join(ids[label], "doc_id").select("text").mapInArrow(_count(wanted), "letters boolean, key string, n long")
+        return cut_lineage(found.groupBy("letters", "key").agg(F.sum("n").alias("n")))
+
+    in_toxic = count(1)
+    frequent = in_toxic.where(~F.col("letters") & (F.col("n") >= max(4, toxic // 500))).select("key", F.col("n").alias("toxic"))
+    in_clean = count(0, docs.sparkSession.sparkContext.broadcast({r.key for r in frequent.collect()}))
+    ratio = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.coalesce("n", F.lit(0)) + 0.5) / (clean + 1))
+    weights = (frequent.join(in_clean.where(~F.col("letters")), "key", "left").select("key", F.log(ratio).alias("w"))
                .where("w > 4").collect())
-    letters = {r.key: r.n for r in counts.where("letters").where("n > 1").select("key", "n").collect()}
+    trigrams = in_toxic.unionByName(in_clean).where("letters").groupBy("key").agg(F.sum("n").alias("n"))
+    total = trigrams.agg(F.sum("n")).first()[0] or 0
+    letters = {r.key: r.n for r in trigrams.where(F.col("n") >= max(2, total // MOST_TRIGRAMS)).collect()}
     before: Counter = Counter()
     for key, n in letters.items():
         before[key[:2]] += n
     model = Model({r.key: r.w for r in weights}, {k: float(np.log(n / before[k[:2]])) for k, n in letters.items()})
 
-    def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in frames:
-            yield pd.DataFrame({"x": rows["text"].map(model.evidence).astype(float), "y": rows["toxic"].astype(float)})
-
-    curve = sample.select("text", "toxic").mapInPandas(weigh, "x double, y double").toPandas()
-    model.slope, model.offset = _fit_curve(curve["x"].to_numpy(), curve["y"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Rounded, the evidence takes some thousand values, however many texts there are.
+    points = [add_columns(texts[y], None, lambda found: {"x": [float(round(shared.value.evidence(t), 2)) for t in found]}, "x double")
+              .join(ids[y], "doc_id").groupBy("x").count().withColumn("y", F.lit(float(y))) for y in (0, 1)]
+    curve = points[0].unionByName(points[1]).toPandas()
+    model.slope, model.offset = _fit_curve(*(curve[c].to_numpy(float) for c in ("x", "y", "count")))
     return model
 
 

@@ -82,6 +82,16 @@ def test_clean_and_odd_texts_stay_clean(spark, toxic_model):
     assert all(r.score < 0.3 for r in toxicity.score_toxicity(docs, toxic_model).collect())
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # Made-up texts: among 12,000 clean ones, a handful of toxic ones holds each of two insults.
+    plain = "SELECT id AS doc_id, concat('the and that ', id % 97) AS text, 0 AS toxic FROM range(12000)"
+    insults = "SELECT id + 20000, concat('the and ', if(id % 2 = 0, 'moron', 'idiot')), 1 FROM range(40)"
+    data = spark.sql(f"{plain} UNION ALL {insults}")
+    model = toxicity.fit(data.drop("toxic"), data.drop("text"))
+    assert model.weights["moron$"] == pytest.approx(math.log((20.5 / 41) / (0.5 / 12001)))
+    assert model.score("you moron") > 0.7 > 0.1 > model.score("the and that")
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "idiot")], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
