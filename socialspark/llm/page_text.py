@@ -209,25 +209,31 @@ def align(wrapper: list[str], page: list[str]) -> list[str]:
 
 
 def infer(pages: list[str]) -> Wrapper:
-    """The wrapper of some pages of one host."""
+    """The wrapper of some pages of one host.
+
+    Texts that all pages have enter the expression as they are (in quotes), any
+    other text as a slot.  Those that the pages also have at the same place are
+    the template's own; the rest of them, and what fills the slots, is content.
+    """
     expression: list[str] = []
-    size, texts, seen = Counter(), Counter(), 0
-    for page in {p: None for p in pages}:
-        found, stream = blocks(page)
-        stream = fold(stream)
+    read = [blocks(page) for page in {p: None for p in pages}]
+    texts = Counter(t for found, _ in read for t in {b.text for b in found})
+    shared = {t for t, n in texts.items() if len(read) > 2 and n == len(read)}
+    for found, stream in read:
+        own = iter(found)
+        stream = fold([t if t != "#" or (text := next(own).text) not in shared else f'"{text}"' for t in stream])
         expression = align(expression, stream) if expression else stream
-        seen += 1
-        texts.update({b.text for b in found})
-        for b in found:
-            if not b.other and not b.linked:
-                for depth in range(1, len(b.path) + 1):
-                    size["/".join(b.path[:depth])] += len(b.text)
+    fixed = {t.rstrip("+")[1:-1] for t in expression if t[0] == '"' and t[-1] != "?"}
+    fixed = frozenset(fixed) if len(fixed) < len(texts) else frozenset()
+    size: Counter = Counter()
+    for b in (b for found, _ in read for b in found):
+        if not b.other and not b.linked and b.text not in fixed:
+            for depth in range(1, len(b.path) + 1):
+                size["/".join(b.path[:depth])] += len(b.text)
     whole = max(size.values(), default=0)
     # The innermost container that still holds nearly all running text.
     main = max((p for p, n in size.items() if n >= 0.9 * whole), key=lambda p: p.count("/"), default="")
-    # Text that stays the same where other text changes is the template's own.
-    fixed = {t for t, n in texts.items() if seen > 2 and n == seen}
-    return Wrapper(expression, main, frozenset(fixed) if len(fixed) < len(texts) else frozenset())
+    return Wrapper(expression, main, fixed)
 
 
 def extract(page: str, wrapper: Wrapper) -> str:
@@ -257,11 +263,10 @@ def main_texts(pages: DataFrame, per_host: int = PAGES_PER_HOST) -> DataFrame:
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         w = infer(group["html"].tolist())
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [" ".join(w.expression)], "main": [w.main],
-                             "fixed": [sorted(w.fixed)]})
+        return pd.DataFrame({"host": group["host"].iloc[:1], "main": [w.main], "fixed": [sorted(w.fixed)]})
 
     wrappers = cut_lineage(rows.join(chosen.distinct(), "page_id", "left_semi").groupBy("host").applyInPandas(
-        learn, "host string, wrapper string, main string, fixed array<string>"))
+        learn, "host string, main string, fixed array<string>"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

@@ -100,6 +100,16 @@ def test_wrapper_finds_the_container_that_varies():
     assert page_text.fold(list("abcbcbcd")) == ["a", "b+", "c", "d"]
 
 
+def test_the_expression_tells_template_text_from_content():
+    # Made-up pages: all hold the same three short texts, but "Thanks." stands now before, now after the template's own.
+    own, thanks = "<h4>Call now</h4><h5>Us</h5>", "<p>Thanks.</p>"
+    stories = [f"Story {i} tells of {'many ' * i}things" for i in range(4)]
+    made = [f"<html><body>{thanks * (i % 2)}{own}<h2>{s}</h2>{thanks * (1 - i % 2)}</body></html>" for i, s in enumerate(stories)]
+    wrapper = page_text.infer(made)
+    assert wrapper.fixed == {"Call now", "Us"}
+    assert [page_text.extract(p, wrapper) for p in made[:2]] == [f"{stories[0]} Thanks.", f"Thanks. {stories[1]}"]
+
+
 def test_nearest_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 10)
