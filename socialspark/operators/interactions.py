@@ -9,7 +9,7 @@ pre-aggregation instead of per raw event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialspark.functions.time import HOUR_MS, utc_day, window_end, window_start
@@ -72,8 +72,20 @@ def pair_counts_of_hours(hourly: DataFrame, span_hours: int = 4) -> DataFrame:
         hourly.select("hour_end", F.col("actor_id").alias("person_id"),
                       F.col("owner_id").alias("other_id"), "n"))
     per_hour = both.groupBy("hour_end", "person_id", "other_id").agg(F.sum("n").alias("n"))
-    return (_spread(per_hour, "hour_end", span_hours)
-            .groupBy("window_end", "person_id", "other_id").agg(F.sum("n").alias("n")))
+    # Each window is made by the pair's latest hour in it, which looks back for the
+    # earlier ones.  So every window comes out once, and none has to be aggregated.
+    by_pair = Window.partitionBy("person_id", "other_id").orderBy("hour_end")
+    earlier = [F.lag(F.struct("hour_end", "n"), k).over(by_pair).alias(f"before_{k}") for k in range(1, span_hours)]
+    rows = per_hour.select("*", F.lead("hour_end").over(by_pair).alias("next_hour"), *earlier)
+    hour = F.lit(HOUR_MS)
+    last = F.unix_millis("hour_end") + (span_hours - 1) * hour
+    ends = F.sequence(F.unix_millis("hour_end"), F.least(last, F.unix_millis("next_hour") - hour), hour)
+    total = F.col("n")
+    for k in range(1, span_hours):
+        inside = F.unix_millis(f"before_{k}.hour_end") > F.col("e") - span_hours * hour
+        total += F.when(inside, F.col(f"before_{k}.n")).otherwise(F.lit(0))
+    return rows.select("*", F.explode(ends).alias("e")).select(
+        F.timestamp_millis("e").alias("window_end"), "person_id", "other_id", total.alias("n"))
 
 
 def approx_pairs(edges: DataFrame, span_hours: int = 4) -> DataFrame:

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from socialspark.operators import interactions as ia
 from socialspark.operators import threads
 from socialspark.plans import cleaning, post_stats, recommendations
 from tests.conftest import assert_frames_match
@@ -132,3 +133,13 @@ def test_post_report_does_not_depend_on_chunking(spark, sf001):
     whole = {r.window_end: r.message for r in reports.post_stats_report(stats).collect()}
     chunked = {r.window_end: r.message for r in reports.post_stats_report(stats, chunk_ids=7).collect()}
     assert whole == chunked
+
+
+def optimised(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_four_hour_pair_counts_are_not_aggregated_once_spread_over_windows(spark):
+    edges = spark.sql("SELECT 1L AS owner_id, id % 3 AS actor_id, timestamp_seconds(id * 3000) AS ts FROM range(40)")
+    plan = optimised(ia.pair_counts(edges))  # the last step comes first
+    assert plan.index("Generate") < plan.index("Aggregate")
