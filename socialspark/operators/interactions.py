@@ -129,11 +129,11 @@ def mutual_pairs(edges: DataFrame) -> DataFrame:
 def daily_degrees(edges: DataFrame) -> DataFrame:
     """Per person and UTC day: distinct people responded to, and who responded."""
     dated = edges.where(F.col("owner_id") != F.col("actor_id")).withColumn("day", utc_day("ts"))
-    as_actor = dated.select(F.col("actor_id").alias("person_id"), "day",
-                            F.col("owner_id").alias("out_peer"), F.lit(None).cast("long").alias("in_peer"))
-    as_owner = dated.select(F.col("owner_id").alias("person_id"), "day",
-                            F.lit(None).cast("long").alias("out_peer"), F.col("actor_id").alias("in_peer"))
-    return as_actor.unionByName(as_owner).groupBy("person_id", "day").agg(
-        F.count_distinct("out_peer").alias("out_degree"),
-        F.count_distinct("in_peer").alias("in_degree"),
-        F.count(F.lit(1)).alias("interactions"))
+    as_actor = dated.select(F.col("actor_id").alias("person_id"), "day", F.col("owner_id").alias("peer"), F.lit(True).alias("out"))
+    as_owner = dated.select(F.col("owner_id").alias("person_id"), "day", F.col("actor_id").alias("peer"), F.lit(False).alias("out"))
+    # One row per peer and direction; two distinct counts at once would copy every interaction for each.
+    peers = as_actor.unionByName(as_owner).groupBy("person_id", "day", "out", "peer").agg(F.count(F.lit(1)).alias("n"))
+    return peers.groupBy("person_id", "day").agg(
+        F.count_if(F.col("out") & F.col("peer").isNotNull()).alias("out_degree"),
+        F.count_if(~F.col("out") & F.col("peer").isNotNull()).alias("in_degree"),
+        F.sum("n").alias("interactions"))
