@@ -216,8 +216,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     model = Model({r.key: r.w for r in weights}, {k: float(np.log(n / before[k[:2]])) for k, n in letters.items()})
 
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    # Rounded, the evidence takes some thousand values, however many texts there are.
-    points = [add_columns(texts[y], None, lambda found: {"x": [float(round(shared.value.evidence(t), 2)) for t in found]}, "x double")
+    # Rounded, the evidence takes a bounded number of values, however many texts there are.
+    points = [add_columns(texts[y], None, lambda found: {"x": [float(round(shared.value.evidence(t), 4)) for t in found]}, "x double")
               .join(ids[y], "doc_id").groupBy("x").count().withColumn("y", F.lit(float(y))) for y in (0, 1)]
     curve = points[0].unionByName(points[1]).toPandas()
     model.slope, model.offset = _fit_curve(*(curve[c].to_numpy(float) for c in ("x", "y", "count")))
