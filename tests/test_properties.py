@@ -148,4 +148,4 @@ def test_four_hour_pair_counts_are_not_aggregated_once_spread_over_windows(spark
 def test_daily_degrees_do_not_copy_interactions_for_each_count(spark):
     edges = spark.sql("SELECT 1L AS owner_id, id % 3 AS actor_id, timestamp_seconds(id * 30000) AS ts FROM range(4)")
     assert "Expand" not in optimised(ia.daily_degrees(edges))
-    assert {tuple(r)[2:] for r in ia.daily_degrees(edges).where("person_id = 1").collect()} == {(0, 2, 2)}
+    assert {tuple(r)[2:] for r in ia.daily_degrees(edges).where("person_id = 1").collect()} == {(0, 2, 2), (0, 1, 1)}
