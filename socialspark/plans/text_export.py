@@ -46,7 +46,7 @@ def read_typed(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame,
         ok = typed(name).isNotNull()
         good = good & (ok if c.endswith("!") else ok | F.col(name).isNull())
     checked = cut_lineage(text.select(F.struct(*(typed(c).alias(c) for c in names)).alias("row"), good.alias("good"),
-                                      F.when(~good, F.to_json(F.struct(*names))).alias("record")))
+                                      F.when(~good, F.to_json(F.struct(*names))).alias("record")), compression="zstd")
     rejects = checked.where("NOT good").select("record", F.lit(BAD_FIELD).alias("reason")).unionByName(
         unreadable.select("record", "reason"))
     return checked.where("good").select("row.*"), rejects.select(F.lit(table).alias("table_name"), "record", "reason")
@@ -70,7 +70,7 @@ def clean_text_export(spark: SparkSession, folder: str, out: str) -> DataFrame:
         unread = rejects if unread is None else unread.unionByName(rejects)
     write_owned(unread, f"{out}/unread")
 
-    distinct = cut_lineage(cleaning.distinct_comments(comments))
+    distinct = cleaning.distinct_comments(comments)  # not stored, as only the export needs the texts
     chains = cut_lineage(threads.resolve_reply_chains(
         distinct.select("comment_id", "reply_to_post_id", "reply_to_comment_id"), blacklist))
     clean_posts = cut_lineage(cleaning.clean_posts(posts))
@@ -78,7 +78,7 @@ def clean_text_export(spark: SparkSession, folder: str, out: str) -> DataFrame:
     roots = chains.where(F.col("status") == threads.ROOT).select("comment_id", "post_id")
     export = cut_lineage(distinct.join(roots, "comment_id").select(
         "comment_id", "person_id", "creation_date", "location_ip", "content", "post_id",
-        F.coalesce("reply_to_comment_id", F.lit(ABSENT)).alias("reply_to_comment_id"), "place_id"))
+        F.coalesce("reply_to_comment_id", F.lit(ABSENT)).alias("reply_to_comment_id"), "place_id"), compression="zstd")
 
     write_text_table(clean_posts, f"{out}/posts")
     write_text_table(export, f"{out}/comments")

@@ -44,6 +44,19 @@ def test_every_text_comes_back(spark, blocks):
     assert bad.count() == 0
 
 
+def test_records_of_one_line_are_read_without_a_shuffle(spark):
+    path = folder()
+    write_text_table(spark.createDataFrame([(1, "a"), (2, "b\nc")], "id long, content string"), path)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        good, _ = read_text_table(spark, path, ["id", "content"])
+        assert "hashpartitioning" not in good._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, good.collect())) == [("1", "a"), ("2", "b\nc")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_fields_are_found_by_name_and_bad_records_set_apart(spark, blocks):
     path = folder()
     os.makedirs(path)
