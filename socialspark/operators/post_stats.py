@@ -48,29 +48,19 @@ def running_totals(act: DataFrame, size_ms: int = HALF_HOUR_MS) -> DataFrame:
 
     Distinct users are exact: each (post, person) counts once, in the window
     of its first activity, and a running sum of those first appearances
-    gives the lifetime distinct count.  Both aggregates are keyed by (post,
-    bucket) or (post, person), so a hot post spreads over many tasks; the
-    running sum then sees at most one row per post and window.
+    gives the lifetime distinct count.  The activity itself is shuffled once, by
+    (post, person), and its counts by (post, bucket), so a hot post spreads over
+    many tasks; the running sum then sees at most one row per post and window.
     """
-    bucketed = act.withColumn("window_end", window_end("ts", size_ms))
-    per_bucket = bucketed.groupBy("post_id", "window_end").agg(
+    by_person = Window.partitionBy("post_id", "person_id").orderBy(F.asc_nulls_last("ts"))
+    firsts = act.withColumn("is_new", (F.row_number().over(by_person) == 1).cast("long"))
+    merged = firsts.groupBy("post_id", window_end("ts", size_ms).alias("window_end")).agg(
         F.count(F.lit(1)).alias("new_activity"),
         F.sum("is_comment").cast("long").alias("comments"),
         F.sum("is_reply").cast("long").alias("replies"),
         F.sum("is_like").cast("long").alias("likes"),
         F.max("ts").alias("last_activity"),
-        F.lit(0).cast("long").alias("new_users"))
-    first_seen = (bucketed.groupBy("post_id", "person_id").agg(F.min("window_end").alias("window_end"))
-                  .groupBy("post_id", "window_end").agg(F.count(F.lit(1)).alias("new_users")))
-    zero = F.lit(0).cast("long")
-    combined = per_bucket.unionByName(first_seen.select(
-        "post_id", "window_end", zero.alias("new_activity"), zero.alias("comments"),
-        zero.alias("replies"), zero.alias("likes"),
-        F.lit(None).cast("timestamp").alias("last_activity"), "new_users"))
-    merged = combined.groupBy("post_id", "window_end").agg(
-        F.sum("new_activity").alias("new_activity"), F.sum("comments").alias("comments"),
-        F.sum("replies").alias("replies"), F.sum("likes").alias("likes"),
-        F.max("last_activity").alias("last_activity"), F.sum("new_users").alias("new_users"))
+        F.sum("is_new").alias("new_users"))
     upto = Window.partitionBy("post_id").orderBy("window_end").rowsBetween(Window.unboundedPreceding, 0)
     return merged.select(
         "post_id", "window_end", "new_activity",
