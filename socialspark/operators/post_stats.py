@@ -131,9 +131,7 @@ def active_post_stats(act: DataFrame, emit_empty_windows: bool = False,
     snaps = active_snapshots(totals, size_ms, active_ms, refresh_ms)
     if emit_empty_windows:
         return snaps
-    # Windows holding activity are the buckets of the totals themselves, so
-    # the activity is aggregated once for both sides of the semi join.
-    busy = totals.select("window_end").distinct()
+    busy = act.select(window_end("ts", size_ms).alias("window_end")).distinct()
     return snaps.join(busy, "window_end", "left_semi").select(*STATS_COLUMNS)
 
 
