@@ -123,16 +123,16 @@ def active_post_stats(act: DataFrame, emit_empty_windows: bool = False,
 
     By default only windows that themselves hold activity report; with
     ``emit_empty_windows`` every end at which some post is active reports.
-    The semi join is against the distinct window ends (one row per half hour
-    of the period, whatever the row count), which adaptive execution
-    broadcasts once it has measured it.
+    The semi join is against the distinct window ends: one row per half hour
+    of the period, whatever the row count, so they are broadcast and the far
+    more numerous report rows stay where they are.
     """
     totals = running_totals(act, size_ms)
     snaps = active_snapshots(totals, size_ms, active_ms, refresh_ms)
     if emit_empty_windows:
         return snaps
     busy = act.select(window_end("ts", size_ms).alias("window_end")).distinct()
-    return snaps.join(busy, "window_end", "left_semi").select(*STATS_COLUMNS)
+    return snaps.join(F.broadcast(busy), "window_end", "left_semi").select(*STATS_COLUMNS)
 
 
 def lifetime_totals(act: DataFrame) -> DataFrame:

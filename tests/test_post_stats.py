@@ -1,4 +1,4 @@
-"""Post statistics move each activity once."""
+"""Post statistics move each activity once, and report rows not at all for the choice of windows."""
 
 import datetime as dt
 
@@ -27,3 +27,14 @@ def test_activity_is_shuffled_once(act):
     found = [(r.post_id, r.new_activity, r.like_count, r.unique_users)
              for r in totals.orderBy("post_id", "window_end").collect()]
     assert found == [(1, 1, 0, 1), (1, 3, 2, 2), (1, 1, 3, 2), (2, 1, 1, 1)]
+
+
+def test_report_rows_are_not_shuffled_to_choose_windows(spark, act):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        report = ps.active_post_stats(act)
+        assert "SortMergeJoin" not in plan(report)
+        assert report.count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
