@@ -172,12 +172,18 @@ class Codec:
         self.word = _WORD if any("\n" in p for p in self.pieces.text) else _WORD_IN_LINE
         self.known: dict[str, bytes] = {}
 
+    def _words(self, text: str) -> list[str]:
+        return self.word.findall(SPACE_MARK + text.replace(" ", SPACE_MARK)) if text else []
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self.word.findall(SPACE_MARK + t.replace(" ", SPACE_MARK)) if t else [] for t in texts]
-        missing = {w for words in split for w in words}.difference(self.known)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-            missing = {w for words in split for w in words}
+        # Split as objects, words take many times the room of their text.  So only
+        # one text is split at a time, once to find new words and once to encode.
+        missing: set[str] = set()
+        for text in texts:
+            missing.update(self._words(text))
+        missing.difference_update(self.known)
         by_length: dict[int, list[str]] = {}
         for word in missing:
             by_length.setdefault(len(word), []).append(word)
@@ -186,7 +192,7 @@ class Codec:
             for lo in range(0, len(words), step):
                 part = words[lo:lo + step]
                 self.known.update(zip(part, self.pieces.segment(part)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, self._words(text))), np.int32) for text in texts]
 
 
 @functools.cache
@@ -213,23 +219,24 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 @functools.cache
-def piece_bytes(model_file: str) -> list[bytes]:
+def piece_bytes(model_file: str) -> pa.Array:
     """What every piece adds to a text; all that decoding needs of a model."""
     model = SentencePieceProcessor(model_file=model_file)
-    return [b"" if model.is_control(i) else bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
-            else model.id_to_piece(i).encode() for i in range(model.get_piece_size())]
+    return pa.array([b"" if model.is_control(i) else bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
+                     else model.id_to_piece(i).encode() for i in range(model.get_piece_size())], pa.large_binary())
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``pieces`` and ``text`` of encoded documents; null ``pieces`` give an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids = b["pieces"].flatten().to_numpy().tolist()
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(b["pieces"]), 0).to_numpy(zero_copy_only=False)).tolist()
-            said = piece_bytes(model_file).__getitem__
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(b["pieces"]), 0).to_numpy(zero_copy_only=False))
+            said = piece_bytes(model_file).take(b["pieces"].flatten())  # side by side, these are the texts
+            at = np.frombuffer(said.buffers()[1], np.int64)[np.concatenate([[0], ends])].tolist()
+            data = memoryview(said.buffers()[2] or b"")
             # Encoding puts a space in front of a text.
-            texts = [b"".join(map(said, ids[start:end])).decode("utf-8", "replace").replace(SPACE_MARK, " ")
-                     .removeprefix(" ") for start, end in zip([0, *ends], ends)]
+            texts = [str(data[start:end], "utf-8", "replace").replace(SPACE_MARK, " ").removeprefix(" ")
+                     for start, end in zip(at, at[1:])]
             yield pa.RecordBatch.from_arrays([b["doc_id"], b["pieces"], pa.array(texts, pa.string())],
                                              ["doc_id", "pieces", "text"])
 

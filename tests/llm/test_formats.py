@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -56,6 +57,17 @@ def test_pieces_equal_the_library_and_decode(spark):
         assert r.text == (texts[r.doc_id] or "").replace("▁", " ")
 
 
+def test_encoding_holds_the_words_of_one_text_at_a_time():
+    codec = sentencepiece_codec.Codec(tokenizer_file("piece_bpe_32k.model"))
+    texts = [f"the cat sat on mat {i} " * 5000 for i in range(20)]
+    codec.encode(texts)
+    tracemalloc.start()
+    codec.encode(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10 * sum(map(len, texts))
+
+
 def page(title, body, menu="Home"):
     return (f"<html><head><title>{title}</title><script>var a='</p>';</script></head><body><nav><li>{menu}</li></nav>"
             f"<div class='ad'>Buy {title}</div>{body}<div id=comments><p>first!</p></div><footer>&copy; us</footer>")
