@@ -41,7 +41,8 @@ from socialspark.session import cut_lineage
 WORDS = 5
 PERCENT = 75
 SKETCH_BITS = 21
-FLUSH_ENTRIES = 2_000_000
+FLUSH_ENTRIES = 500_000
+TEXTS_AT_ONCE = 256  # hashes take several times the room of their texts
 DOCS_PER_OWNER = 1000
 BLOCK_MEMBERS = 2048
 DEALT_MEMBERS = 8192
@@ -60,6 +61,11 @@ _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's shingles."""
+    for lo in range(0, len(texts), TEXTS_AT_ONCE):
+        yield from _shingle_sets(texts.slice(lo, TEXTS_AT_ONCE))
+
+
+def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     words, offsets = word_hashes(texts)
     runs = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
     for i, weight in enumerate(_WEIGHTS):
@@ -71,7 +77,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         elif hi > lo:  # the whole sequence is the only shingle
             yield mix((words[lo:hi] * _WEIGHTS[:hi - lo]).sum(dtype=np.uint64, keepdims=True) + np.uint64(hi - lo))
         else:
-            yield words[:0]
+            yield np.zeros(0, np.uint64)
 
 
 def signature(shingles: np.ndarray) -> int:
@@ -204,15 +210,14 @@ def _wanted_sets(wanted, form: Callable[[np.ndarray], bytes]):
     """The sets that candidates name, each in the given form and once per task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for b in batches:
-            sets = list(shingle_sets(b["text"]))
+        for texts in (b["text"].slice(lo, TEXTS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            sets = list(shingle_sets(texts))
             sigs = np.array([signature(s) for s in sets], np.int64)
             hits = [i for i in np.flatnonzero(in_filter(wanted.value, sigs)) if sigs[i] not in seen]
             hits = list({int(sigs[i]): i for i in hits}.values())
             seen.update(sigs[hits].tolist())
-            for lo in range(0, len(hits), 256):
-                part = hits[lo:lo + 256]
-                yield batch(_FULL, sigs[part], [form(sets[i]) for i in part])
+            if hits:
+                yield batch(_FULL, sigs[hits], [form(sets[i]) for i in hits])
     return run
 
 
@@ -314,8 +319,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sets = list(shingle_sets(b["text"]))
-            yield batch(_SETS, b["doc_id"], list(map(len, sets)), [signature(s) if len(s) else None for s in sets])
+            found = [(len(s), signature(s) if len(s) else None) for s in shingle_sets(b["text"])]
+            yield batch(_SETS, b["doc_id"], [n for n, _ in found], [sig for _, sig in found])
 
     sets = cut_lineage(texts.mapInArrow(measure, "doc_id long, n long, sig long"))
     slices = (texts.mapInArrow(_frequencies, "slice long, counts binary")

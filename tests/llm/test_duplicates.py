@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from socialspark.llm import exact_dedup, jaccard_join, packing
 
@@ -32,6 +34,16 @@ def texts():
     return out + [f"{shared} tail{i} end" for i in range(30)] + [f"{shared} {i} {i} {i} {i} {i} {i} {i} {i}" for i in range(9)]
 
 
+def test_shingles_take_no_more_memory_for_more_texts():
+    texts = pa.array([" ".join(f"w{i * j}" for j in range(300)) for i in range(4000)])
+    tracemalloc.start()
+    shingles = sum(map(len, jaccard_join.shingle_sets(texts)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert shingles == 296 * 3999 + 1
+    assert most < 2 * texts.nbytes
+
+
 def test_exact_copies_equal_grouping_by_content(spark, texts):
     found = {r.doc_id: r for r in exact_dedup.exact_copies(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
     groups = {}
