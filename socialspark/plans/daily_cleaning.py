@@ -10,6 +10,7 @@ rejected likes of new posts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from socialspark.operators import cleaning, threads
 from socialspark.operators.threads import PURGED, ROOT
-from socialspark.session import cut_lineage, path_exists, temporary_tables, use_utc, write_owned
+from socialspark.session import cut_lineage, no_rows, path_exists, temporary_tables, use_utc, write_owned
 
 KEYS = {"posts": ["post_id"], "comments": ["comment_id"], "likes": ["person_id", "post_id", "ts"]}
 SCHEMAS = {
@@ -44,14 +45,20 @@ class DailyCleaning:
     def _stored(self, name: str, before: date | None) -> DataFrame:
         path = f"{self.folder}/{name}"
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], SCHEMAS[name])
+            return no_rows(self.spark, SCHEMAS[name])
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         return rows if before is None else rows.where(F.col("day") < F.lit(before))
 
-    def _current(self, name: str, before: date | None = None) -> DataFrame:
-        """The newest version of every stored row, as of the days before ``before``."""
-        rows = self._stored(name, before)
-        newer = rows.where("replaces").select(*(F.col(k).alias(f"new_{k}") for k in KEYS[name]),
+    def _current(self, name: str, before: date | None = None,
+                 only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The newest version of every stored row, as of the days before ``before``.
+
+        ``only`` picks the rows that matter.  It comes first, so that just these
+        are moved to look for newer versions.
+        """
+        stored = self._stored(name, before)
+        rows = only(stored)
+        newer = stored.where("replaces").select(*(F.col(k).alias(f"new_{k}") for k in KEYS[name]),
                                               F.col("day").alias("new_day"))
         same = F.col("new_day") > F.col("day")
         for k in KEYS[name]:
@@ -119,7 +126,7 @@ class DailyCleaning:
 
     def _update_posts(self, day: date, posts: DataFrame) -> tuple[int, int]:
         arrived = cleaning.clean_posts(posts)
-        held = (self._current("posts", day).join(arrived.select("post_id"), "post_id", "left_semi")
+        held = (self._current("posts", day, lambda rows: rows.join(arrived.select("post_id"), "post_id", "left_semi"))
                 .select("post_id", F.col("creation_date").alias("held_date")))
         replaces = F.col("held_date").isNotNull()
         changed = (arrived.join(held, "post_id", "left").where(~replaces | (F.col("creation_date") < F.col("held_date")))
@@ -132,21 +139,24 @@ class DailyCleaning:
         banned = self.spark.read.schema("comment_id long").parquet(path)
         arrived = cut_lineage(cleaning.distinct_comments(comments).select(
             "comment_id", "person_id", F.col("creation_date").alias("ts"), "reply_to_post_id", "reply_to_comment_id"))
-        held = self._current("comments", day)
 
         # Stored rows that the day names: copies, parents and blacklisted comments.
         named = (arrived.select("comment_id").unionByName(banned)
                  .unionByName(arrived.select(F.col("reply_to_comment_id").alias("comment_id"))).distinct())
-        found = cut_lineage(held.join(named, "comment_id", "left_semi"))
+        found = cut_lineage(self._current("comments", day, lambda rows: rows.join(named, "comment_id", "left_semi")))
         new = arrived.join(found, "comment_id", "left_anti")
 
         # Threads to resolve again: those with a newly blacklisted comment, and those that
         # wait for an id which is now there or blacklisted.  Cycles have no thread id.
-        hit = found.join(banned, "comment_id", "left_semi").select("thread_id")
-        open_again = hit.unionByName(new.select(F.col("comment_id").alias("thread_id"))).unionByName(
-            banned.select(F.col("comment_id").alias("thread_id"))).distinct().withColumnRenamed("thread_id", "open_id")
-        reopened = cut_lineage(held.where(F.col("status") != PURGED).join(
-            open_again, F.col("thread_id").eqNullSafe(F.col("open_id")), "left_semi"))
+        # A resolved thread bears the id of a stored comment, so only the few hit ones are
+        # looked for among resolved comments; as a table of known size they need no shuffle.
+        hit = cut_lineage(found.join(banned, "comment_id", "left_semi").select(F.col("thread_id").alias("open_id")).distinct())
+        awaited = hit.unionByName(new.select(F.col("comment_id").alias("open_id"))).unionByName(
+            banned.select(F.col("comment_id").alias("open_id"))).distinct()
+        is_open = F.col("thread_id").eqNullSafe(F.col("open_id"))
+        reopened = cut_lineage(self._current("comments", day, lambda rows: (
+            rows.where(F.col("status") == ROOT).join(hit, is_open, "left_semi").unionByName(
+                rows.where(~F.col("status").isin(ROOT, PURGED)).join(awaited, is_open, "left_semi")))))
 
         # A new reply below a stored comment that stays as it is shares that comment's fate.
         parents = found.join(reopened, "comment_id", "left_anti").select(
@@ -184,11 +194,15 @@ class DailyCleaning:
 
     def _update_likes(self, day: date, likes: DataFrame) -> tuple[int, int]:
         arrived = cut_lineage(cleaning.distinct_likes(likes).withColumnRenamed("creation_date", "ts"))
-        held = self._current("likes", day)
-        copies = held.join(arrived, KEYS["likes"], "left_semi")
+        # Copies bear the same time, so likes of other times stay where they are.
+        first, last = (F.timestamp_micros(F.lit(t).cast("long"))
+                       for t in arrived.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first())
+        copies = self._current("likes", day, lambda rows: rows.where(F.col("ts").between(first, last))
+                               .join(arrived, KEYS["likes"], "left_semi"))
         new = arrived.join(copies, KEYS["likes"], "left_anti")
         new_posts = self._stored("posts", None).where(F.col("day") == F.lit(day)).select("post_id")
-        again = held.where(F.col("reason").isNotNull()).join(new_posts, "post_id", "left_semi")
+        again = self._current("likes", day, lambda rows: rows.where(F.col("reason").isNotNull())
+                              .join(new_posts, "post_id", "left_semi"))
         again = cut_lineage(again.select(*KEYS["likes"], F.col("reason").alias("old_reason")))
 
         liked = arrived.select("post_id").unionByName(again.select("post_id")).distinct()

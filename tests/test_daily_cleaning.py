@@ -54,6 +54,32 @@ def days():
     return made_up_days()
 
 
+def test_a_day_moves_only_stored_likes_of_its_own_time(spark, monkeypatch):
+    state = DailyCleaning(spark, scratch_path(spark, "daily"))
+    none = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ("posts", "comments", "blacklist")}
+    picked, current = [], DailyCleaning._current
+
+    def watched(self, name, before=None, only=lambda rows: rows):
+        if name == "likes":
+            picked.append(only(self._stored(name, before)).count())
+        return current(self, name, before, only)
+
+    monkeypatch.setattr(DailyCleaning, "_current", watched)
+    for d in range(3):
+        at = datetime(2024, 5, 1 + d, 12, tzinfo=timezone.utc)
+        state.update(at.date(), likes=spark.createDataFrame([(i, 1, at) for i in range(9)], SCHEMAS["likes"]), **none)
+    assert picked == [0] * 6
+    assert state._stored("likes", None).count() == 27
+
+
+def test_joins_with_an_empty_table_need_no_shuffle(spark):
+    rows = spark.range(5).withColumnRenamed("id", "comment_id").repartition(2)
+    stored = DailyCleaning(spark, scratch_path(spark, "daily"))._stored("blacklist", None)
+    found = rows.join(stored, "comment_id", "left")
+    assert found.count() == 5
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_every_day_equals_a_full_run(spark, days):
     state = DailyCleaning(spark, scratch_path(spark, "daily"))
     arrived = {n: [] for n in days[0]}
