@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from socialspark.session import claim_output, file_system, output_schema, path_exists
+from socialspark.session import claim_output, file_system, no_rows, output_schema, path_exists
 
 
 class BatchTable:
@@ -52,7 +52,7 @@ class BatchTable:
         batches = [int(n[6:]) for n in names if n.startswith("batch-") and n[6:].isdigit()]
         wanted = [self._folder(b) for b in sorted(batches) if first <= b and (last is None or b <= last)]
         if not wanted:
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*wanted)
 
     def follow(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from socialspark.operators import interactions as ia
 from socialspark.operators import post_stats as ps
 from socialspark.plans import feed
+from socialspark.session import scratch_path
 from socialspark.sources import messages
 from socialspark.streaming.batches import BatchTable
 from socialspark.streaming.feed_stream import FEED_SCHEMA, FeedStreamJob, feed_files
@@ -106,3 +107,10 @@ def test_totals_equal_the_batch_definition(steady):
     expected = ps.active_post_stats(feed.feed_activity(events))
     assert as_set(job.post_totals.post_stats.read().select(expected.columns)) == as_set(expected)
     assert job.post_totals.post_stats.read().agg(F.max("unique_users")).first()[0] > 10
+
+
+def test_a_first_batch_is_not_shuffled_to_look_for_earlier_ones(spark):
+    earlier = BatchTable(spark, scratch_path(spark, "earlier"), "id long").read()
+    found = spark.range(5).join(earlier, "id", "left")
+    assert found.count() == 5
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
