@@ -10,7 +10,9 @@ makes the path unique, and equal to the ids of the SentencePiece library.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +24,9 @@ from sentencepiece import SentencePieceProcessor
 from socialspark.llm.common import mix, text_rows
 
 SPACE_MARK = "▁"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 2000  # words and ids take several times the room of their texts
+SEGMENTED_CHARACTERS = 400_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BITS = 20
@@ -164,35 +168,53 @@ class Pieces:
 
 
 class Codec:
-    """Encodes texts word by word and remembers words."""
+    """Encodes texts word by word and remembers the words met most."""
 
     def __init__(self, model_file: str):
         self.pieces = Pieces(model_file)
         # A line break that no piece holds cannot merge, so words end there too.
         self.word = _WORD if any("\n" in p for p in self.pieces.text) else _WORD_IN_LINE
-        self.known: dict[str, bytes] = {}
+        self._remember([], pa.array([], pa.large_binary()), np.zeros(0, np.int64))
+
+    def _remember(self, words: list[str], ids: pa.Array, uses: np.ndarray) -> None:
+        self.number = defaultdict(None, zip(words, range(len(words))))
+        self.number.default_factory = self.number.__len__  # a new word gets the next number
+        self.ids, self.uses = ids, uses
 
     def _words(self, text: str) -> list[str]:
         return self.word.findall(SPACE_MARK + text.replace(" ", SPACE_MARK)) if text else []
 
+    def _segment(self, words: list[str]) -> pa.Array:
+        by_length: dict[int, list[int]] = {}
+        for i, word in enumerate(words):
+            by_length.setdefault(len(word), []).append(i)
+        found = [b""] * len(words)
+        for length, places in by_length.items():
+            step = max(1, SEGMENTED_CHARACTERS // length)
+            for lo in range(0, len(places), step):
+                part = places[lo:lo + step]
+                for i, ids in zip(part, self.pieces.segment([words[i] for i in part])):
+                    found[i] = ids
+        return pa.array(found, pa.large_binary())
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        # Split as objects, words take many times the room of their text.  So only
-        # one text is split at a time, once to find new words and once to encode.
-        missing: set[str] = set()
-        for text in texts:
-            missing.update(self._words(text))
-        missing.difference_update(self.known)
-        by_length: dict[int, list[str]] = {}
-        for word in missing:
-            by_length.setdefault(len(word), []).append(word)
-        for length, words in by_length.items():
-            step = max(1, 400_000 // length)
-            for lo in range(0, len(words), step):
-                part = words[lo:lo + step]
-                self.known.update(zip(part, self.pieces.segment(part)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, self._words(text))), np.int32) for text in texts]
+        # As objects, words take many times the room of their text.  So they
+        # become numbers, one text at a time.
+        said = [np.fromiter(map(self.number.__getitem__, self._words(text)), np.int32) for text in texts]
+        ends = np.cumsum([0, *map(len, said)])
+        said = np.concatenate([np.zeros(0, np.int32), *said])
+        new = list(itertools.islice(self.number, len(self.ids), None))
+        self.ids = pa.concat_arrays([self.ids, self._segment(new)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)]) + np.bincount(said, minlength=len(self.ids))
+        found = self.ids.take(pa.array(said))
+        ends = np.frombuffer(found.buffers()[1], np.int64)[ends] // 4
+        ids = np.frombuffer(found.buffers()[2] or b"", np.int32)
+        if len(self.ids) > CACHED_WORDS:
+            kept = np.sort(np.argsort(-self.uses, kind="stable")[:CACHED_WORDS // 2])
+            words = list(self.number)
+            self.number.default_factory = None  # it refers to its table, which would stay in memory
+            self._remember([words[i] for i in kept], self.ids.take(pa.array(kept)), self.uses[kept] // 2)
+        return [ids[lo:hi] for lo, hi in zip(ends, ends[1:])]
 
 
 @functools.cache
@@ -201,6 +223,10 @@ def codec(model_file: str) -> Codec:
     return Codec(model_file)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(lo, TEXTS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, TEXTS_AT_ONCE))
+
+
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``n_pieces`` and ``pieces`` (the ids) of every whole text.
 
@@ -208,7 +234,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     other columns are ignored.  ``model_file`` lies on every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in _portions(batches):
             found = codec(model_file).encode(b["text"].to_pylist())
             ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32),
                                            np.concatenate([np.zeros(0, np.int32), *found]))
@@ -229,7 +255,7 @@ def piece_bytes(model_file: str) -> pa.Array:
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``pieces`` and ``text`` of encoded documents; null ``pieces`` give an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in _portions(batches):
             ends = np.cumsum(pc.fill_null(pc.list_value_length(b["pieces"]), 0).to_numpy(zero_copy_only=False))
             said = piece_bytes(model_file).take(b["pieces"].flatten())  # side by side, these are the texts
             at = np.frombuffer(said.buffers()[1], np.int64)[np.concatenate([[0], ends])].tolist()

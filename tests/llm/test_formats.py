@@ -68,6 +68,17 @@ def test_encoding_holds_the_words_of_one_text_at_a_time():
     assert most < 10 * sum(map(len, texts))
 
 
+def test_a_codec_remembers_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "CACHED_WORDS", 100)
+    path = tokenizer_file("piece_bpe_32k.model")
+    codec, library = sentencepiece_codec.Codec(path), SentencePieceProcessor(model_file=path)
+    for i in range(20):
+        texts = [f"often word{i * 40 + j} often" for j in range(40)]
+        assert [ids.tolist() for ids in codec.encode(texts)] == library.encode(texts)
+        assert len(codec.number) == len(codec.ids) <= 100
+    assert "▁often" in codec.number
+
+
 def page(title, body, menu="Home"):
     return (f"<html><head><title>{title}</title><script>var a='</p>';</script></head><body><nav><li>{menu}</li></nav>"
             f"<div class='ad'>Buy {title}</div>{body}<div id=comments><p>first!</p></div><footer>&copy; us</footer>")
