@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from socialspark.llm.common import (
@@ -227,14 +228,19 @@ def _outline(shingles: np.ndarray) -> bytes:
     return np.minimum(bins, 255).astype(np.uint8).tobytes()
 
 
-def _linked(percent: int):
+def _short(shingles: np.ndarray) -> bytes:
+    """A set in a quarter of its room; sets share at least as many of these numbers as shingles."""
+    return shingles.astype(np.uint16).tobytes()
+
+
+def _linked(percent: int, kind: type):
     """Compare the sets of each star with its centre, which comes first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, x = None, None
         for rows in batches:
             links = []
             for a, b, y in zip(rows["a"].to_pylist(), rows["sig"].to_pylist(), rows["shingles"]):
-                y = np.frombuffer(y.as_buffer(), np.uint64)
+                y = np.frombuffer(y.as_buffer(), kind)
                 if a == b:
                     centre, x = a, y.copy()
                 elif a == centre:
@@ -342,7 +348,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         return texts.mapInArrow(_wanted_sets(key_filter(slots), form), "sig long, shingles binary").dropDuplicates(["sig"])
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs that are linked.
+        """Those of the pairs that are linked.  Whole sets are only moved for pairs that look linked without."""
+        return compared(compared(pairs, _short, np.uint16), np.ndarray.tobytes, np.uint64)
+
+    def compared(pairs: DataFrame, form: Callable[[np.ndarray], bytes], kind: type) -> DataFrame:
+        """Those of the pairs that are linked by their sets in the given form.
 
         Pairs form stars around their busier ends.  A set goes once to each
         star, and the centre once to each part of a large one.
@@ -356,9 +366,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     F.greatest("x", "y").alias("size"))
             .select("a", "sig", F.pmod(F.xxhash64("sig"), F.ceil(F.col("size") / STAR_MEMBERS)).alias("part")))
         places = stars.union(stars.select("a", F.col("a").alias("sig"), "part").distinct())
-        return cut_lineage(wanted_sets(places.select("sig"), np.ndarray.tobytes).join(places, "sig")
+        return cut_lineage(wanted_sets(places.select("sig"), form).join(places, "sig")
                            .repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("sig"))
-                           .select("a", "sig", "shingles").mapInArrow(_linked(percent), "a long, b long"))
+                           .select("a", "sig", "shingles").mapInArrow(_linked(percent, kind), "a long, b long"))
 
     def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
         """The pairs whose ends are in different components."""
@@ -372,8 +382,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = (found.where("list <> 0").select("list", "n", F.col("a").alias("node")).distinct()
                .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     split = (members.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                         F.min("node").alias("first"), F.count("*").alias("size"),
                                          F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-             .where("low <> high").select("list", "blocks"))
+             .where("low <> high"))
+    # Lists with much the same members mostly have the same first one.  Together they name a pair once.
+    before = F.sum("size").over(W.partitionBy("first").orderBy("size", "list"))
+    split = split.withColumn("turn", F.floor(before / DEALT_MEMBERS)).select("list", "blocks", "first", "turn")
     members = cut_lineage(members.join(split, "list"))
     # A long list is compared block by block, each pair of blocks in a group of its own.
     blocks = (members.join(wanted_sets(members.select(F.col("node").alias("sig")), _outline).toDF("node", "outline"), "node")
@@ -381,8 +395,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other")))
     deals = 1 + members.count() // DEALT_MEMBERS
-    deal = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("list"), F.lit(deals))).otherwise(F.xxhash64("list", "i", "j"))
-    across = blocks.groupBy(deal.alias("deal")).applyInPandas(_across(percent), "a long, b long")
+    deal = (F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("first", "turn"), F.lit(deals)))
+            .otherwise(F.xxhash64("list", "i", "j")))
+    across = (blocks.select(deal.alias("deal"), "list", "i", "j", "part", "node", "root", "n", "outline")
+              .groupBy("deal").applyInPandas(_across(percent), "a long, b long"))
     rest = cut_lineage(apart(tried.select("a", "b"), roots).union(across)
                        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     if not rest.isEmpty():

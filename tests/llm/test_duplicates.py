@@ -78,6 +78,41 @@ def test_near_duplicates_equal_all_pairs(spark, texts, monkeypatch, percent, blo
     assert [found[i].component_id for i in range(len(texts))] == root
 
 
+def test_lists_with_like_members_name_a_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "DEALT_MEMBERS", 512)
+    pick, docs = random.Random(3), []
+    for group in range(30):
+        words = [f"w{group}x{i}" for i in range(200)]
+        for copy in range(8):  # too different to be linked, by a little
+            changed = {at: f"c{copy}" for at in pick.sample(range(200), 3)}
+            docs.append(" ".join(changed.get(i, w) for i, w in enumerate(words)))
+    named, across = spark.sparkContext.accumulator(0), jaccard_join._across
+
+    def counted(percent):
+        run = across(percent)
+
+        def count(rows):
+            found = run(rows)
+            named.add(len(found))
+            return found
+        return count
+
+    monkeypatch.setattr(jaccard_join, "_across", counted)
+    jaccard_join.near_duplicates(spark.createDataFrame(rows(docs), SCHEMA)).collect()
+    assert 0 < named.value < 3 * 30 * 28  # 28 pairs in a group
+
+
+def test_short_sets_share_no_less():
+    pick = np.random.default_rng(4)
+    for n in (1, 50, 5000):
+        a, b = (np.unique(pick.integers(0, 1 << 63, n, dtype=np.uint64)) for _ in range(2))
+        b[:n // 2] = a[:n // 2]
+        sets = pa.RecordBatch.from_pydict({"a": [1, 1], "sig": [1, 2], "shingles": [jaccard_join._short(a), jaccard_join._short(b)]})
+        assert len(sets["shingles"][0].as_py()) == 2 * len(a)
+        links = list(jaccard_join._linked(100 * (n // 2) // (n + n - n // 2), np.uint16)([sets]))
+        assert [b.num_rows for b in links] == [1]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_copies(empty).count() == 0
